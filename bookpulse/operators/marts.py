@@ -65,13 +65,20 @@ def combine_activity(activity: DataFrame) -> DataFrame:
 class MartBuilder:
     """Lazy definitions of the marts over one clean session set and catalog."""
 
-    def __init__(self, clean_sessions: DataFrame, clean_catalog: DataFrame, combine: bool = False):
-        activity = session_activity(clean_sessions)
-        self.activity = combine_activity(activity) if combine else activity
+    def __init__(self, activity: DataFrame, clean_catalog: DataFrame):
+        self.activity = activity
         self.profile = title_profile(clean_catalog)
         self.types = title_types(clean_catalog)
         self.genres = title_genres(clean_catalog)
 
+    @classmethod
+    def for_sessions(
+        cls, clean_sessions: DataFrame, clean_catalog: DataFrame, combine: bool = False
+    ) -> MartBuilder:
+        """Marts over clean sessions; `combine` first rolls them up (see `combine_activity`)."""
+        activity = session_activity(clean_sessions)
+        return cls(combine_activity(activity) if combine else activity, clean_catalog)
+
     # -- shared intermediate tables -------------------------------------------------
 
     @cached_property

@@ -6,7 +6,8 @@ aggregate the enriched rows directly, so they check the roll-up design.
 
 from __future__ import annotations
 
-from bookpulse.operators.prepare_sql import WEEKDAY_LABELS_SQL, with_base
+from bookpulse.operators.prepare_sql import DATE_RANGE_FILTER, GEO_FILTER, WEEKDAY_LABELS_SQL, with_base
+from bookpulse.operators.upsert_sql import UPSERT_SESSIONS_SQL
 
 _USER_CONTENT_BODY = """
 SELECT puid, main_content_id,
@@ -121,3 +122,52 @@ SESSION_COMPLETION_SQL = with_base(
 SELECT e.audition_id, e.puid, e.main_content_id, e.hours, u.is_completed
 FROM enriched e JOIN ucm u ON e.puid = u.puid AND e.main_content_id = u.main_content_id"""
 )
+
+
+def _mart_ctes() -> str:
+    """All five marts as CTEs named ucm, ugm, um, cm and dum."""
+    return f""", {_USER_GENRE_BODY.strip()},
+um_base AS (
+  SELECT puid, sum(hours) AS total_hours,
+         count(DISTINCT msk_business_dt_str) AS active_days,
+         count(DISTINCT main_content_id) AS unique_content_count,
+         max(msk_business_dt_str) AS last_date,
+         count(DISTINCT CASE WHEN adult_content_flg THEN main_content_id END) AS adult_content_count,
+         count(DISTINCT CASE WHEN kids_content_flg THEN main_content_id END) AS kids_content_count
+  FROM enriched GROUP BY puid
+),
+um AS (SELECT * FROM um_base),
+cm AS (SELECT main_content_id, sum(hours) AS total_hours FROM enriched GROUP BY main_content_id),
+dum AS (
+  SELECT puid, msk_business_dt_str, sum(hours) AS hours_spent, count(*) AS sessions_count
+  FROM enriched GROUP BY puid, msk_business_dt_str
+)"""
+
+
+_TOTALS = """
+SELECT 'user_content_mart' AS mart, count(*) AS rows, sum(total_hours) AS hours FROM ucm
+UNION ALL SELECT 'user_genre_mart', count(*), sum(total_hours) FROM ugm
+UNION ALL SELECT 'user_mart', count(*), sum(total_hours) FROM um
+UNION ALL SELECT 'content_mart', count(*), sum(total_hours) FROM cm
+UNION ALL SELECT 'daily_user_mart', count(*), sum(hours_spent) FROM dum"""
+
+# (mart, rows, hours) of a full build: row counts and the sum of each mart's hours column.
+BUILD_MARTS_SQL = with_base(_mart_ctes() + _TOTALS)
+
+BUILD_MARTS_FILTERED_SQL = with_base(
+    _mart_ctes() + _TOTALS, session_filter=f"{DATE_RANGE_FILTER} AND {GEO_FILTER}"
+)
+
+# The build over the stored sessions with the later delivery merged in.
+INCREMENTAL_MARTS_SQL = with_base(_mart_ctes() + _TOTALS, source=f"({UPSERT_SESSIONS_SQL})")
+
+# Row counts of the marts the subset job publishes (user_content_mart and daily_user_mart).
+WRITE_MARTS_SUBSET_SQL = with_base(
+    _mart_ctes()
+    + """
+SELECT 'user_content_mart' AS mart, true AS written, count(*) AS rows FROM ucm
+UNION ALL SELECT 'user_genre_mart', false, NULL
+UNION ALL SELECT 'user_mart', false, NULL
+UNION ALL SELECT 'content_mart', false, NULL
+UNION ALL SELECT 'daily_user_mart', true, count(*) FROM dum"""
+)

@@ -15,16 +15,22 @@ from __future__ import annotations
 
 # Business-day text to date: the text must be yyyy-MM-dd once white space at
 # both ends is removed, and a real calendar day.
-PARSED_SESSIONS_CTE = r"""
+def parsed_sessions_cte(source: str = "audition", session_filter: str | None = None) -> str:
+    """Sessions with parsed dates, from a table or subquery, optionally filtered."""
+    where = f"WHERE {session_filter}" if session_filter else ""
+    return rf"""
 parsed AS (
-  SELECT audition_id, puid, usage_platform_ru,
-         try_cast(nullif(regexp_extract(msk_business_dt_str, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1), '') AS DATE)
-           AS msk_business_dt_str,
-         app_version, adult_content_flg, hours, hours_sessions_long, kids_content_flg,
-         main_content_id, usage_geo_id, __index_level_0__
-  FROM audition
+  SELECT * FROM (
+    SELECT audition_id, puid, usage_platform_ru,
+           try_cast(nullif(regexp_extract(msk_business_dt_str, '^\s*(\d{{4}}-\d{{2}}-\d{{2}})\s*$', 1), '') AS DATE)
+             AS msk_business_dt_str,
+           app_version, adult_content_flg, hours, hours_sessions_long, kids_content_flg,
+           main_content_id, usage_geo_id, __index_level_0__
+    FROM {source}
+  ) {where}
 )"""
 
+
 VALID_HOURS_PREDICATE = """
   hours IS NOT NULL AND NOT isnan(hours) AND hours >= 0 AND hours <= 24
   AND hours_sessions_long IS NOT NULL AND NOT isnan(hours_sessions_long)
@@ -83,14 +89,26 @@ exploded AS (
   WHERE g.genre IS NOT NULL AND g.genre <> ''
 )"""
 
-BASE_CTES = ",".join(
-    [PARSED_SESSIONS_CTE, CLEAN_SESSIONS_CTE, MEDIAN_CTE, CLEAN_CATALOG_CTE, ENRICHED_CTE, EXPLODED_CTE]
-)
+def base_ctes(source: str = "audition", session_filter: str | None = None) -> str:
+    return ",".join(
+        [
+            parsed_sessions_cte(source, session_filter),
+            CLEAN_SESSIONS_CTE,
+            MEDIAN_CTE,
+            CLEAN_CATALOG_CTE,
+            ENRICHED_CTE,
+            EXPLODED_CTE,
+        ]
+    )
 
 
-def with_base(body: str) -> str:
-    """A statement over the cleaned and enriched tables."""
-    return f"WITH {BASE_CTES}\n{body}"
+def with_base(body: str, source: str = "audition", session_filter: str | None = None) -> str:
+    """A statement over the cleaned and enriched tables.
+
+    `source` replaces the stored sessions (a table name or a parenthesised
+    subquery); `session_filter` restricts the parsed sessions before cleaning.
+    """
+    return f"WITH {base_ctes(source, session_filter)}\n{body}"
 
 
 SESSION_COLUMNS_SQL = (
@@ -106,6 +124,17 @@ FILL_DEFAULTS_SQL = with_base(f"SELECT {SESSION_COLUMNS_SQL} FROM clean_sessions
 
 CLEAN_SESSIONS_SQL = FILL_DEFAULTS_SQL
 
+SCAN_SESSIONS_SQL = f"SELECT {SESSION_COLUMNS_SQL} FROM audition"
+
+DATE_RANGE_FILTER = "msk_business_dt_str >= DATE '2024-11-11' AND msk_business_dt_str <= DATE '2024-11-24'"
+
+QUARANTINE_SQL = f"""
+SELECT {SESSION_COLUMNS_SQL},
+       CASE WHEN hours IS NULL OR isnan(hours) OR hours < 0 OR hours > 24 THEN 'hours'
+            ELSE 'hours_sessions_long' END AS reason
+FROM audition
+WHERE NOT ({VALID_HOURS_PREDICATE})"""
+
 FILTER_DATE_RANGE_SQL = with_base(
     f"SELECT {SESSION_COLUMNS_SQL} FROM parsed "
     "WHERE msk_business_dt_str >= DATE '2024-11-11' AND msk_business_dt_str <= DATE '2024-11-24'"
@@ -116,9 +145,9 @@ TOP_GEO_SQL = """
 SELECT usage_geo_id FROM audition WHERE usage_geo_id IS NOT NULL
 GROUP BY usage_geo_id ORDER BY count(*) DESC, usage_geo_id ASC LIMIT 1"""
 
-FILTER_GEO_SQL = with_base(
-    f"SELECT {SESSION_COLUMNS_SQL} FROM parsed WHERE usage_geo_id = ({TOP_GEO_SQL})"
-)
+GEO_FILTER = f"usage_geo_id = ({TOP_GEO_SQL})"
+
+FILTER_GEO_SQL = with_base(f"SELECT {SESSION_COLUMNS_SQL} FROM parsed WHERE {GEO_FILTER}")
 
 WEEKDAY_LABELS_SQL = "['воскресенье','понедельник','вторник','среда','четверг','пятница','суббота']"
 

@@ -10,17 +10,26 @@ on each job.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse import schema as S
 from bookpulse.operators import catalog as C
 from bookpulse.operators import enrich as E
+from bookpulse.operators import quality as Q
+from bookpulse.operators import reports as R
 from bookpulse.operators import sessions as P
+from bookpulse.operators import upsert as U
+from bookpulse.plans import build as B
+from bookpulse.streaming import sessions as ST
 from bookpulse.operators.marts import MartBuilder
 from bookpulse.operators.ranking import rank_within_user as _rank_within_user
 from bookpulse.operators.ranking import top_value_by_hours as _top_value_by_hours
 from bookpulse.sources.parquet import read_catalog, read_sessions, scan_inputs, table_path
+from bookpulse.sources.sinks import job_folder, read_back_summary, subset_summary
+from bookpulse.sources.sinks import write_marts as sink_write_marts
 
 # Dates used when a date-range job is run without explicit bounds: the two
 # middle weeks of the business period.
@@ -49,7 +58,7 @@ def most_frequent_geo(sessions: DataFrame) -> DataFrame:
 
 def _marts(spark: SparkSession, data_dir: str) -> MartBuilder:
     sessions, catalog = load(spark, data_dir)
-    return MartBuilder(P.clean_sessions(sessions), C.clean_catalog(catalog))
+    return MartBuilder.for_sessions(P.clean_sessions(sessions), C.clean_catalog(catalog))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +161,7 @@ def orphan_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
     clean, cat = P.clean_sessions(sessions), C.clean_catalog(catalog)
-    marts = MartBuilder(clean, cat)
+    marts = MartBuilder.for_sessions(clean, cat)
     return E.session_completion(E.enrich_sessions(clean, cat), marts.user_content_mart)
 
 
@@ -187,3 +196,291 @@ def content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marts(spark, data_dir).daily_user_mart
+
+
+# -- audits -------------------------------------------------------------------------------
+
+
+def _parsed_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sessions, catalog = load(spark, data_dir)
+    return P.parse_session_date(sessions), catalog
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and shape of both stored tables, every stored column included."""
+    return Q.table_profile(
+        {
+            S.SESSIONS_TABLE: spark.read.parquet(table_path(data_dir, S.SESSIONS_TABLE)),
+            S.CATALOG_TABLE: spark.read.parquet(table_path(data_dir, S.CATALOG_TABLE)),
+        }
+    )
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, catalog = _parsed_and_catalog(spark, data_dir)
+    return Q.null_profile({S.SESSIONS_TABLE: parsed, S.CATALOG_TABLE: catalog})
+
+
+def invalid_hours_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, _ = _parsed_and_catalog(spark, data_dir)
+    return Q.invalid_hours_audit(parsed)
+
+
+def duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duration_audit(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)))
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, catalog = _parsed_and_catalog(spark, data_dir)
+    return Q.duplicate_keys(parsed, catalog)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, catalog = _parsed_and_catalog(spark, data_dir)
+    return Q.quality_report(parsed, catalog)
+
+
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed, catalog = _parsed_and_catalog(spark, data_dir)
+    return Q.cleaning_impact(parsed, catalog)
+
+
+def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    sessions, catalog = load(spark, data_dir)
+    return Q.join_audit(P.clean_sessions(sessions), catalog)
+
+
+def join_fanout_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    sessions, catalog = load(spark, data_dir)
+    return Q.join_fanout_guard(P.clean_sessions(sessions), catalog)
+
+
+# -- reports ------------------------------------------------------------------------------
+
+# Dimensions reported when a distribution job is run without an explicit list.
+DEFAULT_REPORT_COLUMNS = [S.PLATFORM, "genre", S.GEO, S.APP_VERSION]
+
+
+def distribution_by_column(spark: SparkSession, data_dir: str, column: str = S.PLATFORM) -> DataFrame:
+    return R.distribution_by_column(_enriched(spark, data_dir), column)
+
+
+def distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.distribution_by_genre(_marts(spark, data_dir))
+
+
+def distribution_multi(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    sessions, catalog = load(spark, data_dir)
+    clean, cat = P.clean_sessions(sessions), C.clean_catalog(catalog)
+    return R.distribution_multi(
+        MartBuilder.for_sessions(clean, cat), E.enrich_sessions(clean, cat), columns or DEFAULT_REPORT_COLUMNS
+    )
+
+
+def content_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.content_type_report(_marts(spark, data_dir))
+
+
+def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.weekday_report(_enriched(spark, data_dir))
+
+
+def weekday_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.weekday_report_exact(_enriched(spark, data_dir))
+
+
+def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    sessions, catalog = load(spark, data_dir)
+    clean = P.clean_sessions(sessions)
+    return R.geo_report(clean, MartBuilder.for_sessions(clean, C.clean_catalog(catalog)))
+
+
+# -- publishing runs ----------------------------------------------------------------------
+#
+# Jobs that write take their output folder as `output_path`; by default it is
+# a folder named after the job under the session's shared checkpoint folder
+# (`spark.checkpoint.dir`), which a cluster points at shared storage.
+
+# Marts published by the subset job when no names are given.
+DEFAULT_SUBSET = (S.USER_CONTENT_MART, S.DAILY_USER_MART)
+
+
+def _output(spark: SparkSession, job: str, output_path: str | None) -> str:
+    return output_path if output_path is not None else job_folder(spark, job, "marts")
+
+
+def write_marts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Publish the five marts; (mart, path, rows) read back from the written folders."""
+    sessions, catalog = load(spark, data_dir)
+    _, _, builder = B.prepare(sessions, catalog)
+    output = _output(spark, "write_marts", output_path)
+    with B.kept(*B.shared_tables(builder)):
+        written = sink_write_marts(builder.marts(), output)
+    return read_back_summary(spark, written)
+
+
+def write_marts_subset(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    names: tuple[str, ...] | list[str] = DEFAULT_SUBSET,
+) -> DataFrame:
+    """Publish only the named marts; (mart, written, rows) for all five."""
+    sessions, catalog = load(spark, data_dir)
+    _, _, builder = B.prepare(sessions, catalog)
+    output = _output(spark, "write_marts_subset", output_path)
+    with B.kept(*B.shared_tables(builder)):
+        written = sink_write_marts(builder.marts(), output, list(names))
+    return subset_summary(spark, written)
+
+
+def build_marts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The default run; (mart, rows, hours) of the published marts."""
+    sessions, catalog = load(spark, data_dir)
+    return B.build_marts(spark, sessions, catalog, _output(spark, "build_marts", output_path))
+
+
+def build_marts_approx(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The default run with the approximate catalog median."""
+    sessions, catalog = load(spark, data_dir)
+    return B.build_marts(
+        spark, sessions, catalog, _output(spark, "build_marts_approx", output_path), exact_median=False
+    )
+
+
+def build_marts_filtered(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    start_date: str | None = DEFAULT_START_DATE,
+    end_date: str | None = DEFAULT_END_DATE,
+    geo_id: str | None = None,
+) -> DataFrame:
+    """The run restricted to a date range and one location (by default the most frequent)."""
+    sessions, catalog = load(spark, data_dir)
+    if geo_id is None:
+        geo_id = _most_frequent_geo_value(sessions)
+    return B.build_marts(
+        spark,
+        sessions,
+        catalog,
+        _output(spark, "build_marts_filtered", output_path),
+        start_date,
+        end_date,
+        geo_id,
+    )
+
+
+def _most_frequent_geo_value(sessions: DataFrame) -> str | None:
+    """The filter value of the most frequent location (one row brought to the driver)."""
+    row = most_frequent_geo(sessions).first()
+    return row[0] if row else None
+
+
+def audited_build(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The run with its audit tables written next to the marts' folder."""
+    sessions, catalog = load(spark, data_dir)
+    output = _output(spark, "audited_build", output_path)
+    return B.audited_build(spark, sessions, catalog, output, output.rstrip("/") + "_audit")
+
+
+def report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    columns: list[str] | None = None,
+    analytics: bool = True,
+) -> DataFrame:
+    """Reports on the requested dimensions (platform and genre by default), then the marts."""
+    sessions, catalog = load(spark, data_dir)
+    output = _output(spark, "report_run", output_path)
+    return B.report_run(
+        spark,
+        sessions,
+        catalog,
+        output,
+        output.rstrip("/") + "_reports",
+        columns if columns is not None else [S.PLATFORM, "genre"],
+        analytics,
+    )
+
+
+def publish_in_two_stages(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The three user marts are published completely before the title and daily marts."""
+    sessions, catalog = load(spark, data_dir)
+    _, _, builder = B.prepare(sessions, catalog)
+    return B.publish(spark, builder, _output(spark, "publish_in_two_stages", output_path))
+
+
+# -- deliveries ---------------------------------------------------------------------------
+
+
+def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_sessions(spark, table_path(data_dir, S.INCREMENT_TABLE), S.INCREMENT_TABLE)
+
+
+def upsert_sessions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Merge the later delivery into the stored sessions and write the merged table."""
+    sessions, _ = load(spark, data_dir)
+    path = output_path or job_folder(spark, "upsert_sessions", "sessions.parquet")
+    U.upsert_sessions(sessions, _delivery(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def increment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    sessions, _ = load(spark, data_dir)
+    return U.increment_changes(sessions, _delivery(spark, data_dir))
+
+
+def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Merge the delivery into the stored sessions, then republish the five marts from the merge."""
+    sessions, catalog = load(spark, data_dir)
+    merged_path = job_folder(spark, "incremental_marts", "sessions.parquet")
+    U.upsert_sessions(sessions, _delivery(spark, data_dir)).write.mode("overwrite").parquet(merged_path)
+    merged = read_sessions(spark, merged_path)
+    return B.build_marts(spark, merged, catalog, _output(spark, "incremental_marts", output_path))
+
+
+# -- streams ------------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """State folder of a stream job; one per input folder, so a rerun resumes."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return job_folder(spark, "streams", f"{job}-{digest}")
+
+
+def _session_files(data_dir: str, table: str) -> str:
+    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+
+
+def daily_user_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart kept current while the sessions are read as a stream."""
+    _, catalog = load(spark, data_dir)
+    stream = ST.session_stream(spark, _session_files(data_dir, S.SESSIONS_TABLE))
+    root = _stream_root(spark, "daily_user_mart_stream", data_dir)
+    return ST.maintain_mart(spark, stream, catalog, root, S.DAILY_USER_MART)
+
+
+def user_content_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-title progress mart kept current while the sessions are read as a stream."""
+    _, catalog = load(spark, data_dir)
+    stream = ST.session_stream(spark, _session_files(data_dir, S.SESSIONS_TABLE))
+    root = _stream_root(spark, "user_content_mart_stream", data_dir)
+    return ST.maintain_mart(spark, stream, catalog, root, S.USER_CONTENT_MART)
+
+
+def session_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed sessions split into a clean sink and a quarantine; returns the quarantine."""
+    read_sessions(spark, table_path(data_dir, S.SESSIONS_TABLE))
+    stream = ST.session_stream(spark, _session_files(data_dir, S.SESSIONS_TABLE))
+    return ST.quarantine_sessions(spark, stream, _stream_root(spark, "session_quarantine_stream", data_dir))
+
+
+def session_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sessions with the streamed later delivery merged in."""
+    sessions, _ = load(spark, data_dir)
+    _delivery(spark, data_dir)
+    deliveries = ST.session_stream(spark, _session_files(data_dir, S.INCREMENT_TABLE))
+    root = _stream_root(spark, "session_upsert_stream", data_dir)
+    return ST.merge_deliveries(spark, sessions, deliveries, root)
