@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from bookpulse import schema as S
 from bookpulse.functions.columns import genre_tokens
-from bookpulse.functions.quantiles import DEFAULT_ACCURACY, exact_lower_median
+from bookpulse.functions.quantiles import (
+    DEFAULT_ACCURACY,
+    bracket_aggregates,
+    bracket_struct,
+    lower_median_from_bracket,
+    median_of,
+)
 
 
 NO_POSITIVE_DURATION = "catalog has no positive duration to impute missing durations from"
@@ -24,47 +30,76 @@ def usable_duration(c: Column | str = S.DURATION) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (c > 0)
 
 
-def _positive_durations(catalog: DataFrame) -> DataFrame:
-    return catalog.select(S.DURATION).where(usable_duration())
+def median_value(catalog: DataFrame, exact: bool = True) -> Column:
+    """The imputation median as a scalar subquery over every catalog row.
 
+    Exact mode gives the lower median of the usable durations (an element of
+    them); approximate mode gives `percentile_approx` with a rank error of at
+    most 1 / 10000. Evaluating it fails with a clear error when no duration
+    is usable.
+    """
+    usable = F.when(usable_duration(), F.col(S.DURATION))
+    if exact:
+        stats = catalog.agg(*bracket_aggregates(usable)).select(bracket_struct(F.col("_n"), F.col("_q")))
+        s = stats.scalar()
+        n, m = s.getField("_n"), median_of(catalog.select(usable.alias("_v")), s)
+    else:
+        stats = catalog.agg(
+            F.struct(
+                F.count(usable).alias("_n"), F.percentile_approx(usable, 0.5, DEFAULT_ACCURACY).alias("_m")
+            )
+        )
+        s = stats.scalar()
+        n, m = s.getField("_n"), s.getField("_m")
+    return F.when(n == 0, F.raise_error(F.lit(NO_POSITIVE_DURATION))).otherwise(m).cast("double")
 
-def median_duration(catalog: DataFrame, exact: bool = True) -> DataFrame:
-    """One row: the imputation median and how many rows supply or receive it.
 
-    Exact mode gives the lower median of the positive durations (an element
-    of them); approximate mode gives `percentile_approx` with a rank error of
-    at most 1 / 10000. Evaluating the result fails with a clear error when
-    no duration is positive.
-    """
-    counts = catalog.agg(
+def median_duration(catalog: DataFrame, exact: bool = True) -> DataFrame:
+    """One row: the imputation median and how many rows supply or receive it."""
+    return catalog.agg(
         F.count_if(usable_duration()).alias("positive_count"),
         F.count_if(~usable_duration()).alias("imputed_count"),
+    ).select(median_value(catalog, exact).alias("median_duration"), "positive_count", "imputed_count")
+
+
+def imputation_median(catalog: DataFrame, exact: bool = True) -> float:
+    """Evaluate the imputation median once, as two small jobs returning one row each.
+
+    The first aggregates the count and an approximate bracket of the usable
+    durations; in exact mode the second counts the durations below the
+    bracket and the distinct ones inside it, and picks the lower median.
+    Runs use this so that every later plan carries the median as a literal.
+    Raises ValueError when no duration is usable.
+    """
+    usable = F.when(usable_duration(), F.col(S.DURATION))
+    if not exact:
+        row = catalog.agg(
+            F.count(usable).alias("n"), F.percentile_approx(usable, 0.5, DEFAULT_ACCURACY).alias("m")
+        ).first()
+        if row["n"] == 0:
+            raise ValueError(NO_POSITIVE_DURATION)
+        return float(row["m"])
+    stats = catalog.agg(*bracket_aggregates(usable)).first()
+    if stats["_n"] == 0:
+        raise ValueError(NO_POSITIVE_DURATION)
+    tagged = catalog.select(
+        usable.alias("_v"),
+        F.lit(stats["_n"]).alias("_n"),
+        F.lit(stats["_q"][0]).alias("_lo"),
+        F.lit(stats["_q"][1]).alias("_hi"),
     )
-    positive = _positive_durations(catalog)
-    if exact:
-        m = exact_lower_median(positive, S.DURATION).select("median").scalar()
-    else:
-        m = positive.agg(F.percentile_approx(S.DURATION, 0.5, DEFAULT_ACCURACY)).scalar()
-    return counts.select(
-        F.when(F.col("positive_count") == 0, F.raise_error(F.lit(NO_POSITIVE_DURATION)))
-        .otherwise(m)
-        .cast("double")
-        .alias("median_duration"),
-        "positive_count",
-        "imputed_count",
-    )
+    return float(lower_median_from_bracket(tagged).first()["_m"])
 
 
-def impute_median_duration(catalog: DataFrame, exact: bool = True) -> DataFrame:
+def impute_median_duration(catalog: DataFrame, exact: bool = True, median: float | None = None) -> DataFrame:
     """Replace NULL, NaN, zero and negative durations by the catalog median.
 
     The median is taken over every catalog row, whatever filters the sessions
-    get. Rows with a usable duration keep it exactly.
+    get. Rows with a usable duration keep it exactly. Pass `median` when it is
+    already known (see `imputation_median`); otherwise it is a scalar subquery.
     """
-    m = median_duration(catalog, exact).select("median_duration").scalar()
-    return catalog.withColumn(
-        S.DURATION, F.when(usable_duration(), F.col(S.DURATION)).otherwise(m)
-    )
+    m = F.lit(median) if median is not None else median_value(catalog, exact)
+    return catalog.withColumn(S.DURATION, F.when(usable_duration(), F.col(S.DURATION)).otherwise(m))
 
 
 def parse_genre_list(catalog: DataFrame) -> DataFrame:
@@ -72,9 +107,9 @@ def parse_genre_list(catalog: DataFrame) -> DataFrame:
     return catalog.select(S.TITLE, genre_tokens(S.GENRES).alias(S.GENRES))
 
 
-def clean_catalog(catalog: DataFrame, exact: bool = True) -> DataFrame:
+def clean_catalog(catalog: DataFrame, exact: bool = True, median: float | None = None) -> DataFrame:
     """The clean catalog: imputed durations and parsed genre lists, one row per stored row."""
-    return impute_median_duration(catalog, exact).withColumn(S.GENRES, genre_tokens(S.GENRES))
+    return impute_median_duration(catalog, exact, median).withColumn(S.GENRES, genre_tokens(S.GENRES))
 
 
 # Per-title profiles. A title listed k times in the catalog pairs every one of

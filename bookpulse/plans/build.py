@@ -52,9 +52,14 @@ def prepare(
     geo_id: str | None = None,
     exact_median: bool = True,
 ) -> tuple[DataFrame, DataFrame, MartBuilder]:
-    """Clean sessions (filters first), clean catalog and a combining mart builder."""
+    """Clean sessions (filters first), clean catalog and a combining mart builder.
+
+    The catalog median is evaluated here, once per run, and enters every
+    later plan as a literal.
+    """
     clean = P.clean_sessions(sessions, start_date, end_date, geo_id)
-    cat = C.clean_catalog(catalog, exact=exact_median)
+    median = C.imputation_median(catalog, exact=exact_median)
+    cat = C.clean_catalog(catalog, exact=exact_median, median=median)
     return clean, cat, MartBuilder.for_sessions(clean, cat, combine=True)
 
 

@@ -56,14 +56,19 @@ def most_frequent_geo(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _clean_catalog(catalog: DataFrame, exact: bool = True) -> DataFrame:
+    """The clean catalog with its median evaluated once up front."""
+    return C.clean_catalog(catalog, exact, C.imputation_median(catalog, exact))
+
+
 def _marts(spark: SparkSession, data_dir: str) -> MartBuilder:
     sessions, catalog = load(spark, data_dir)
-    return MartBuilder.for_sessions(P.clean_sessions(sessions), C.clean_catalog(catalog))
+    return MartBuilder.for_sessions(P.clean_sessions(sessions), _clean_catalog(catalog))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
-    return E.enrich_sessions(P.clean_sessions(sessions), C.clean_catalog(catalog))
+    return E.enrich_sessions(P.clean_sessions(sessions), _clean_catalog(catalog))
 
 
 # -- sources and cleaning ---------------------------------------------------------------
@@ -160,7 +165,7 @@ def orphan_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
-    clean, cat = P.clean_sessions(sessions), C.clean_catalog(catalog)
+    clean, cat = P.clean_sessions(sessions), _clean_catalog(catalog)
     marts = MartBuilder.for_sessions(clean, cat)
     return E.session_completion(E.enrich_sessions(clean, cat), marts.user_content_mart)
 
@@ -271,7 +276,7 @@ def distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_multi(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
-    clean, cat = P.clean_sessions(sessions), C.clean_catalog(catalog)
+    clean, cat = P.clean_sessions(sessions), _clean_catalog(catalog)
     return R.distribution_multi(
         MartBuilder.for_sessions(clean, cat), E.enrich_sessions(clean, cat), columns or DEFAULT_REPORT_COLUMNS
     )
@@ -292,7 +297,7 @@ def weekday_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
     clean = P.clean_sessions(sessions)
-    return R.geo_report(clean, MartBuilder.for_sessions(clean, C.clean_catalog(catalog)))
+    return R.geo_report(clean, MartBuilder.for_sessions(clean, _clean_catalog(catalog)))
 
 
 # -- publishing runs ----------------------------------------------------------------------
@@ -444,10 +449,14 @@ def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | Non
 # -- streams ------------------------------------------------------------------------------
 
 
+# Layout version of stream state folders; a new layout starts fresh state.
+STATE_FORMAT = "v1"
+
+
 def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """State folder of a stream job; one per input folder, so a rerun resumes."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return job_folder(spark, "streams", f"{job}-{digest}")
+    return job_folder(spark, "streams", STATE_FORMAT, f"{job}-{digest}")
 
 
 def _session_files(data_dir: str, table: str) -> str:

@@ -21,10 +21,15 @@ from bookpulse import schema as S
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's own files under the cluster's shared checkpoint folder.
 
-    Reads `spark.checkpoint.dir` from the session, falling back to the SQL
-    warehouse folder; both name shared storage on a cluster.
+    Reads `spark.checkpoint.dir` from the session, then the folder given to
+    `SparkContext.setCheckpointDir`, then the SQL warehouse folder; each names
+    shared storage on a cluster.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return "/".join([base.rstrip("/"), "bookpulse", *parts])
 
 

@@ -41,8 +41,8 @@ def test_hours_filters_and_pruning_reach_the_parquet_scan(builder):
 
 
 def test_user_mart_has_fewer_exchanges_than_the_per_session_joins(builder):
-    plan = _plan(builder.user_mart)
-    physical = plan.split("\n\n(")[0]
-    exchanges = physical.count("Exchange")
-    # The session-level design needs 27 shuffle exchanges for this mart.
-    assert exchanges < 27
+    tree = _plan(builder.user_mart).split("\n\n\n")[0]
+    shuffles = sum(1 for line in tree.splitlines() if "Exchange (" in line and "BroadcastExchange" not in line)
+    # Joining the catalog to every session before aggregating needs 27 shuffle
+    # exchanges for this mart; aggregating first needs fewer, before any reuse.
+    assert shuffles < 27
