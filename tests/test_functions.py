@@ -25,7 +25,7 @@ def test_genre_tokens(spark):
         "'A', 'B'": ["A", "B"],
         "'Проза, поэзия'": ["Проза", "поэзия"],
         "'A','B'": ["A','B"],
-        "'A',  ' B'": ["A", "' B"],
+        "'A',  ' B'": ["A", " B"],
         "": [""],
         "'Don't', 'X'": ["Don't", "X"],
         "'A', 'A'": ["A", "A"],
