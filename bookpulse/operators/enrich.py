@@ -48,13 +48,33 @@ def orphan_titles(clean_sessions: DataFrame, catalog: DataFrame) -> DataFrame:
 
     `sessions` counts the clean rows the join loses, `users` their distinct
     non-NULL users. A NULL title matches nothing and is reported as a NULL key.
+    Sessions are counted per title before the anti-join, so the join sees one
+    row per title.
     """
-    return (
-        clean_sessions.select(S.TITLE, S.USER)
-        .join(catalog.select(S.TITLE), S.TITLE, "left_anti")
-        .groupBy(S.TITLE)
-        .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct(S.USER).alias("users"))
+    per_title = clean_sessions.groupBy(S.TITLE).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct(S.USER).alias("users")
     )
+    return per_title.join(catalog.select(S.TITLE), S.TITLE, "left_anti")
+
+
+def enriched_rollup(
+    clean_sessions: DataFrame, clean_catalog: DataFrame, keys: list[str], measures: dict[str, str]
+) -> DataFrame:
+    """Sums over enriched sessions grouped by `keys`, without the session-level join.
+
+    Sessions are first summed per title, user and the session-side keys; each
+    catalog row of a title then joins those sums, so a title listed k times
+    contributes k times, as in the enriched sessions. `measures` maps output
+    names to session columns to sum, or to "*" for a row count. The user is
+    kept in the result so callers can count distinct users.
+    """
+    session_keys = [k for k in keys if k in clean_sessions.columns and k not in (S.TITLE, S.USER)]
+    catalog_keys = [k for k in keys if k not in clean_sessions.columns]
+    sums = [
+        (F.count(F.lit(1)) if col == "*" else F.sum(col)).alias(name) for name, col in measures.items()
+    ]
+    per_pair = clean_sessions.groupBy(S.TITLE, S.USER, *session_keys).agg(*sums)
+    return per_pair.join(clean_catalog.select(S.TITLE, *catalog_keys), S.TITLE, "inner")
 
 
 def session_completion(enriched: DataFrame, user_content_mart: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse import schema as S
+from bookpulse.operators.enrich import enriched_rollup
 
 RELATIVE_TIE = 1e-9
 
@@ -65,10 +66,13 @@ def top_by_weight(
     )
 
 
-def top_value_by_hours(enriched: DataFrame, dim: str, out: str | None = None) -> DataFrame:
+def top_value_by_hours(clean_sessions: DataFrame, clean_catalog: DataFrame, dim: str, out: str | None = None) -> DataFrame:
     """Each user's favourite value of `dim`: the one with most enriched hours.
 
-    The NULL user forms its own group and NULL is an ordinary value.
+    `dim` is any column of enriched sessions. The NULL user forms its own
+    group and NULL is an ordinary value. Hours are summed per user, title
+    and value before the catalog join (see `enrich.enriched_rollup`).
     """
-    per_value = enriched.groupBy(S.USER, dim).agg(F.sum(S.HOURS).alias("_hours"))
+    rolled = enriched_rollup(clean_sessions, clean_catalog, [dim], {"_hours": S.HOURS})
+    per_value = rolled.groupBy(S.USER, dim).agg(F.sum("_hours").alias("_hours"))
     return top_by_weight(per_value, S.USER, dim, "_hours", out or dim)

@@ -1,11 +1,12 @@
 """Audience reports over enriched sessions.
 
 Where a report only needs counts and sums, sessions are first aggregated per
-title (and the report's own key), then multiplied by the per-title catalog
-profile, so neither the session-level join nor the genre explode runs on raw
-sessions. Distinct user counts are left to Spark's distinct aggregation,
-which first de-duplicates on (key, user): a value held by two thirds of all
-sessions (one platform) is then spread over its users, not one task.
+title, user and the report's own key, then joined to the catalog, so neither
+the session-level join nor the genre explode runs on raw sessions; only the
+weekday reports, whose medians need each session's hours, join sessions.
+Distinct user counts are left to Spark's distinct aggregation, which first
+de-duplicates on (key, user): a value held by two thirds of all sessions
+(one platform) is then spread over its users, not one task.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from bookpulse import schema as S
 from bookpulse.functions.columns import round_half_up, weekday_label
 from bookpulse.functions.quantiles import DEFAULT_ACCURACY, lower_median_by_group
+from bookpulse.operators.enrich import enriched_rollup
 from bookpulse.operators.marts import MartBuilder
 
 TOP_VALUES_PER_DIMENSION = 20
@@ -25,12 +27,17 @@ TOP_LOCATIONS = 15
 GENRE = "genre"
 
 
-def distribution_by_column(enriched: DataFrame, column: str) -> DataFrame:
-    """(column, users, sessions) for each non-NULL value, by users descending then value."""
+def distribution_by_column(clean_sessions: DataFrame, clean_catalog: DataFrame, column: str) -> DataFrame:
+    """(column, users, sessions) for each non-NULL value of an enriched-session column.
+
+    Ordered by users descending, then value. Sessions are counted per title,
+    user and value before the catalog join (see `enrich.enriched_rollup`).
+    """
+    rolled = enriched_rollup(clean_sessions, clean_catalog, [column], {"_n": "*"})
     return (
-        enriched.where(F.col(column).isNotNull())
+        rolled.where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(F.count_distinct(S.USER).alias("users"), F.count(F.lit(1)).alias("sessions"))
+        .agg(F.count_distinct(S.USER).alias("users"), F.sum("_n").alias("sessions"))
         .orderBy(F.col("users").desc(), F.col(column).asc())
     )
 
@@ -52,7 +59,9 @@ def distribution_by_genre(marts: MartBuilder) -> DataFrame:
     )
 
 
-def distribution_multi(marts: MartBuilder, enriched: DataFrame, columns: list[str]) -> DataFrame:
+def distribution_multi(
+    marts: MartBuilder, clean_sessions: DataFrame, clean_catalog: DataFrame, columns: list[str]
+) -> DataFrame:
     """Top 20 values by users for each requested dimension, `genre` meaning genre tokens.
 
     Columns: dimension, value (as text), users, sessions; ordered by the
@@ -64,7 +73,11 @@ def distribution_multi(marts: MartBuilder, enriched: DataFrame, columns: list[st
             seen.append(c)
     parts = []
     for pos, name in enumerate(seen):
-        dist = distribution_by_genre(marts) if name == GENRE else distribution_by_column(enriched, name)
+        dist = (
+            distribution_by_genre(marts)
+            if name == GENRE
+            else distribution_by_column(clean_sessions, clean_catalog, name)
+        )
         value = dist.columns[0]
         parts.append(
             dist.limit(TOP_VALUES_PER_DIMENSION).select(
@@ -153,6 +166,7 @@ def report_rows(
     marts: MartBuilder,
     enriched: DataFrame,
     clean_sessions: DataFrame,
+    clean_catalog: DataFrame,
     columns: list[str],
     analytics: bool = True,
 ) -> DataFrame:
@@ -166,7 +180,7 @@ def report_rows(
     parts = []
     if columns:
         parts.append(
-            distribution_multi(marts, enriched, columns).select(
+            distribution_multi(marts, clean_sessions, clean_catalog, columns).select(
                 F.lit("distribution").alias("report"),
                 "dimension",
                 "value",

@@ -168,7 +168,7 @@ def report_run(
     """
     clean, cat, builder = prepare(sessions, catalog)
     enriched = enrich_sessions(clean, cat)
-    rows = R.report_rows(builder, enriched, clean, columns, analytics)
+    rows = R.report_rows(builder, enriched, clean, cat, columns, analytics)
     with kept(builder.profile, builder.types, builder.genres, builder.activity, builder.user_title):
         rows.write.mode("overwrite").parquet(report_path)
     publish(spark, builder, output_path)

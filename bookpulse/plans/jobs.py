@@ -180,7 +180,8 @@ def rank_within_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_value_by_hours(
     spark: SparkSession, data_dir: str, dim: str = S.PLATFORM, out: str = "favourite_platform"
 ) -> DataFrame:
-    return _top_value_by_hours(_enriched(spark, data_dir), dim, out)
+    sessions, catalog = load(spark, data_dir)
+    return _top_value_by_hours(P.clean_sessions(sessions), _clean_catalog(catalog), dim, out)
 
 
 def user_content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +268,8 @@ DEFAULT_REPORT_COLUMNS = [S.PLATFORM, "genre", S.GEO, S.APP_VERSION]
 
 
 def distribution_by_column(spark: SparkSession, data_dir: str, column: str = S.PLATFORM) -> DataFrame:
-    return R.distribution_by_column(_enriched(spark, data_dir), column)
+    sessions, catalog = load(spark, data_dir)
+    return R.distribution_by_column(P.clean_sessions(sessions), _clean_catalog(catalog), column)
 
 
 def distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,9 +279,7 @@ def distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_multi(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
     clean, cat = P.clean_sessions(sessions), _clean_catalog(catalog)
-    return R.distribution_multi(
-        MartBuilder.for_sessions(clean, cat), E.enrich_sessions(clean, cat), columns or DEFAULT_REPORT_COLUMNS
-    )
+    return R.distribution_multi(MartBuilder.for_sessions(clean, cat), clean, cat, columns or DEFAULT_REPORT_COLUMNS)
 
 
 def content_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
