@@ -23,6 +23,7 @@ from bookpulse.operators import reports as R
 from bookpulse.operators import sessions as P
 from bookpulse.operators import upsert as U
 from bookpulse.plans import build as B
+from bookpulse.plans import incremental as I
 from bookpulse.streaming import sessions as ST
 from bookpulse.operators.marts import MartBuilder
 from bookpulse.operators.ranking import rank_within_user as _rank_within_user
@@ -310,15 +311,23 @@ def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_SUBSET = (S.USER_CONTENT_MART, S.DAILY_USER_MART)
 
 
-def _output(spark: SparkSession, job: str, output_path: str | None) -> str:
-    return output_path if output_path is not None else job_folder(spark, job, "marts")
+def _input_key(data_dir: str) -> str:
+    """A short, stable name for an input folder."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _output(spark: SparkSession, job: str, output_path: str | None, data_dir: str) -> str:
+    """The given output folder, or the job's own folder for this input under the shared folder."""
+    if output_path is not None:
+        return output_path
+    return job_folder(spark, job, _input_key(data_dir), "marts")
 
 
 def write_marts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Publish the five marts; (mart, path, rows) read back from the written folders."""
     sessions, catalog = load(spark, data_dir)
     _, _, builder = B.prepare(sessions, catalog)
-    output = _output(spark, "write_marts", output_path)
+    output = _output(spark, "write_marts", output_path, data_dir)
     with B.kept(*B.shared_tables(builder)):
         written = sink_write_marts(builder.marts(), output)
     return read_back_summary(spark, written)
@@ -333,7 +342,7 @@ def write_marts_subset(
     """Publish only the named marts; (mart, written, rows) for all five."""
     sessions, catalog = load(spark, data_dir)
     _, _, builder = B.prepare(sessions, catalog)
-    output = _output(spark, "write_marts_subset", output_path)
+    output = _output(spark, "write_marts_subset", output_path, data_dir)
     with B.kept(*B.shared_tables(builder)):
         written = sink_write_marts(builder.marts(), output, list(names))
     return subset_summary(spark, written)
@@ -342,14 +351,14 @@ def write_marts_subset(
 def build_marts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The default run; (mart, rows, hours) of the published marts."""
     sessions, catalog = load(spark, data_dir)
-    return B.build_marts(spark, sessions, catalog, _output(spark, "build_marts", output_path))
+    return B.build_marts(spark, sessions, catalog, _output(spark, "build_marts", output_path, data_dir))
 
 
 def build_marts_approx(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The default run with the approximate catalog median."""
     sessions, catalog = load(spark, data_dir)
     return B.build_marts(
-        spark, sessions, catalog, _output(spark, "build_marts_approx", output_path), exact_median=False
+        spark, sessions, catalog, _output(spark, "build_marts_approx", output_path, data_dir), exact_median=False
     )
 
 
@@ -369,7 +378,7 @@ def build_marts_filtered(
         spark,
         sessions,
         catalog,
-        _output(spark, "build_marts_filtered", output_path),
+        _output(spark, "build_marts_filtered", output_path, data_dir),
         start_date,
         end_date,
         geo_id,
@@ -385,7 +394,7 @@ def _most_frequent_geo_value(sessions: DataFrame) -> str | None:
 def audited_build(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The run with its audit tables written next to the marts' folder."""
     sessions, catalog = load(spark, data_dir)
-    output = _output(spark, "audited_build", output_path)
+    output = _output(spark, "audited_build", output_path, data_dir)
     return B.audited_build(spark, sessions, catalog, output, output.rstrip("/") + "_audit")
 
 
@@ -398,7 +407,7 @@ def report_run(
 ) -> DataFrame:
     """Reports on the requested dimensions (platform and genre by default), then the marts."""
     sessions, catalog = load(spark, data_dir)
-    output = _output(spark, "report_run", output_path)
+    output = _output(spark, "report_run", output_path, data_dir)
     return B.report_run(
         spark,
         sessions,
@@ -414,7 +423,7 @@ def publish_in_two_stages(spark: SparkSession, data_dir: str, output_path: str |
     """The three user marts are published completely before the title and daily marts."""
     sessions, catalog = load(spark, data_dir)
     _, _, builder = B.prepare(sessions, catalog)
-    return B.publish(spark, builder, _output(spark, "publish_in_two_stages", output_path))
+    return B.publish(spark, builder, _output(spark, "publish_in_two_stages", output_path, data_dir))
 
 
 # -- deliveries ---------------------------------------------------------------------------
@@ -427,7 +436,7 @@ def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sessions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Merge the later delivery into the stored sessions and write the merged table."""
     sessions, _ = load(spark, data_dir)
-    path = output_path or job_folder(spark, "upsert_sessions", "sessions.parquet")
+    path = output_path or job_folder(spark, "upsert_sessions", _input_key(data_dir), "sessions.parquet")
     U.upsert_sessions(sessions, _delivery(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -438,12 +447,18 @@ def increment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Merge the delivery into the stored sessions, then republish the five marts from the merge."""
+    """Bring the published marts up to date with the later delivery.
+
+    The marts are first published from the stored sessions when the output
+    folder holds none; the delivery is then merged into the stored sessions
+    and only the rows it affects are recomputed.
+    """
     sessions, catalog = load(spark, data_dir)
-    merged_path = job_folder(spark, "incremental_marts", "sessions.parquet")
-    U.upsert_sessions(sessions, _delivery(spark, data_dir)).write.mode("overwrite").parquet(merged_path)
-    merged = read_sessions(spark, merged_path)
-    return B.build_marts(spark, merged, catalog, _output(spark, "incremental_marts", output_path))
+    output = _output(spark, "incremental_marts", output_path, data_dir)
+    if not I.published(spark, output):
+        B.build_marts(spark, sessions, catalog, output)
+    merged_path = job_folder(spark, "incremental_marts", _input_key(data_dir), "sessions.parquet")
+    return I.apply_delivery(spark, sessions, _delivery(spark, data_dir), catalog, output, merged_path)
 
 
 # -- streams ------------------------------------------------------------------------------
@@ -455,8 +470,7 @@ STATE_FORMAT = "v1"
 
 def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """State folder of a stream job; one per input folder, so a rerun resumes."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return job_folder(spark, "streams", STATE_FORMAT, f"{job}-{digest}")
+    return job_folder(spark, "streams", STATE_FORMAT, f"{job}-{_input_key(data_dir)}")
 
 
 def _session_files(data_dir: str, table: str) -> str:
