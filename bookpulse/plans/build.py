@@ -22,6 +22,7 @@ from bookpulse.operators import reports as R
 from bookpulse.operators import sessions as P
 from bookpulse.operators.enrich import enrich_sessions
 from bookpulse.operators.marts import MartBuilder
+from bookpulse.session import run_settings
 from bookpulse.sources.sinks import mart_path, mart_totals, write_marts
 
 FIRST_STAGE = (S.USER_CONTENT_MART, S.USER_GENRE_MART, S.USER_MART)
@@ -92,7 +93,7 @@ def publish(
     output = output_path.rstrip("/")
     if not output:
         return mart_totals(marts)
-    with kept(*shared_tables(builder)):
+    with run_settings(spark), kept(*shared_tables(builder)):
         for stage in stages:
             write_marts(marts, output, stage)
     return mart_totals({name: spark.read.parquet(mart_path(output, name)) for name in S.MART_NAMES})

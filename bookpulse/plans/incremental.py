@@ -25,6 +25,7 @@ from bookpulse.operators import sessions as P
 from bookpulse.operators.marts import MartBuilder
 from bookpulse.operators.upsert import upsert_sessions
 from bookpulse.plans.build import kept, shared_tables
+from bookpulse.session import run_settings
 from bookpulse.sources.parquet import read_sessions
 from bookpulse.sources.sinks import mart_path, mart_totals, write_marts
 from bookpulse.streaming.sessions import committed
@@ -95,7 +96,7 @@ def apply_delivery(
     )
 
     # Cut the lineage to the folders that are about to be replaced.
-    with kept(*shared_tables(fresh_builder), title_builder.activity, title_builder.user_title):
+    with run_settings(spark), kept(*shared_tables(fresh_builder), title_builder.activity, title_builder.user_title):
         patched = {name: new[name].checkpoint(eager=True) for name in S.MART_NAMES}
     write_marts(patched, output_path)
     return mart_totals({name: spark.read.parquet(mart_path(output_path, name)) for name in S.MART_NAMES})

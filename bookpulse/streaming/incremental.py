@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookpulse.session import run_settings
+
 BUCKET = "_bucket"
 BATCH = "_batch"
 
@@ -114,11 +116,13 @@ def run_to_completion(
     The checkpoint records progress: running again resumes after the last
     completed batch, and a batch cut short is replayed with its own id.
     """
-    query = (
-        stream.writeStream.queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # The query runs in a copy of the session taken at start, with these settings.
+    with run_settings(stream.sparkSession):
+        query = (
+            stream.writeStream.queryName(name)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(apply)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
