@@ -16,21 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse import schema as S
+from bookpulse.functions.columns import weekday_label as day_name
 from bookpulse.operators import catalog as C
 from bookpulse.operators import enrich as E
 from bookpulse.operators import quality as Q
 from bookpulse.operators import reports as R
 from bookpulse.operators import sessions as P
 from bookpulse.operators import upsert as U
-from bookpulse.plans import build as B
-from bookpulse.plans import incremental as I
-from bookpulse.streaming import sessions as ST
 from bookpulse.operators.marts import MartBuilder
 from bookpulse.operators.ranking import rank_within_user as _rank_within_user
 from bookpulse.operators.ranking import top_value_by_hours as _top_value_by_hours
+from bookpulse.plans import build as B
+from bookpulse.plans import incremental as I
 from bookpulse.sources.parquet import read_catalog, read_sessions, scan_inputs, table_path
 from bookpulse.sources.sinks import job_folder, read_back_summary, subset_summary
 from bookpulse.sources.sinks import write_marts as sink_write_marts
+from bookpulse.streaming import sessions as ST
 
 # Dates used when a date-range job is run without explicit bounds: the two
 # middle weeks of the business period.
@@ -118,13 +119,11 @@ def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct business day of the sessions with its weekday name."""
-    from bookpulse.functions.columns import weekday_label as label
-
     days = parse_session_date(spark, data_dir).select(F.col(S.DATE).alias("session_date"))
     return (
         days.where(F.col("session_date").isNotNull())
         .distinct()
-        .select("session_date", label("session_date").alias("day_of_week"))
+        .select("session_date", day_name("session_date").alias("day_of_week"))
     )
 
 
