@@ -1,8 +1,9 @@
 """Catalog cleaning: duration imputation and genre-list parsing.
 
-The catalog is small next to the sessions, but its size still grows with the
-data, so nothing here is collected to the driver: the imputation median is a
-scalar subquery that Spark evaluates once and inlines as a literal.
+The catalog grows with the data, so its median is computed without holding
+all values in one task (see `functions.quantiles`). Runs evaluate it once,
+bringing one number to the driver, and pass it on as a literal; the lazy
+form is a scalar subquery that Spark evaluates once per query.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the marts, written from their definitions.
+"""Expected-result SQL (DuckDB dialect) for the marts, written from their definitions.
 
 Unlike the Spark operators, these join the catalog to every session and
 aggregate the enriched rows directly, so they check the roll-up design.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning and join steps.
+"""Expected-result SQL (DuckDB dialect) for the cleaning and join steps.
 
 These statements restate each step's definition directly over the stored
 tables, registered as views `audition`, `audition_increment` and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the input audits, from their definitions."""
+"""Expected-result SQL (DuckDB dialect) for the input audits, from their definitions."""
 
 from __future__ import annotations
 

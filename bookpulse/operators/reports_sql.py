@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audience reports, from their definitions.
+"""Expected-result SQL (DuckDB dialect) for the audience reports, from their definitions.
 
 The approximate weekday report has no exact answer and so no statement here;
 the exact one does.

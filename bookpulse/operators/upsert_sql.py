@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for merging a later session delivery.
+"""Expected-result SQL (DuckDB dialect) for merging a later session delivery.
 
 `IS NOT DISTINCT FROM` compares NULLs as equal; DuckDB also treats NaN as
 equal to NaN, as Spark's grouping does.

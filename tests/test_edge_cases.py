@@ -47,7 +47,7 @@ def test_marts_match_hand_computed_rows(spark, combine):
     _check(b.daily_user_mart.collect(), FX.EXPECTED_DAILY, 2)
 
 
-def test_mart_schemas_match_declared_contracts(spark):
+def test_mart_schemas_match_declared_schemas(spark):
     marts = _builder(spark).marts()
     for name, df in marts.items():
         got = [(f.name, f.dataType) for f in df.schema.fields]
