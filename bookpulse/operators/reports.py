@@ -227,3 +227,45 @@ def report_rows(
     if not parts:
         raise ValueError("no report requested: give columns or turn analytics on")
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# Completion thresholds of the title funnel, as fractions of the title's length.
+FUNNEL_STEPS = (0.25, 0.5, 0.75, 1.0)
+
+
+def title_completion_funnel(marts: MartBuilder) -> DataFrame:
+    """Per listened title: its known users and how many got through 25, 50, 75 and 100 percent.
+
+    Completion is the user-title mart's capped fraction; the NULL user is not
+    counted. Built from the user-title table, one row per (user, title).
+    """
+    ut = marts.user_title.where(F.col(S.USER).isNotNull())
+    return ut.groupBy(S.TITLE).agg(
+        F.count(F.lit(1)).alias("users"),
+        *[
+            F.count_if(F.col("finished_percent") >= F.lit(step)).alias(f"users_{int(step * 100)}")
+            for step in FUNNEL_STEPS
+        ],
+    )
+
+
+def weekday_platform_report(clean_sessions: DataFrame, clean_catalog: DataFrame) -> DataFrame:
+    """(usage_platform_ru, day_of_week, sessions, users, avg_hours) over enriched sessions.
+
+    NULL platforms and NULL days form their own groups; avg_hours is the
+    plain mean. Sessions are summed per title, user, platform and weekday
+    before the catalog join.
+    """
+    labelled = clean_sessions.withColumn("day_of_week", weekday_label(S.DATE))
+    rolled = enriched_rollup(
+        labelled, clean_catalog, [S.PLATFORM, "day_of_week"], {"_n": "*", "_h": S.HOURS}
+    )
+    return (
+        rolled.groupBy(S.PLATFORM, "day_of_week")
+        .agg(
+            F.sum("_n").alias("sessions"),
+            F.count_distinct(S.USER).alias("users"),
+            (F.sum("_h") / F.sum("_n")).alias("avg_hours"),
+        )
+        .orderBy(F.col(S.PLATFORM).asc_nulls_last(), F.col("day_of_week").asc_nulls_last())
+    )

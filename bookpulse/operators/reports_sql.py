@@ -67,3 +67,25 @@ SELECT usage_geo_id, round(avg(hours), 4) AS avg_hours, count(*) AS sessions
 FROM enriched WHERE usage_geo_id IS NOT NULL
 GROUP BY usage_geo_id ORDER BY sessions DESC, usage_geo_id ASC LIMIT 15"""
 )
+
+TITLE_COMPLETION_FUNNEL_SQL = with_base(
+    """
+SELECT main_content_id, count(*) AS users,
+       count(*) FILTER (WHERE fp >= 0.25) AS users_25,
+       count(*) FILTER (WHERE fp >= 0.5) AS users_50,
+       count(*) FILTER (WHERE fp >= 0.75) AS users_75,
+       count(*) FILTER (WHERE fp >= 1.0) AS users_100
+FROM (
+  SELECT puid, main_content_id, least(sum(hours) / max(main_content_duration_hours), 1.0) AS fp
+  FROM enriched WHERE puid IS NOT NULL GROUP BY puid, main_content_id
+)
+GROUP BY main_content_id"""
+)
+
+WEEKDAY_PLATFORM_REPORT_SQL = with_base(
+    f"""
+SELECT usage_platform_ru,
+       {WEEKDAY_LABELS_SQL}[dayofweek(msk_business_dt_str) + 1] AS day_of_week,
+       count(*) AS sessions, count(DISTINCT puid) AS users, avg(hours) AS avg_hours
+FROM enriched GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
+)

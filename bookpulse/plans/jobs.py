@@ -286,6 +286,17 @@ def content_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.content_type_report(_marts(spark, data_dir))
 
 
+def title_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: known users and how many reached 25, 50, 75 and 100 percent of its length."""
+    return R.title_completion_funnel(_marts(spark, data_dir))
+
+
+def weekday_platform_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, users and mean hours per platform and weekday."""
+    sessions, catalog = load(spark, data_dir)
+    return R.weekday_platform_report(P.clean_sessions(sessions), _clean_catalog(catalog))
+
+
 def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weekday_report(_enriched(spark, data_dir))
 

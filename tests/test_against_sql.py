@@ -53,6 +53,8 @@ CASES = {
     "content_type_report": (jobs.content_type_report, reports_sql.CONTENT_TYPE_REPORT_SQL),
     "weekday_report_exact": (jobs.weekday_report_exact, reports_sql.WEEKDAY_REPORT_EXACT_SQL),
     "geo_report": (jobs.geo_report, reports_sql.GEO_REPORT_SQL),
+    "title_completion_funnel": (jobs.title_completion_funnel, reports_sql.TITLE_COMPLETION_FUNNEL_SQL),
+    "weekday_platform_report": (jobs.weekday_platform_report, reports_sql.WEEKDAY_PLATFORM_REPORT_SQL),
     "upsert_sessions": (jobs.increment_changes, upsert_sql.INCREMENT_CHANGES_SQL),
     "build_marts": (jobs.build_marts, marts_sql.BUILD_MARTS_SQL),
     "build_marts_filtered": (jobs.build_marts_filtered, marts_sql.BUILD_MARTS_FILTERED_SQL),
