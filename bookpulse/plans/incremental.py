@@ -27,7 +27,7 @@ from bookpulse.operators.upsert import upsert_sessions
 from bookpulse.plans.build import kept, shared_tables
 from bookpulse.session import run_settings
 from bookpulse.sources.parquet import read_sessions
-from bookpulse.sources.sinks import mart_path, mart_totals, write_marts
+from bookpulse.sources.sinks import ensure_checkpoint_dir, mart_path, mart_totals, write_marts
 from bookpulse.streaming.sessions import committed
 
 USER_KEYED = (S.USER_CONTENT_MART, S.USER_GENRE_MART, S.USER_MART, S.DAILY_USER_MART)
@@ -64,6 +64,7 @@ def apply_delivery(
     (or from an earlier merge with the same delivery). Returns (mart, rows,
     hours) of the updated marts.
     """
+    ensure_checkpoint_dir(spark)
     upsert_sessions(stored, delivery).write.mode("overwrite").parquet(merged_path)
     merged = P.clean_sessions(read_sessions(spark, merged_path))
     cat = C.clean_catalog(catalog, exact_median, C.imputation_median(catalog, exact_median))

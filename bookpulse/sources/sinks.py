@@ -33,6 +33,12 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "bookpulse", *parts])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the SparkContext a checkpoint folder under the shared folder when it has none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(job_folder(spark, "checkpoints"))
+
+
 def mart_path(output_path: str, name: str) -> str:
     return f"{output_path.rstrip('/')}/{name}.parquet"
 
