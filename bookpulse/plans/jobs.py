@@ -58,19 +58,25 @@ def most_frequent_geo(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _clean_catalog(catalog: DataFrame, exact: bool = True) -> DataFrame:
-    """The clean catalog with its median evaluated once up front."""
-    return C.clean_catalog(catalog, exact, C.imputation_median(catalog, exact))
+def _clean_catalog(catalog: DataFrame, exact: bool = True, uses_durations: bool = True) -> DataFrame:
+    """The clean catalog for a job.
+
+    Jobs whose results depend on durations evaluate the median once up front
+    and carry it as a literal. For the others the median stays a subquery,
+    which Catalyst drops with the unused duration column, so it never runs.
+    """
+    median = C.imputation_median(catalog, exact) if uses_durations else None
+    return C.clean_catalog(catalog, exact, median)
 
 
-def _marts(spark: SparkSession, data_dir: str) -> MartBuilder:
+def _marts(spark: SparkSession, data_dir: str, uses_durations: bool = True) -> MartBuilder:
     sessions, catalog = load(spark, data_dir)
-    return MartBuilder.for_sessions(P.clean_sessions(sessions), _clean_catalog(catalog))
+    return MartBuilder.for_sessions(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=uses_durations))
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, data_dir: str, uses_durations: bool = True) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
-    return E.enrich_sessions(P.clean_sessions(sessions), _clean_catalog(catalog))
+    return E.enrich_sessions(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=uses_durations))
 
 
 # -- sources and cleaning ---------------------------------------------------------------
@@ -155,7 +161,7 @@ def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.explode_genres(_enriched(spark, data_dir))
+    return E.explode_genres(_enriched(spark, data_dir, uses_durations=False))
 
 
 def orphan_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,14 +180,15 @@ def session_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_within_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rank_within_user(_marts(spark, data_dir).user_genre_hours.select(S.USER, "genre", "total_hours"))
+    hours = _marts(spark, data_dir, uses_durations=False).user_genre_hours
+    return _rank_within_user(hours.select(S.USER, "genre", "total_hours"))
 
 
 def top_value_by_hours(
     spark: SparkSession, data_dir: str, dim: str = S.PLATFORM, out: str = "favourite_platform"
 ) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
-    return _top_value_by_hours(P.clean_sessions(sessions), _clean_catalog(catalog), dim, out)
+    return _top_value_by_hours(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=False), dim, out)
 
 
 def user_content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +208,7 @@ def content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts(spark, data_dir).daily_user_mart
+    return _marts(spark, data_dir, uses_durations=False).daily_user_mart
 
 
 # -- audits -------------------------------------------------------------------------------
@@ -269,21 +276,25 @@ DEFAULT_REPORT_COLUMNS = [S.PLATFORM, "genre", S.GEO, S.APP_VERSION]
 
 def distribution_by_column(spark: SparkSession, data_dir: str, column: str = S.PLATFORM) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
-    return R.distribution_by_column(P.clean_sessions(sessions), _clean_catalog(catalog), column)
+    return R.distribution_by_column(
+        P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=column == S.DURATION), column
+    )
 
 
 def distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.distribution_by_genre(_marts(spark, data_dir))
+    return R.distribution_by_genre(_marts(spark, data_dir, uses_durations=False))
 
 
 def distribution_multi(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
-    clean, cat = P.clean_sessions(sessions), _clean_catalog(catalog)
-    return R.distribution_multi(MartBuilder.for_sessions(clean, cat), clean, cat, columns or DEFAULT_REPORT_COLUMNS)
+    columns = columns or DEFAULT_REPORT_COLUMNS
+    clean = P.clean_sessions(sessions)
+    cat = _clean_catalog(catalog, uses_durations=S.DURATION in columns)
+    return R.distribution_multi(MartBuilder.for_sessions(clean, cat), clean, cat, columns)
 
 
 def content_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.content_type_report(_marts(spark, data_dir))
+    return R.content_type_report(_marts(spark, data_dir, uses_durations=False))
 
 
 def title_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,21 +305,21 @@ def title_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_platform_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, users and mean hours per platform and weekday."""
     sessions, catalog = load(spark, data_dir)
-    return R.weekday_platform_report(P.clean_sessions(sessions), _clean_catalog(catalog))
+    return R.weekday_platform_report(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=False))
 
 
 def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.weekday_report(_enriched(spark, data_dir))
+    return R.weekday_report(_enriched(spark, data_dir, uses_durations=False))
 
 
 def weekday_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.weekday_report_exact(_enriched(spark, data_dir))
+    return R.weekday_report_exact(_enriched(spark, data_dir, uses_durations=False))
 
 
 def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions, catalog = load(spark, data_dir)
     clean = P.clean_sessions(sessions)
-    return R.geo_report(clean, MartBuilder.for_sessions(clean, _clean_catalog(catalog)))
+    return R.geo_report(clean, MartBuilder.for_sessions(clean, _clean_catalog(catalog, uses_durations=False)))
 
 
 # -- publishing runs ----------------------------------------------------------------------
