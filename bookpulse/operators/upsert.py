@@ -13,8 +13,10 @@ is collected or broadcast by force.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bookpulse import schema as S
 
@@ -59,3 +61,51 @@ def increment_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         .otherwise(F.lit("corrected"))
         .alias("status"),
     )
+
+
+class SessionStore:
+    """Stored sessions plus a log of later deliveries, merged by session id when read.
+
+    Recording a delivery writes only the delivery (its distinct rows, under
+    its name), so a delivery costs its own size, not a rewrite of the stored
+    table. Reading applies the deliveries in name order: the rows of an id
+    come from the latest delivery that carries it, or from the stored table
+    when no delivery does. With a single delivery this is `upsert_sessions`.
+    Recording the same delivery again replaces its folder with the same rows.
+    """
+
+    DELIVERY = "_delivery"
+
+    def __init__(self, spark: SparkSession, base: DataFrame, log_path: str):
+        self.spark = spark
+        self.base = base.select(*S.SESSION_COLUMNS)
+        self.log_path = log_path
+
+    def record(self, delivery: DataFrame, name: str) -> None:
+        (
+            delivery.select(*S.SESSION_COLUMNS)
+            .distinct()
+            .withColumn(self.DELIVERY, F.lit(name))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.DELIVERY)
+            .parquet(self.log_path)
+        )
+
+    def deliveries(self) -> DataFrame:
+        schema = T.StructType(list(S.SESSIONS_SCHEMA.fields) + [T.StructField(self.DELIVERY, T.StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.log_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def current(self) -> DataFrame:
+        log = self.deliveries()
+        latest = log.groupBy(S.SESSION_ID).agg(F.max(self.DELIVERY).alias("_latest"))
+        from_log = (
+            log.join(latest, S.SESSION_ID)
+            .where(F.col(self.DELIVERY) == F.col("_latest"))
+            .select(*S.SESSION_COLUMNS)
+        )
+        kept = self.base.join(latest.select(S.SESSION_ID), S.SESSION_ID, "left_anti")
+        return kept.unionByName(from_log)

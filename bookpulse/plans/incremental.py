@@ -9,9 +9,11 @@ for the titles the affected users touched before or after the delivery;
 popularity, which divides by the number of users, is recomputed for every
 title from the kept reach and the new user count.
 
-The cost follows the delivery, not the history: the merged session table is
-written once, and the marts are read, patched and rewritten. New marts are
-checkpointed before they replace the folders they were read from.
+The cost follows the delivery, not the history: the delivery is written once
+to the session store's log (the stored sessions are never rewritten), the
+affected users' and titles' sessions are read from the store, and the marts
+are read, patched and rewritten. New marts are checkpointed before they
+replace the folders they were read from.
 """
 
 from __future__ import annotations
@@ -23,10 +25,9 @@ from bookpulse import schema as S
 from bookpulse.operators import catalog as C
 from bookpulse.operators import sessions as P
 from bookpulse.operators.marts import MartBuilder
-from bookpulse.operators.upsert import upsert_sessions
+from bookpulse.operators.upsert import SessionStore
 from bookpulse.plans.build import kept, shared_tables
 from bookpulse.session import run_settings
-from bookpulse.sources.parquet import read_sessions
 from bookpulse.sources.sinks import ensure_checkpoint_dir, mart_path, mart_totals, write_marts
 from bookpulse.streaming.sessions import committed
 
@@ -51,24 +52,25 @@ def published(spark: SparkSession, output_path: str) -> bool:
 
 def apply_delivery(
     spark: SparkSession,
-    stored: DataFrame,
+    store: SessionStore,
     delivery: DataFrame,
+    name: str,
     catalog: DataFrame,
     output_path: str,
-    merged_path: str,
     exact_median: bool = True,
 ) -> DataFrame:
-    """Merge `delivery` into `stored`, write the merge to `merged_path` and patch the marts.
+    """Record `delivery` under `name` in the session store and patch the marts.
 
-    The marts under `output_path` must have been published from `stored`
-    (or from an earlier merge with the same delivery). Returns (mart, rows,
-    hours) of the updated marts.
+    The marts under `output_path` must have been published from the store's
+    current sessions (before this delivery, or after it when it is applied
+    again). Returns (mart, rows, hours) of the updated marts.
     """
     ensure_checkpoint_dir(spark)
-    upsert_sessions(stored, delivery).write.mode("overwrite").parquet(merged_path)
-    merged = P.clean_sessions(read_sessions(spark, merged_path))
+    # Taken before the delivery is recorded: reading the store afterwards would include it.
+    users = affected_users(store.current(), delivery).select(F.col(S.USER).alias("_user")).checkpoint(eager=True)
+    store.record(delivery, name)
+    merged = P.clean_sessions(store.current())
     cat = C.clean_catalog(catalog, exact_median, C.imputation_median(catalog, exact_median))
-    users = affected_users(stored, delivery).select(F.col(S.USER).alias("_user")).checkpoint(eager=True)
 
     fresh_builder = MartBuilder.for_sessions(_on_user(merged, users, "left_semi"), cat, combine=True)
     fresh = fresh_builder.marts()

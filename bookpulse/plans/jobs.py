@@ -471,15 +471,15 @@ def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | Non
     """Bring the published marts up to date with the later delivery.
 
     The marts are first published from the stored sessions when the output
-    folder holds none; the delivery is then merged into the stored sessions
-    and only the rows it affects are recomputed.
+    folder holds none; the delivery is then recorded in the session store's
+    log and only the rows it affects are recomputed.
     """
     sessions, catalog = load(spark, data_dir)
     output = _output(spark, "incremental_marts", output_path, data_dir)
+    store = U.SessionStore(spark, sessions, job_folder(spark, "incremental_marts", _input_key(data_dir), "deliveries"))
     if not I.published(spark, output):
-        B.build_marts(spark, sessions, catalog, output)
-    merged_path = job_folder(spark, "incremental_marts", _input_key(data_dir), "sessions.parquet")
-    return I.apply_delivery(spark, sessions, _delivery(spark, data_dir), catalog, output, merged_path)
+        B.build_marts(spark, store.current(), catalog, output)
+    return I.apply_delivery(spark, store, _delivery(spark, data_dir), S.INCREMENT_TABLE, catalog, output)
 
 
 # -- streams ------------------------------------------------------------------------------
