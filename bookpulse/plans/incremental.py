@@ -101,5 +101,5 @@ def apply_delivery(
     # Cut the lineage to the folders that are about to be replaced.
     with run_settings(spark), kept(*shared_tables(fresh_builder), title_builder.activity, title_builder.user_title):
         patched = {name: new[name].checkpoint(eager=True) for name in S.MART_NAMES}
-    write_marts(patched, output_path)
+    write_marts(patched, output_path, computed=True)
     return mart_totals({name: spark.read.parquet(mart_path(output_path, name)) for name in S.MART_NAMES})

@@ -53,22 +53,33 @@ def _selected(names: set[str] | list[str] | None) -> list[str]:
 
 
 def write_marts(
-    marts: dict[str, DataFrame], output_path: str, names: set[str] | list[str] | None = None
+    marts: dict[str, DataFrame],
+    output_path: str,
+    names: set[str] | list[str] | None = None,
+    computed: bool = False,
 ) -> dict[str, str]:
     """Write the named marts (all five by default); returns {mart: path written}.
 
     Trailing '/' is removed from `output_path`; an empty path writes nothing.
     Unknown names fail before anything is written. Folders of marts not
     named are left as they are.
+
+    Overwriting clears a folder before its write job runs, so each mart is
+    first computed into a reliable checkpoint (unless `computed` says the
+    DataFrames already are): a failure while computing leaves the previous
+    folder as it was, and only the final copy can leave it incomplete.
     """
     chosen = _selected(names)
     output = output_path.rstrip("/")
     if not output:
         return {}
+    if chosen and not computed:
+        ensure_checkpoint_dir(marts[chosen[0]].sparkSession)
     written = {}
     for name in chosen:
         path = mart_path(output, name)
-        marts[name].write.mode("overwrite").parquet(path)
+        df = marts[name] if computed else marts[name].checkpoint(eager=True)
+        df.write.mode("overwrite").parquet(path)
         written[name] = path
     return written
 

@@ -96,3 +96,26 @@ def test_failing_guard_leaves_mart_folders_unchanged(spark, small_dir, scratch):
     with pytest.raises(B.JoinFanoutError, match="join added"):
         B.audited_build(spark, sessions, doubled, out, os.path.join(scratch, "audit"))
     assert before == {n: _digest(mart_path(out, n)) for n in S.MART_NAMES}
+
+
+def test_failure_in_second_stage_keeps_first_three_current_and_others_old(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    sessions, catalog = load(spark, small_dir)
+    out = os.path.join(scratch, "marts")
+    # An earlier publication from half the sessions.
+    _, _, old_builder = B.prepare(sessions.where("audition_id % 2 = 0"), catalog)
+    B.publish(spark, old_builder, out)
+    before = {n: _digest(mart_path(out, n)) for n in S.MART_NAMES}
+    _, _, builder = B.prepare(sessions, catalog)
+    # The title mart fails while it is computed, as a run stopped in the second stage would.
+    broken = builder.content_mart.withColumn("unique_users", F.raise_error(F.lit("stopped")).cast("long"))
+    builder.__dict__[S.CONTENT_MART] = broken
+    with pytest.raises(Exception, match="stopped"):
+        B.publish(spark, builder, out)
+    for name in B.FIRST_STAGE:
+        back = spark.read.parquet(mart_path(out, name))
+        want = builder.marts()[name]
+        assert back.count() == want.count() and _digest(mart_path(out, name)) != before[name], name
+    for name in B.SECOND_STAGE:
+        assert _digest(mart_path(out, name)) == before[name], name
