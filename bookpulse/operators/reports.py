@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse import schema as S
@@ -269,3 +269,30 @@ def weekday_platform_report(clean_sessions: DataFrame, clean_catalog: DataFrame)
         )
         .orderBy(F.col(S.PLATFORM).asc_nulls_last(), F.col("day_of_week").asc_nulls_last())
     )
+
+
+def user_retention_by_week(marts: MartBuilder) -> DataFrame:
+    """Weekly retention of user cohorts.
+
+    A known user's cohort is the Monday-starting week of their first dated
+    session; for each cohort and each week offset since then, `users` counts
+    the cohort's users active in that week and `share` divides it by the
+    cohort's size. Built from the daily mart, one row per user and day.
+    """
+    weeks = (
+        marts.daily_user_mart.where(F.col(S.USER).isNotNull() & F.col("session_date").isNotNull())
+        .select(S.USER, F.date_trunc("week", F.col("session_date")).cast("date").alias("week"))
+        .distinct()
+    )
+    per_user = Window.partitionBy(S.USER)
+    with_cohort = weeks.withColumn("cohort_week", F.min("week").over(per_user))
+    counts = with_cohort.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("users"))
+    per_cohort = Window.partitionBy("cohort_week")
+    return counts.select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("week_offset"),
+        "users",
+        F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("users"))).over(per_cohort).alias("cohort_users"),
+    ).select(
+        "cohort_week", "week_offset", "users", "cohort_users", (F.col("users") / F.col("cohort_users")).alias("share")
+    )

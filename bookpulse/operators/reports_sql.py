@@ -89,3 +89,20 @@ SELECT usage_platform_ru,
        count(*) AS sessions, count(DISTINCT puid) AS users, avg(hours) AS avg_hours
 FROM enriched GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST"""
 )
+
+USER_RETENTION_BY_WEEK_SQL = with_base(
+    """
+, weeks AS (
+  SELECT DISTINCT puid, CAST(date_trunc('week', msk_business_dt_str) AS DATE) AS week
+  FROM enriched WHERE puid IS NOT NULL AND msk_business_dt_str IS NOT NULL
+),
+cohorts AS (SELECT puid, min(week) AS cohort_week FROM weeks GROUP BY puid),
+counts AS (
+  SELECT c.cohort_week, w.week, count(*) AS users
+  FROM weeks w JOIN cohorts c USING (puid) GROUP BY c.cohort_week, w.week
+)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS week_offset, users,
+       max(CASE WHEN week = cohort_week THEN users END) OVER (PARTITION BY cohort_week) AS cohort_users,
+       users / max(CASE WHEN week = cohort_week THEN users END) OVER (PARTITION BY cohort_week) AS share
+FROM counts"""
+)

@@ -302,6 +302,11 @@ def title_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.title_completion_funnel(_marts(spark, data_dir))
 
 
+def user_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each weekly user cohort active again in each later week."""
+    return R.user_retention_by_week(_marts(spark, data_dir, uses_durations=False))
+
+
 def weekday_platform_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, users and mean hours per platform and weekday."""
     sessions, catalog = load(spark, data_dir)
@@ -486,7 +491,7 @@ def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | Non
 
 
 # Layout version of stream state folders; a new layout starts fresh state.
-STATE_FORMAT = "v1"
+STATE_FORMAT = "v2"
 
 
 def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
