@@ -28,8 +28,7 @@ from bookpulse.operators.marts import MartBuilder
 from bookpulse.operators.upsert import SessionStore
 from bookpulse.plans.build import kept, shared_tables
 from bookpulse.session import run_settings
-from bookpulse.sources.sinks import ensure_checkpoint_dir, mart_path, mart_totals, write_marts
-from bookpulse.streaming.sessions import committed
+from bookpulse.sources.sinks import committed, ensure_checkpoint_dir, mart_path, mart_totals, write_marts
 
 USER_KEYED = (S.USER_CONTENT_MART, S.USER_GENRE_MART, S.USER_MART, S.DAILY_USER_MART)
 

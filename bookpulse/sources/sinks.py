@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,15 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "bookpulse", *parts])
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to `path` completed (its `_SUCCESS` marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give the SparkContext a checkpoint folder under the shared folder when it has none."""
     if not spark.sparkContext.getCheckpointDir():
@@ -64,21 +74,23 @@ def write_marts(
     Unknown names fail before anything is written. Folders of marts not
     named are left as they are.
 
-    Overwriting clears a folder before its write job runs, so each mart is
-    first computed into a reliable checkpoint (unless `computed` says the
-    DataFrames already are): a failure while computing leaves the previous
-    folder as it was, and only the final copy can leave it incomplete.
+    Overwriting clears a folder before its write job runs, so a mart that
+    replaces a committed folder is first computed into a reliable checkpoint
+    (unless `computed` says the DataFrames already are): a failure while
+    computing leaves the previous folder as it was, and only the final copy
+    can leave it incomplete. A first publication has nothing to protect.
     """
     chosen = _selected(names)
     output = output_path.rstrip("/")
     if not output:
         return {}
-    if chosen and not computed:
-        ensure_checkpoint_dir(marts[chosen[0]].sparkSession)
     written = {}
     for name in chosen:
         path = mart_path(output, name)
-        df = marts[name] if computed else marts[name].checkpoint(eager=True)
+        df = marts[name]
+        if not computed and committed(df.sparkSession, path):
+            ensure_checkpoint_dir(df.sparkSession)
+            df = df.checkpoint(eager=True)
         df.write.mode("overwrite").parquet(path)
         written[name] = path
     return written

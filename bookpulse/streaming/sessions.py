@@ -21,6 +21,7 @@ from bookpulse.operators import catalog as C
 from bookpulse.operators import sessions as P
 from bookpulse.operators.marts import DAY, MartBuilder, combine_activity, session_activity
 from bookpulse.operators.upsert import upsert_sessions
+from bookpulse.sources.sinks import committed
 from bookpulse.streaming.incremental import (
     BATCH,
     BUCKET,
@@ -54,15 +55,6 @@ def session_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to `path` completed (its `_SUCCESS` marker exists)."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
 def fixed_catalog(spark: SparkSession, catalog: DataFrame, root: str) -> DataFrame:
     """Clean the catalog once and keep it under `root` for every micro-batch."""
     path = f"{root.rstrip('/')}/catalog"
