@@ -491,7 +491,7 @@ def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | Non
 
 
 # Layout version of stream state folders; a new layout starts fresh state.
-STATE_FORMAT = "v2"
+STATE_FORMAT = "v3"
 
 
 def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -2,23 +2,25 @@
 
 Structured Streaming hands each micro-batch to `foreachBatch` with a batch id
 that stays the same when a batch is replayed after a failure (the offsets are
-logged in the checkpoint before the batch runs). Every write here is keyed
-by that id or by the partitions the batch touches and uses dynamic partition
-overwrite, so a replayed batch rewrites exactly what it wrote before:
-nothing is lost and nothing is counted twice.
-
-`BucketedRollup` keeps an aggregate table current:
-
-1. the batch is reduced to partial aggregates at the table's grain and
-   appended under (bucket, batch id);
-2. the table's partitions for the buckets the batch touched are recomputed
-   from all partials of those buckets (partition pruning keeps this to the
-   touched buckets) and replaced.
-
-A bucket is a day for the daily mart, so a late session recomputes only its
-own day, and a hash of the key otherwise. Late rows are never discarded:
-there is no watermark, because the partials, not Spark's state store, hold
-the history.
+logged in the checkpoint before the batch runs). Every write here replaces
+only the partitions a batch touches, with dynamic partition overwrite.
+
+`BucketedRollup` keeps an aggregate table current. Its state is a table of
+mergeable partial aggregates, partitioned by bucket, each bucket stamped
+with the last batch merged into it:
+
+1. the batch is reduced to partial aggregates and bucketed;
+2. for each touched bucket not yet stamped with this batch, the stored state
+   and the batch's partials are merged, checkpointed (which cuts the lineage
+   to the partitions about to be replaced) and written back with the stamp;
+3. the table's partitions for the touched buckets are recomputed from the
+   state and replaced.
+
+A replayed batch finds its buckets stamped and skips step 2, so nothing is
+counted twice; step 3 is idempotent. A batch costs the state of the buckets
+it touches, not the history of all batches. A bucket is a day for the daily
+mart, so a late session touches only its own day, and a hash of the key
+otherwise. Late rows are never discarded: there is no watermark.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse.session import run_settings
+from bookpulse.sources.sinks import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
 BATCH = "_batch"
@@ -52,11 +55,12 @@ def _with_fields(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 
 class BucketedRollup:
-    """An aggregate table maintained from micro-batches by recomputing touched buckets.
+    """An aggregate table maintained from micro-batches through bucketed, mergeable state.
 
-    `partial(batch)` reduces a raw batch to mergeable partial aggregates;
-    `bucket(partials)` gives each partial row its bucket (a string, never
-    NULL); `finish(partials)` merges the partials of some buckets into final
+    `partial(batch)` reduces a raw batch to partial aggregates with the
+    state's schema; `merge(rows)` combines state rows with the same key (it
+    must accept its own output); `bucket(rows)` gives each row its bucket (a
+    string, never NULL); `finish(state)` turns the state of some buckets into
     table rows and must keep the `_bucket` column.
     """
 
@@ -65,38 +69,62 @@ class BucketedRollup:
         spark: SparkSession,
         root: str,
         partial: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame],
         bucket: Callable[[DataFrame], Column],
         finish: Callable[[DataFrame], DataFrame],
-        partial_schema: T.StructType,
+        state_schema: T.StructType,
         table_schema: T.StructType,
     ):
         self.spark = spark
-        self.partials_path = f"{root.rstrip('/')}/partials"
+        self.state_path = f"{root.rstrip('/')}/state"
         self.table_path = f"{root.rstrip('/')}/table"
         self.partial = partial
+        self.merge = merge
         self.bucket = bucket
         self.finish = finish
-        self.partial_schema = partial_schema
+        self.state_schema = state_schema
         self.table_schema = table_schema
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """The `foreachBatch` function: record the batch, then refresh its buckets."""
+        """The `foreachBatch` function: merge the batch into its buckets, then refresh them."""
         parts = self.partial(batch)
-        parts = parts.withColumn(BUCKET, self.bucket(parts)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        parts = parts.withColumn(BUCKET, self.bucket(parts))
         parts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            replace_partitions(parts, self.partials_path, BUCKET, BATCH)
             touched = parts.select(BUCKET).distinct()
-            history = self.read_partials().join(touched, BUCKET, "left_semi").drop(BATCH)
-            replace_partitions(self.finish(history), self.table_path, BUCKET)
+            self.merge_batch(parts, touched, batch_id)
+            self.refresh(touched)
         finally:
             parts.unpersist()
 
-    def read_partials(self) -> DataFrame:
+    def merge_batch(self, parts: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Merge bucketed partials into the state of the buckets not yet stamped with `batch_id`."""
+        ensure_checkpoint_dir(self.spark)
+        stored = self.read_state().join(touched, BUCKET, "left_semi")
+        stamps = stored.groupBy(BUCKET).agg(F.max(BATCH).alias("_stamp"))
+        pending = (
+            touched.join(stamps, BUCKET, "left")
+            .where(F.col("_stamp").isNull() | (F.col("_stamp") < F.lit(batch_id)))
+            .select(BUCKET)
+        )
+        combined = stored.drop(BATCH).unionByName(parts).join(pending, BUCKET, "left_semi")
+        merged = self.merge(combined)
+        merged = merged.withColumn(BUCKET, self.bucket(merged)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        replace_partitions(merged.checkpoint(eager=True), self.state_path, BUCKET)
+
+    def refresh(self, touched: DataFrame) -> None:
+        """Recompute the table's partitions of the touched buckets from the state."""
+        current = self.read_state().join(touched, BUCKET, "left_semi").drop(BATCH)
+        replace_partitions(self.finish(current), self.table_path, BUCKET)
+
+    def read_state(self) -> DataFrame:
         schema = _with_fields(
-            self.partial_schema, T.StructField(BUCKET, T.StringType()), T.StructField(BATCH, T.LongType())
+            self.state_schema, T.StructField(BUCKET, T.StringType()), T.StructField(BATCH, T.LongType())
         )
-        return self.spark.read.schema(schema).parquet(self.partials_path)
+        try:
+            return self.spark.read.schema(schema).parquet(self.state_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     def read_table(self) -> DataFrame:
         """The maintained table without its bucket column; empty before the first batch."""

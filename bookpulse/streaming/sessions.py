@@ -86,7 +86,14 @@ def daily_user_mart_rollup(spark: SparkSession, root: str, clean_catalog: DataFr
         return mart.withColumn(BUCKET, _day_bucket(mart))
 
     return BucketedRollup(
-        spark, root, _batch_activity, _day_bucket, finish, ACTIVITY_SCHEMA, S.MART_SCHEMAS[S.DAILY_USER_MART]
+        spark,
+        root,
+        _batch_activity,
+        combine_activity,
+        _day_bucket,
+        finish,
+        ACTIVITY_SCHEMA,
+        S.MART_SCHEMAS[S.DAILY_USER_MART],
     )
 
 
@@ -101,7 +108,14 @@ def user_content_mart_rollup(
         return mart.withColumn(BUCKET, bucket(mart))
 
     return BucketedRollup(
-        spark, root, _batch_activity, bucket, finish, ACTIVITY_SCHEMA, S.MART_SCHEMAS[S.USER_CONTENT_MART]
+        spark,
+        root,
+        _batch_activity,
+        combine_activity,
+        bucket,
+        finish,
+        ACTIVITY_SCHEMA,
+        S.MART_SCHEMAS[S.USER_CONTENT_MART],
     )
 
 

@@ -87,6 +87,22 @@ def test_replayed_batch_changes_nothing(spark, inputs, scratch):
     assert _same(_rounded_all(again, UC_FLOATS), _rounded_all(want, UC_FLOATS))
 
 
+def test_stop_between_state_and_table_is_repaired_by_the_replay(spark, inputs, scratch):
+    sessions, catalog = inputs
+    first, second = sessions.randomSplit([0.5, 0.5], seed=21)
+    clean_cat = ST.fixed_catalog(spark, catalog, scratch)
+    rollup = ST.daily_user_mart_rollup(spark, os.path.join(scratch, "state"), clean_cat)
+    rollup.apply(first, 0)
+    # Batch 1 merges into the state, then the run stops before the table is refreshed.
+    parts = rollup.partial(second)
+    parts = parts.withColumn("_bucket", rollup.bucket(parts))
+    rollup.merge_batch(parts, parts.select("_bucket").distinct(), 1)
+    # On restart Spark replays batch 1 with the same rows.
+    rollup.apply(second, 1)
+    want = MartBuilder.for_sessions(P.clean_sessions(sessions), C.clean_catalog(catalog)).daily_user_mart
+    assert _same(_rounded(rollup.read_table(), "hours_spent"), _rounded(want, "hours_spent"))
+
+
 def test_quarantine_stream_splits_every_row_once(spark, small_dir, scratch):
     stored = read_sessions(spark, table_path(small_dir, S.SESSIONS_TABLE))
     stream = ST.session_stream(spark, table_path(small_dir, S.SESSIONS_TABLE) + "*")
