@@ -124,3 +124,18 @@ def test_upsert_stream_equals_batch_merge(spark, small_dir, scratch):
     stream = ST.session_stream(spark, landing, max_files_per_trigger=1)
     got = ST.merge_deliveries(spark, stored, stream, os.path.join(scratch, "m"), buckets=4)
     assert _same(got, upsert_sessions(stored, delivery))
+
+
+def test_merge_replay_and_accumulation_across_batches(spark, small_dir, scratch):
+    stored = read_sessions(spark, table_path(small_dir, S.SESSIONS_TABLE))
+    delivery = read_sessions(spark, table_path(small_dir, S.INCREMENT_TABLE))
+    first, second = delivery.randomSplit([0.5, 0.5], seed=4)
+    merge = ST.SessionMerge(spark, os.path.join(scratch, "state"), stored, buckets=4)
+    merge.apply(first, 0)
+    merge.apply(second, 1)
+    once = spark.createDataFrame(merge.read_table().collect(), S.SESSIONS_SCHEMA)
+    # Spark replays batch 1 after a failure: the table does not change.
+    merge.apply(second, 1)
+    assert _same(merge.read_table(), once)
+    # Rows of one id from different batches all stay, as in one merge of the whole delivery.
+    assert _same(once, upsert_sessions(stored, delivery))
