@@ -81,8 +81,8 @@ def _key_bucket(buckets: int):
 def daily_user_mart_rollup(spark: SparkSession, root: str, clean_catalog: DataFrame) -> BucketedRollup:
     """The daily mart kept by business day: a batch recomputes only the days it touches."""
 
-    def finish(history: DataFrame) -> DataFrame:
-        mart = MartBuilder(history.drop(BUCKET), clean_catalog).daily_user_mart
+    def finish(state: DataFrame) -> DataFrame:
+        mart = MartBuilder(state.drop(BUCKET), clean_catalog).daily_user_mart
         return mart.withColumn(BUCKET, _day_bucket(mart))
 
     return BucketedRollup(
@@ -103,8 +103,8 @@ def user_content_mart_rollup(
     """The user-title mart kept in hash buckets of (user, title)."""
     bucket = _key_bucket(buckets)
 
-    def finish(history: DataFrame) -> DataFrame:
-        mart = MartBuilder(history.drop(BUCKET), clean_catalog).user_content_mart
+    def finish(state: DataFrame) -> DataFrame:
+        mart = MartBuilder(state.drop(BUCKET), clean_catalog).user_content_mart
         return mart.withColumn(BUCKET, bucket(mart))
 
     return BucketedRollup(
