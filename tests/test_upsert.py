@@ -9,6 +9,7 @@ NAN = float("nan")
 
 
 def _row(i, hours, user="u", geo=None):
+    # A made-up session row for the test.
     return (i, user, "web", "2024-11-20", None, False, hours, 0.0, None, "T1", geo, 0)
 
 
