@@ -62,6 +62,10 @@ class BucketedRollup:
     must accept its own output); `bucket(rows)` gives each row its bucket (a
     string, never NULL); `finish(state)` turns the state of some buckets into
     table rows and must keep the `_bucket` column.
+
+    The stamps are batch ids of one streaming checkpoint, so the state folder
+    and that checkpoint belong together: a query started on a new checkpoint
+    needs a new root (`maintain_mart` keeps both under one root).
     """
 
     def __init__(
