@@ -21,6 +21,7 @@ from bookpulse.functions.columns import round_half_up, weekday_label
 from bookpulse.functions.quantiles import DEFAULT_ACCURACY, lower_median_by_group
 from bookpulse.operators.enrich import enriched_rollup
 from bookpulse.operators.marts import MartBuilder
+from bookpulse.operators.ranking import top_by_weight
 
 TOP_VALUES_PER_DIMENSION = 20
 TOP_LOCATIONS = 15
@@ -296,3 +297,32 @@ def user_retention_by_week(marts: MartBuilder) -> DataFrame:
     ).select(
         "cohort_week", "week_offset", "users", "cohort_users", (F.col("users") / F.col("cohort_users")).alias("share")
     )
+
+
+def platform_loyalty(clean_sessions: DataFrame, clean_catalog: DataFrame) -> DataFrame:
+    """Per known user: hours, platforms used, favourite platform and its share of the hours.
+
+    The favourite is chosen as `ranking.top_value_by_hours` chooses it (NULL
+    can win); `platforms_used` counts non-NULL platforms; the share is NULL
+    for a user with no hours.
+    """
+    rolled = enriched_rollup(clean_sessions, clean_catalog, [S.PLATFORM], {"_h": S.HOURS})
+    per_platform = (
+        rolled.where(F.col(S.USER).isNotNull()).groupBy(S.USER, S.PLATFORM).agg(F.sum("_h").alias("_h"))
+    )
+    totals = per_platform.groupBy(S.USER).agg(
+        F.sum("_h").alias("total_hours"), F.count(S.PLATFORM).alias("platforms_used")
+    )
+    favourite = top_by_weight(per_platform, S.USER, S.PLATFORM, "_h", "favourite_platform")
+    fav_hours = favourite.join(
+        per_platform.withColumnRenamed(S.USER, "_u"),
+        (favourite[S.USER] == F.col("_u")) & favourite["favourite_platform"].eqNullSafe(per_platform[S.PLATFORM]),
+        "inner",
+    ).select(S.USER, "favourite_platform", F.col("_h").alias("_fav_h"))
+    return totals.join(fav_hours, S.USER, "inner").select(
+        S.USER,
+        "total_hours",
+        "platforms_used",
+        "favourite_platform",
+        F.when(F.col("total_hours") > 0, F.col("_fav_h") / F.col("total_hours")).alias("favourite_share"),
+    )

@@ -106,3 +106,19 @@ SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS
        users / max(CASE WHEN week = cohort_week THEN users END) OVER (PARTITION BY cohort_week) AS share
 FROM counts"""
 )
+
+PLATFORM_LOYALTY_SQL = with_base(
+    """
+, per AS (
+  SELECT puid, usage_platform_ru AS p, sum(hours) AS h FROM enriched WHERE puid IS NOT NULL GROUP BY 1, 2
+),
+fav AS (
+  SELECT puid, p, h FROM (
+    SELECT *, row_number() OVER (PARTITION BY puid ORDER BY round(h, 6) DESC, p ASC NULLS LAST) AS rn FROM per
+  ) WHERE rn = 1
+),
+tot AS (SELECT puid, sum(h) AS total, count(p) AS used FROM per GROUP BY puid)
+SELECT t.puid, t.total AS total_hours, t.used AS platforms_used, f.p AS favourite_platform,
+       CASE WHEN t.total > 0 THEN f.h / t.total END AS favourite_share
+FROM tot t JOIN fav f ON t.puid = f.puid"""
+)

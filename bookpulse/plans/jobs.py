@@ -307,6 +307,12 @@ def user_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.user_retention_by_week(_marts(spark, data_dir, uses_durations=False))
 
 
+def platform_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: platforms used and the share of hours on the favourite platform."""
+    sessions, catalog = load(spark, data_dir)
+    return R.platform_loyalty(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=False))
+
+
 def weekday_platform_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, users and mean hours per platform and weekday."""
     sessions, catalog = load(spark, data_dir)

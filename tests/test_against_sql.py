@@ -56,6 +56,7 @@ CASES = {
     "title_completion_funnel": (jobs.title_completion_funnel, reports_sql.TITLE_COMPLETION_FUNNEL_SQL),
     "weekday_platform_report": (jobs.weekday_platform_report, reports_sql.WEEKDAY_PLATFORM_REPORT_SQL),
     "user_retention_by_week": (jobs.user_retention_by_week, reports_sql.USER_RETENTION_BY_WEEK_SQL),
+    "platform_loyalty": (jobs.platform_loyalty, reports_sql.PLATFORM_LOYALTY_SQL),
     "upsert_sessions": (jobs.increment_changes, upsert_sql.INCREMENT_CHANGES_SQL),
     "build_marts": (jobs.build_marts, marts_sql.BUILD_MARTS_SQL),
     "build_marts_filtered": (jobs.build_marts_filtered, marts_sql.BUILD_MARTS_FILTERED_SQL),
