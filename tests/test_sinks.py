@@ -119,3 +119,23 @@ def test_failure_in_second_stage_keeps_first_three_current_and_others_old(spark,
         assert back.count() == want.count() and _digest(mart_path(out, name)) != before[name], name
     for name in B.SECOND_STAGE:
         assert _digest(mart_path(out, name)) == before[name], name
+
+
+def test_audited_build_delivers_its_audit_tables(spark, small_dir, scratch):
+    from bookpulse.operators import quality as Q
+    from bookpulse.operators import sessions as P
+
+    sessions, catalog = load(spark, small_dir)
+    audit = os.path.join(scratch, "audit")
+    rows = B.audited_build(spark, sessions, catalog, os.path.join(scratch, "marts"), audit).collect()
+    assert {r.mart for r in rows} == set(S.MART_NAMES)
+    parsed = P.parse_session_date(sessions)
+    expected = {
+        "table_profile": Q.table_profile({S.SESSIONS_TABLE: sessions, S.CATALOG_TABLE: catalog}),
+        "quality_report": Q.quality_report(parsed, catalog),
+        "cleaning_impact": Q.cleaning_impact(parsed, catalog),
+        "join_audit": Q.join_audit(P.clean_sessions(sessions), catalog),
+    }
+    for name, want in expected.items():
+        got = spark.read.parquet(os.path.join(audit, f"{name}.parquet"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
