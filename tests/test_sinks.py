@@ -139,3 +139,18 @@ def test_audited_build_delivers_its_audit_tables(spark, small_dir, scratch):
     for name, want in expected.items():
         got = spark.read.parquet(os.path.join(audit, f"{name}.parquet"))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+
+
+def test_report_run_tags_every_report_and_publishes_the_marts(spark, small_dir, scratch):
+    from bookpulse.plans import jobs
+
+    out = os.path.join(scratch, "marts")
+    rows = jobs.report_run(spark, small_dir, output_path=out)
+    assert {r.report for r in rows.select("report").distinct().collect()} == {
+        "distribution", "content_type", "weekday", "geo"
+    }
+    dist = rows.where("report = 'distribution'").select("dimension", "value", "users", "sessions")
+    want = jobs.distribution_multi(spark, small_dir, columns=[S.PLATFORM, "genre"])
+    assert dist.exceptAll(want).count() == 0 and want.exceptAll(dist).count() == 0
+    for name in S.MART_NAMES:
+        assert spark.read.parquet(mart_path(out, name)).count() > 0, name
