@@ -89,6 +89,7 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_session_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sessions with the business day parsed to a date (NULL when unparseable)."""
     return P.parse_session_date(read_sessions(spark, table_path(data_dir, S.SESSIONS_TABLE)))
 
 
@@ -98,6 +99,7 @@ def filter_date_range(
     start_date: str | None = DEFAULT_START_DATE,
     end_date: str | None = DEFAULT_END_DATE,
 ) -> DataFrame:
+    """Parsed sessions within inclusive day bounds (by default 2024-11-11 to 2024-11-24)."""
     parsed = parse_session_date(spark, data_dir)
     return P.filter_date_range(parsed, start_date, end_date)
 
@@ -112,14 +114,17 @@ def filter_geo(spark: SparkSession, data_dir: str, geo_id: str | None = None) ->
 
 
 def drop_invalid_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed sessions whose two hour measures are present, not NaN and within 0..24."""
     return P.drop_invalid_hours(parse_session_date(spark, data_dir))
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid sessions with a missing application version labelled 'unknown'."""
     return P.fill_defaults(drop_invalid_hours(spark, data_dir))
 
 
 def clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean session table every mart reads."""
     return P.clean_sessions(read_sessions(spark, table_path(data_dir, S.SESSIONS_TABLE)))
 
 
@@ -134,22 +139,27 @@ def weekday_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with unusable durations replaced by the exact median."""
     return C.impute_median_duration(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)), exact=True)
 
 
 def impute_median_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with unusable durations replaced by an approximate median."""
     return C.impute_median_duration(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)), exact=False)
 
 
 def catalog_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputation median with the counts of rows that supply and receive it."""
     return C.median_duration(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)), exact=True)
 
 
 def parse_genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog row's genre text parsed to a list of tokens."""
     return C.parse_genre_list(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)))
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with imputed durations and parsed genre lists."""
     return C.clean_catalog(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)))
 
 
@@ -157,19 +167,23 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sessions joined to every catalog row of their title."""
     return _enriched(spark, data_dir)
 
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per enriched session and genre token."""
     return E.explode_genres(_enriched(spark, data_dir, uses_durations=False))
 
 
 def orphan_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles named by clean sessions but missing from the catalog, with what the join loses."""
     sessions, catalog = load(spark, data_dir)
     return E.orphan_titles(P.clean_sessions(sessions), catalog)
 
 
 def session_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enriched session of a known user with the user's completion of its title."""
     sessions, catalog = load(spark, data_dir)
     clean, cat = P.clean_sessions(sessions), _clean_catalog(catalog)
     marts = MartBuilder.for_sessions(clean, cat)
@@ -180,6 +194,7 @@ def session_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_within_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's genres numbered by hours, most listened first."""
     hours = _marts(spark, data_dir, uses_durations=False).user_genre_hours
     return _rank_within_user(hours.select(S.USER, "genre", "total_hours"))
 
@@ -187,27 +202,33 @@ def rank_within_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_value_by_hours(
     spark: SparkSession, data_dir: str, dim: str = S.PLATFORM, out: str = "favourite_platform"
 ) -> DataFrame:
+    """Each user's favourite value of a dimension (the platform by default) by hours."""
     sessions, catalog = load(spark, data_dir)
     return _top_value_by_hours(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=False), dim, out)
 
 
 def user_content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each user got through each title."""
     return _marts(spark, data_dir).user_content_mart
 
 
 def user_genre_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked genre affinity of each known user."""
     return _marts(spark, data_dir).user_genre_mart
 
 
 def user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per user: activity, variety, completion and favourites."""
     return _marts(spark, data_dir).user_mart
 
 
 def content_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach, hours, completion, platform spread and popularity of each listened title."""
     return _marts(spark, data_dir).content_mart
 
 
 def daily_user_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity of each user on each business day."""
     return _marts(spark, data_dir, uses_durations=False).daily_user_mart
 
 
@@ -230,40 +251,48 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts and shares of every column of both inputs that holds a NULL."""
     parsed, catalog = _parsed_and_catalog(spark, data_dir)
     return Q.null_profile({S.SESSIONS_TABLE: parsed, S.CATALOG_TABLE: catalog})
 
 
 def invalid_hours_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions fail the hours validity rule."""
     parsed, _ = _parsed_and_catalog(spark, data_dir)
     return Q.invalid_hours_audit(parsed)
 
 
 def duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, zero and negative catalog durations, counted apart."""
     return Q.duration_audit(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session ids and title ids stored more than once."""
     parsed, catalog = _parsed_and_catalog(spark, data_dir)
     return Q.duplicate_keys(parsed, catalog)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All input quality findings in one table."""
     parsed, catalog = _parsed_and_catalog(spark, data_dir)
     return Q.quality_report(parsed, catalog)
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning dropped, filled and imputed, and the median used."""
     parsed, catalog = _parsed_and_catalog(spark, data_dir)
     return Q.cleaning_impact(parsed, catalog)
 
 
 def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows before and after the catalog join, orphans and fan-out counted apart."""
     sessions, catalog = load(spark, data_dir)
     return Q.join_audit(P.clean_sessions(sessions), catalog)
 
 
 def join_fanout_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The join's row counts; evaluating it fails when the join adds rows."""
     sessions, catalog = load(spark, data_dir)
     return Q.join_fanout_guard(P.clean_sessions(sessions), catalog)
 
@@ -275,6 +304,7 @@ DEFAULT_REPORT_COLUMNS = [S.PLATFORM, "genre", S.GEO, S.APP_VERSION]
 
 
 def distribution_by_column(spark: SparkSession, data_dir: str, column: str = S.PLATFORM) -> DataFrame:
+    """Users and sessions per value of one enriched-session column (the platform by default)."""
     sessions, catalog = load(spark, data_dir)
     return R.distribution_by_column(
         P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=column == S.DURATION), column
@@ -282,10 +312,12 @@ def distribution_by_column(spark: SparkSession, data_dir: str, column: str = S.P
 
 
 def distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and sessions per genre token."""
     return R.distribution_by_genre(_marts(spark, data_dir, uses_durations=False))
 
 
 def distribution_multi(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The top twenty values by users of each requested dimension."""
     sessions, catalog = load(spark, data_dir)
     columns = columns or DEFAULT_REPORT_COLUMNS
     clean = P.clean_sessions(sessions)
@@ -294,6 +326,7 @@ def distribution_multi(spark: SparkSession, data_dir: str, columns: list[str] |
 
 
 def content_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and users per content type, the missing type included."""
     return R.content_type_report(_marts(spark, data_dir, uses_durations=False))
 
 
@@ -320,14 +353,17 @@ def weekday_platform_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and approximate median session hours and sessions per weekday."""
     return R.weekday_report(_enriched(spark, data_dir, uses_durations=False))
 
 
 def weekday_report_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday report with the exact median."""
     return R.weekday_report_exact(_enriched(spark, data_dir, uses_durations=False))
 
 
 def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean session hours and sessions of the fifteen busiest locations."""
     sessions, catalog = load(spark, data_dir)
     clean = P.clean_sessions(sessions)
     return R.geo_report(clean, MartBuilder.for_sessions(clean, _clean_catalog(catalog, uses_durations=False)))
@@ -474,6 +510,7 @@ def upsert_sessions(spark: SparkSession, data_dir: str, output_path: str | None
 
 
 def increment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct row of the later delivery classed as new, re-sent or corrected."""
     sessions, _ = load(spark, data_dir)
     return U.increment_changes(sessions, _delivery(spark, data_dir))
 
