@@ -1,6 +1,6 @@
 """Quality rules: plain limits on repetition and length, then divergence from language references.
 
-A reference describes how texts of a language are made up: the mean share of
+A reference describes how texts of a language are made up: the usual share of
 each byte class and of each common word. A text whose make-up is far from every
 reference, in Jensen-Shannon distance, is no prose of a known language: symbol
 noise, word lists, shouting. References are counted over the whole corpus.
@@ -29,8 +29,8 @@ class Limits:
 
     min_words: int = 50  # shorter texts fail; a histogram of a few words says little
     max_repeat_share: float = 0.5
-    max_class_distance: float = 0.25
-    max_word_distance: float = 0.6
+    max_class_distance: float = 0.18
+    max_word_distance: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -70,19 +70,23 @@ def language_references(
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, shares, held = Counter(), defaultdict(Counter), defaultdict(Counter)
-            classes: dict = defaultdict(lambda: np.zeros(len(CLASS_NAMES)))
+            texts, shares, held, classes = Counter(), defaultdict(Counter), defaultdict(Counter), defaultdict(list)
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 words = words_of(text)
                 if len(words) < min_words:
                     continue
                 texts[lang] += 1
-                classes[lang] += byte_class_shares(text)
+                classes[lang].append(byte_class_shares(text))
                 counts = Counter(words)
                 held[lang].update(counts.keys())
                 for word, n in counts.items():
                     shares[lang][word] += n / len(words)
-            rows = [(lang, 1, str(i), float(x), n) for lang, n in texts.items() for i, x in enumerate(classes[lang])]
+            # The median texts' make-up, since a part of every corpus is the very noise to be found.
+            rows = [
+                (lang, 1, str(i), float(x) * n, n)
+                for lang, n in texts.items()
+                for i, x in enumerate(np.median(classes[lang], axis=0))
+            ]
             rows += [
                 (lang, 0, word.decode("utf-8", "replace"), shares[lang][word], n)
                 for lang in texts
@@ -110,6 +114,7 @@ def language_references(
             table, column = (classes, int(row.item)) if row.is_class else (words, common[row.item])
             table[langs.index(row.lang), column] = row.share / sizes[row.lang]
     words[:, -1] = np.clip(1 - words.sum(axis=1), 0, 1)
+    classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1e-9)
     return References({word.encode(): i for word, i in common.items()}, classes, words)
 
 

@@ -2,9 +2,9 @@
 
 Many voters look at a text: lexicons, each the words that begin with one stem,
 and patterns of abuse. The stems are those that labelled toxic documents hold
-and clean ones hardly do. A generative model of the votes, which allows each
-voter to depend on another, estimates how reliable the voters are and how they
-overlap, and gives each sampled document a probability of being toxic. A linear
+and clean ones hardly do. A generative model of the votes estimates how accurate
+the voters are and how they correlate, and gives each sampled document a
+probability of being toxic. A linear
 classifier over all stems is trained on these probabilities and scores texts.
 """
 
@@ -90,76 +90,56 @@ def _count_stems(sample: DataFrame, among: set[str] | None) -> DataFrame:
     return sample.select("text").mapInPandas(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
 
-def find_stems(sample: DataFrame, max_stems: int, min_texts: int = 4, min_precision: float = 0.8) -> list[str]:
-    """Stems that mark toxic texts, those found in most of them first.
+def find_stems(sample: DataFrame, max_stems: int, min_share: float = 0.01, min_precision: float = 0.7) -> dict[str, tuple[int, int]]:
+    """Stems that mark toxic texts, each with the toxic and the clean texts that hold it.
 
-    A longer stem is listed beside a shorter one only if it is more precise.
+    A stem must be in `min_share` of the toxic texts. Of stems that continue
+    each other the one that tells toxic from clean texts best is taken, the
+    shortest of equals.
     """
-    toxic = {row.stem: row.n for row in _count_stems(sample.where("label = 1"), None).where(F.col("n") >= min_texts).collect()}
+    least = max(3, int(min_share * sample.where("label = 1").count()))
+    toxic = {row.stem: row.n for row in _count_stems(sample.where("label = 1"), None).where(F.col("n") >= least).collect()}
     clean = {row.stem: row.n for row in _count_stems(sample.where("label = 0"), set(toxic)).collect()}
-    precision = {stem: n / (n + clean.get(stem, 0) + 0.5) for stem, n in toxic.items()}
-    chosen: set[str] = set()
-    for stem in sorted(toxic, key=lambda s: (len(s), s)):
-        shorter = [stem[:n] for n in range(1, len(stem)) if stem[:n] in chosen]
-        if precision[stem] >= min_precision and all(precision[stem] > precision[s] + 0.02 for s in shorter):
-            chosen.add(stem)
-    return sorted(chosen, key=lambda s: (-toxic[s] * precision[s], s))[:max_stems]
-
-
-def label_model(votes: np.ndarray, rounds: int = 20, prior: float = 0.1) -> np.ndarray:
-    """Probability that each row is toxic, from the votes (0 or 1) alone.
-
-    Expectation-maximisation of a two-class model in which each voter depends
-    on the class and on one other voter. These links form the tree with most
-    mutual information given the class, so overlapping voters don't count twice.
+    chosen: dict[str, tuple[int, int]] = {}
+    taken: set[str] = set()  # the chosen stems and everything that they continue
+    for stem in sorted(toxic, key=lambda s: (5 * clean.get(s, 0) - toxic[s], len(s), s)):
+        shorter = {stem[:n] for n in range(1, len(stem) + 1)}
+        right, wrong = toxic[stem], clean.get(stem, 0)
+        if right >= min_precision * (right + wrong) and stem not in taken and shorter.isdisjoint(chosen):
+            chosen[stem] = right, wrong
+            taken |= shorter
+            if len(chosen) == max_stems:
+                break
+    return chosen
+
+
+def label_model(votes: np.ndarray, right: np.ndarray, wrong: np.ndarray, rounds: int = 15) -> np.ndarray:
+    """Probability that each row is toxic, from votes of 1 (toxic) or 0 (no opinion).
+
+    A voter's accuracy is how often a row that it votes on is toxic. It starts
+    from the labelled rows on which the voter was `right` and `wrong` and is
+    estimated anew from the probabilities that all votes together give, in
+    turns (expectation-maximisation). Votes of voters that correlate among
+    toxic rows count for less where they come together, so that overlapping
+    lexicons aren't taken for independent witnesses: a row with a single vote is
+    as likely toxic as its voter is accurate. Silence speaks for a clean row.
     """
-    n, voters = votes.shape
-    toxic = np.where(votes.any(axis=1), 0.95, 0.01)
+    voted = votes.any(axis=1)
+    accuracy = (right + 1) / (right + wrong + 2)
+    toxic = np.where(voted, 0.9, 0.01)
     for _ in range(rounds):
-        weights = np.stack([1 - toxic, toxic])
-        parents = _dependency_tree(votes, weights)
-        share = (weights.sum(axis=1) + [10 * (1 - prior), 10 * prior]) / (n + 10)
-        odds = np.log(share)[:, None] + np.zeros((2, n))
-        for voter in range(voters):
-            context = votes[:, parents[voter]] if parents[voter] >= 0 else np.zeros(n, int)
-            for label in range(2):
-                ones = np.bincount(context, weights[label] * votes[:, voter], 2)
-                total = np.bincount(context, weights[label], 2)
-                alone = (ones.sum() + 0.1) / (total.sum() + 2)  # a rare context falls back on the voter's own rate
-                chance = (ones + 4 * alone) / (total + 4)
-                odds[label] += np.log(np.where(votes[:, voter] == 1, chance[context], 1 - chance[context]))
-        toxic = 1 / (1 + np.exp(np.clip(odds[0] - odds[1], -50, 50)))
+        together = (votes.T * toxic) @ votes
+        alone = np.sqrt(np.maximum(np.diag(together), 1e-9))
+        correlation = together / np.outer(alone, alone)
+        np.fill_diagonal(correlation, 0)
+        weight = votes / (1 + votes @ correlation)
+        odds = weight @ np.log(accuracy / (1 - accuracy))
+        toxic = np.where(voted, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.01)
+        accuracy = (votes.T @ toxic + right + 1) / (votes.sum(axis=0) + right + wrong + 2)
     return toxic
 
 
-def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each voter the one it depends on, -1 for the first: a maximum spanning tree."""
-    voters = votes.shape[1]
-    information = np.zeros((voters, voters))
-    for weight in weights:
-        total = weight.sum() + 1
-        both = (votes.T * weight) @ votes / total
-        one = np.diag(both)
-        for first in (0, 1):
-            for second in (0, 1):
-                p = one if first else 1 - one
-                q = one if second else 1 - one
-                joint = {(1, 1): both, (1, 0): one[:, None] - both, (0, 1): one - both}.get(
-                    (first, second), 1 - one[:, None] - one + both
-                )
-                joint = np.maximum(joint, 1e-9)
-                information += total * joint * np.log(joint / np.maximum(np.outer(p, q), 1e-9))
-    parents, best = np.full(voters, -1), np.full(voters, -np.inf)
-    left = np.ones(voters, bool)
-    for _ in range(voters):
-        new = int(np.argmax(np.where(left, best, -np.inf))) if not left.all() else 0
-        left[new] = False
-        closer = left & (information[new] > best)
-        parents[closer], best[closer] = new, information[new][closer]
-    return parents
-
-
-def fit_linear(features: np.ndarray, chance: np.ndarray, ridge: float = 0.3, rounds: int = 25) -> tuple[np.ndarray, float]:
+def fit_linear(features: np.ndarray, chance: np.ndarray, ridge: float = 0.03, rounds: int = 25) -> tuple[np.ndarray, float]:
     """Logistic regression on probabilities, by Newton's method: weights and intercept."""
     rows = np.hstack([features, np.ones((len(features), 1))])
     penalty = np.full(rows.shape[1], ridge)
@@ -175,27 +155,45 @@ def fit_linear(features: np.ndarray, chance: np.ndarray, ridge: float = 0.3, rou
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED, max_stems: int = 300, max_voters: int = 60
+    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED, max_stems: int = 300
 ) -> ToxicityModel:
     """Learn from labels.toxic of at most `max_rows` documents, none of them held out.
 
     Without toxic examples only the patterns vote.
     """
     sample = checkpointed(labelled_sample(docs, labels, "toxic", max_rows))
-    stems = {stem: i for i, stem in enumerate(find_stems(sample, max_stems))}
-    blank = ToxicityModel(stems, np.zeros(len(stems) + N_PATTERNS), 0.0)
+    counts = find_stems(sample, max_stems)
+    blank = ToxicityModel({stem: i for i, stem in enumerate(counts)}, np.zeros(len(counts) + N_PATTERNS), 0.0)
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.packbits(blank.features(text).astype(bool)).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "found": found})
+            yield batch[["doc_id", "label"]].assign(found=found)
 
-    seen = sample.select("doc_id", "text").mapInPandas(look, "doc_id long, found binary").toPandas().sort_values("doc_id")
+    seen = sample.mapInPandas(look, "doc_id long, label int, found binary").toPandas().sort_values("doc_id")
     width = len(blank.weights)
     found = np.array([np.unpackbits(np.frombuffer(bits, np.uint8), count=width) for bits in seen["found"]], int)
     found = found.reshape(-1, width)
-    voters = [*range(min(max_voters, len(stems))), *range(len(stems), width)]
-    return ToxicityModel(stems, *fit_linear(found, label_model(found[:, voters])))
+    record = np.array([*counts.values(), *[(9, 1)] * N_PATTERNS], float)  # patterns start as right nine times in ten
+    voters = choose_voters(found, seen["label"].to_numpy(int) == 1, record[:, 0], len(counts))
+    found, record = found[:, voters], record[voters]
+    stems = {stem: i for i, stem in enumerate(stem for at, stem in enumerate(counts) if at in set(voters))}
+    return ToxicityModel(stems, *fit_linear(found, label_model(found, record[:, 0], record[:, 1])))
+
+
+def choose_voters(found: np.ndarray, toxic: np.ndarray, right: np.ndarray, n_stems: int) -> list[int]:
+    """Columns of the voters: stems that many toxic rows hold, rarer ones only where nothing else speaks, and all patterns.
+
+    Copies of one toxic text share all its rare words, which would otherwise pass for signs of toxicity.
+    """
+    chosen = [at for at in range(n_stems) if right[at] >= 0.05 * toxic.sum()]
+    silent = ~found[:, chosen].any(axis=1)
+    while True:
+        gain = found[silent & toxic, :n_stems].sum(axis=0) - 5 * found[silent & ~toxic, :n_stems].sum(axis=0)
+        if not n_stems or gain.max() < max(3, 0.01 * toxic.sum()):
+            return sorted(chosen) + list(range(n_stems, found.shape[1]))
+        chosen.append(int(gain.argmax()))
+        silent &= found[:, chosen[-1]] == 0
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
