@@ -62,6 +62,13 @@ def stretches(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return first, last + length, (keys ^ (keys >> np.uint64(29))) * MIX
 
 
+def _parts(batches: Iterator[pd.DataFrame], rows: int = 2000) -> Iterator[pd.DataFrame]:
+    """Smaller batches, since positions take several times the memory of their text."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def _split(values: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
     """The distinct buckets of rows sorted by bucket, and where each one lies."""
     cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(values)]
@@ -72,7 +79,7 @@ def _anchor_blocks(length: int, n_buckets: int):
     """Per bucket of anchors, one row with the anchors of a batch. Negative buckets hold anchors known to repeat."""
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches):
             found = [stretches(text.encode("utf-8", "replace"), length) for text in batch["text"]]
             sizes = [len(first) for first, _, _ in found]
             if not sum(sizes):
@@ -152,7 +159,7 @@ def _stretch_blocks(length: int, n_buckets: int):
     """Per bucket, one row with a batch's distinct stretches around repeated anchors; spans settled here in negative buckets."""
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches):
             known = _Stretches()
             for doc, text, wanted in zip(batch["doc_id"], batch["text"], batch["starts"], strict=True):
                 data = text.encode("utf-8", "replace")
@@ -266,12 +273,26 @@ def _spans(length: int):
     return spans
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Documents with an id. Every join below starts from this same table, so Spark shuffles the texts once."""
+    return docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _first_copies(texts: DataFrame) -> DataFrame:
+    """The smallest doc_id of each distinct text."""
+    return texts.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+
+
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """Spans (doc_id, start, stop) of bytes that a document with a smaller doc_id holds too, in parts that may overlap."""
-    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    """Spans (doc_id, start, stop) of bytes that a document with a smaller doc_id holds too, in parts that may overlap.
+
+    Exact copies of an earlier document are left out: all of their bytes repeat.
+    """
+    texts = _texts(docs)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = 16 + total // BYTES_PER_BUCKET
-    anchors = texts.mapInPandas(_anchor_blocks(length, n_buckets), "bucket long, keys binary, docs binary, starts binary")
+    firsts = texts.join(_first_copies(texts), "doc_id")
+    anchors = firsts.mapInPandas(_anchor_blocks(length, n_buckets), "bucket long, keys binary, docs binary, starts binary")
     repeated = anchors.groupBy("bucket").applyInPandas(_repeated, "doc_id long, start int")
     wanted = repeated.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     blocks = texts.join(wanted, "doc_id").mapInPandas(
@@ -290,10 +311,13 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("start").alias("a"), F.collect_list("stop").alias("b"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows = []
-            for text, a, b in zip(batch["text"], batch["a"], batch["b"], strict=True):
+            for text, first, a, b in zip(batch["text"], batch["first"], batch["a"], batch["b"], strict=True):
                 data = text.encode("utf-8", "replace")
+                if not first and len(data) >= length:
+                    rows.append((len(data), len(data), 1, b""))
+                    continue
                 if a is None or not len(a):
                     rows.append((len(data), 0, 0, data))
                     continue
@@ -304,7 +328,12 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield out
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(spans, "doc_id", "left").mapInPandas(
+    texts = _texts(docs)
+    first = _first_copies(texts).select("doc_id", F.lit(True).alias("first"))
+    marked = texts.join(first, "doc_id", "left").join(spans, "doc_id", "left").withColumn("first", F.coalesce("first", F.lit(False)))
+    unnamed = docs.where("doc_id is null").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(True).alias("first"), *[F.lit(None).cast("array<long>").alias(c) for c in "ab"]
+    )
+    return marked.unionByName(unnamed).mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
