@@ -165,9 +165,7 @@ def _compare(similarity: float):
 def _buckets(reps: DataFrame, bucket_limit: int) -> DataFrame:
     """Sets by bucket: bucket (a number), path, side, rep. Single sets are left out."""
     key = F.xxhash64("path", "block").alias("bucket")
-    rows = reps.select("rep", "chosen", F.explode(F.col("chosen")[0]).alias("token")).select(
-        "rep", "chosen", F.array("token").alias("path")
-    )
+    rows = reps.select("rep", F.explode(F.col("chosen")[0]).alias("token")).select("rep", F.array("token").alias("path"))
     parts = []
     for level in range(1, LEVELS + 1):
         counts = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
@@ -176,21 +174,30 @@ def _buckets(reps: DataFrame, bucket_limit: int) -> DataFrame:
         parts.append(small.select("rep", "path", F.lit(0).alias("block"), F.lit(0).alias("side")))
         rows = sized.where(F.col("n") > bucket_limit)
         if level < LEVELS:
-            rows = rows.select("rep", "chosen", "path", F.explode(F.col("chosen")[level]).alias("token")).select(
-                "rep", "chosen", F.array_append("path", F.col("token")).alias("path")
-            )
+            further = reps.select("rep", F.col("chosen")[level].alias("tokens"))
+            rows = rows.join(further, "rep").select("rep", "path", F.explode("tokens").alias("token"))
+            rows = checkpointed(rows.select("rep", F.array_append("path", F.col("token")).alias("path")))
+            if rows.isEmpty():
+                break
     # What no shared shingle splits is dealt into blocks; each two blocks meet in a bucket of their own.
+    if not rows.isEmpty():
+        parts.append(_blocks(rows, bucket_limit))
+    joined = parts[0]
+    for part in parts[1:]:
+        joined = joined.unionByName(part)
+    return joined.select(key, "path", "side", "rep")
+
+
+def _blocks(rows: DataFrame, bucket_limit: int) -> DataFrame:
+    """Rows (rep, path, n) of large buckets dealt into blocks, once for each pair of blocks."""
     blocks = F.ceil(F.col("n") * 2 / bucket_limit)
     dealt = rows.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("rep"), "blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     pairs = dealt.select("rep", "path", "blocks", "own", other)
     low, high = F.least("own", "other"), F.greatest("own", "other")
     side = F.when(F.col("own") == F.col("other"), 3).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    parts.append(pairs.select("rep", "path", (low * F.col("blocks") + high + 1).cast("int").alias("block"), side.alias("side")))
-    joined = parts[0]
-    for part in parts[1:]:
-        joined = joined.unionByName(part)
-    return joined.select(key, "path", "side", "rep")
+    block = (low * F.col("blocks") + high + 1).cast("int")
+    return pairs.select("rep", "path", block.alias("block"), side.alias("side"))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -250,6 +257,7 @@ def find_near_duplicates(
         .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("chosen").alias("chosen"))
     )
     buckets = _buckets(classes, bucket_limit).join(classes.select("rep", "copies", "chosen"), "rep")
+    buckets = buckets.withColumn("chosen", F.slice("chosen", 1, F.size("path")))  # no deeper level is compared
     schema = "bucket long, path array<long>, side int, rep long, copies long, chosen array<array<long>>"
     ordered = buckets.select("bucket", "path", "side", "rep", "copies", "chosen").repartition("bucket")
     likely = checkpointed(ordered.sortWithinPartitions("bucket").mapInPandas(_likely, schema))
