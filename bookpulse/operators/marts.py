@@ -225,7 +225,9 @@ class MartBuilder:
             F.lit(1).cast("long").alias("title_row"),
             F.lit(None).cast("date").alias("day"),
         )
-        days = self.daily_user_mart.select(
+        # Taken from the activity, so that the daily mart need not be computed for this one.
+        active = self.activity.join(self.profile.select(S.TITLE), S.TITLE, "left_semi").select(S.USER, DAY).distinct()
+        days = active.select(
             S.USER,
             F.lit(None).cast("double").alias("total_hours"),
             F.lit(None).cast("double").alias("finished_percent"),

@@ -42,15 +42,6 @@ ugm AS (
 )"""
 
 
-def _top_by_hours(dim: str, out: str) -> str:
-    return f"""
-  SELECT puid, {dim} AS {out} FROM (
-    SELECT puid, {dim},
-           row_number() OVER (PARTITION BY puid ORDER BY round(sum(hours), 6) DESC, {dim} ASC NULLS LAST) AS rn
-    FROM enriched GROUP BY puid, {dim}
-  ) WHERE rn = 1"""
-
-
 USER_CONTENT_MART_SQL = with_base(_USER_CONTENT_BODY)
 
 USER_GENRE_MART_SQL = with_base(f", {_USER_GENRE_BODY.strip()}\nSELECT * FROM ugm")
@@ -59,35 +50,6 @@ RANK_WITHIN_USER_SQL = with_base(
     f", {_USER_GENRE_BODY.strip()}\nSELECT puid, genre, total_hours, genre_rank FROM ugm"
 )
 
-TOP_VALUE_BY_HOURS_SQL = with_base(_top_by_hours("usage_platform_ru", "favourite_platform"))
-
-USER_MART_SQL = with_base(
-    f""", {_USER_GENRE_BODY.strip()},
-base AS (
-  SELECT puid, sum(hours) AS total_hours,
-         count(DISTINCT msk_business_dt_str) AS active_days,
-         count(DISTINCT main_content_id) AS unique_content_count,
-         max(msk_business_dt_str) AS last_date,
-         count(DISTINCT CASE WHEN adult_content_flg THEN main_content_id END) AS adult_content_count,
-         count(DISTINCT CASE WHEN kids_content_flg THEN main_content_id END) AS kids_content_count
-  FROM enriched GROUP BY puid
-),
-genres AS (SELECT puid, count(DISTINCT genre) AS unique_genres_count FROM exploded GROUP BY puid),
-rate AS (SELECT puid, avg(finished_percent) AS completion_rate FROM ucm GROUP BY puid),
-fav_genre AS (SELECT puid, genre AS favorite_genre FROM ugm WHERE genre_rank = 1),
-fav_type AS ({_top_by_hours("main_content_type", "favorite_content_type")}),
-fav_platform AS ({_top_by_hours("usage_platform_ru", "favourite_platform")})
-SELECT b.puid, b.total_hours, b.active_days, b.unique_content_count, g.unique_genres_count,
-       r.completion_rate, fg.favorite_genre, ft.favorite_content_type, fp.favourite_platform,
-       b.last_date, b.adult_content_count, b.kids_content_count
-FROM base b
-LEFT JOIN genres g ON b.puid = g.puid
-LEFT JOIN rate r ON b.puid = r.puid
-LEFT JOIN fav_genre fg ON b.puid = fg.puid
-LEFT JOIN fav_type ft ON b.puid = ft.puid
-LEFT JOIN fav_platform fp ON b.puid = fp.puid"""
-)
-
 CONTENT_MART_SQL = with_base(
     f""", ucm AS ({_USER_CONTENT_BODY}),
 users AS (
@@ -127,16 +89,7 @@ FROM enriched e JOIN ucm u ON e.puid = u.puid AND e.main_content_id = u.main_con
 def _mart_ctes() -> str:
     """All five marts as CTEs named ucm, ugm, um, cm and dum."""
     return f""", {_USER_GENRE_BODY.strip()},
-um_base AS (
-  SELECT puid, sum(hours) AS total_hours,
-         count(DISTINCT msk_business_dt_str) AS active_days,
-         count(DISTINCT main_content_id) AS unique_content_count,
-         max(msk_business_dt_str) AS last_date,
-         count(DISTINCT CASE WHEN adult_content_flg THEN main_content_id END) AS adult_content_count,
-         count(DISTINCT CASE WHEN kids_content_flg THEN main_content_id END) AS kids_content_count
-  FROM enriched GROUP BY puid
-),
-um AS (SELECT * FROM um_base),
+um AS (SELECT puid, sum(hours) AS total_hours FROM enriched GROUP BY puid),
 cm AS (SELECT main_content_id, sum(hours) AS total_hours FROM enriched GROUP BY main_content_id),
 dum AS (
   SELECT puid, msk_business_dt_str, sum(hours) AS hours_spent, count(*) AS sessions_count

@@ -189,18 +189,14 @@ def join_audit(clean_sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+FANOUT_MESSAGE = "session-catalog join added "
+
+
 def join_fanout_guard(clean_sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row (sessions_before, sessions_after, passed); evaluating it fails when the join adds rows."""
     c = _join_counts(clean_sessions, catalog)
     added = F.col("sessions_after") - F.col("sessions_before")
-    return c.select(
-        "sessions_before",
-        "sessions_after",
-        F.when(
-            added > 0,
-            F.raise_error(F.concat(F.lit("session-catalog join added "), added.cast("string"), F.lit(" rows"))),
-        )
-        .otherwise(F.lit(True))
-        .cast(T.BooleanType())
-        .alias("passed"),
-    )
+    # A filter, since Spark would skip a failing column that nobody reads.
+    failure = F.raise_error(F.concat(F.lit(FANOUT_MESSAGE), added.cast("string"), F.lit(" rows")))
+    passed = F.when(added > 0, failure.cast(T.BooleanType())).otherwise(F.lit(True))
+    return c.where(passed).select("sessions_before", "sessions_after", F.lit(True).alias("passed"))

@@ -72,6 +72,8 @@ def distribution_multi(
     for c in columns:
         if c not in seen:
             seen.append(c)
+    if not seen:
+        return clean_sessions.sparkSession.createDataFrame([], "dimension string, value string, users long, sessions long")
     parts = []
     for pos, name in enumerate(seen):
         dist = (
@@ -80,9 +82,12 @@ def distribution_multi(
             else distribution_by_column(clean_sessions, clean_catalog, name)
         )
         value = dist.columns[0]
+        # Ranked before values become text, so that numbers stay in their own order.
+        place = F.row_number().over(Window.orderBy(F.col("users").desc(), F.col(value).asc()))
         parts.append(
             dist.limit(TOP_VALUES_PER_DIMENSION).select(
                 F.lit(pos).alias("_pos"),
+                place.alias("_place"),
                 F.lit(name).alias("dimension"),
                 F.col(value).cast("string").alias("value"),
                 "users",
@@ -90,7 +95,7 @@ def distribution_multi(
             )
         )
     combined = reduce(lambda a, b: a.unionByName(b), parts)
-    return combined.orderBy("_pos", F.col("users").desc(), F.col("value").asc()).drop("_pos")
+    return combined.orderBy("_pos", "_place").drop("_pos", "_place")
 
 
 def content_type_report(marts: MartBuilder) -> DataFrame:
@@ -226,7 +231,10 @@ def report_rows(
             )
         )
     if not parts:
-        raise ValueError("no report requested: give columns or turn analytics on")
+        return clean_sessions.sparkSession.createDataFrame(
+            [],
+            "report string, dimension string, value string, users long, sessions long, avg_hours double, median_hours double",
+        )
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -250,6 +258,38 @@ def title_completion_funnel(marts: MartBuilder) -> DataFrame:
     )
 
 
+# Bounds of the session length bins, in hours; the last bin holds its upper bound too.
+LENGTH_BOUNDS = (0.0, 0.125, 0.25, 0.5, 1.0, 2.0, 4.0, 24.0)
+
+
+def session_length_by_platform(clean_sessions: DataFrame, clean_catalog: DataFrame) -> DataFrame:
+    """(usage_platform_ru, bin_start, bin_end, sessions, share) for every known platform and bin, empty bins included.
+
+    Sessions are counted per title, platform and bin before the catalog join.
+    """
+    bounds = F.array(*[F.lit(b) for b in LENGTH_BOUNDS[:-1]])
+    binned = clean_sessions.where(F.col(S.PLATFORM).isNotNull()).withColumn(
+        "_bin", F.size(F.filter(bounds, lambda bound: bound <= F.col(S.HOURS))) - 1
+    )
+    rolled = enriched_rollup(binned, clean_catalog, [S.PLATFORM, "_bin"], {"_n": "*"})
+    numbers = range(len(LENGTH_BOUNDS) - 1)
+    wide = rolled.groupBy(S.PLATFORM).agg(
+        F.sum("_n").alias("_all"),
+        F.array(*[F.coalesce(F.sum(F.when(F.col("_bin") == i, F.col("_n"))), F.lit(0)) for i in numbers]).alias("_bins"),
+    )
+    return (
+        wide.select(S.PLATFORM, "_all", F.posexplode("_bins").alias("_bin", "sessions"))
+        .select(
+            S.PLATFORM,
+            F.get(bounds, F.col("_bin")).alias("bin_start"),
+            F.get(F.array(*[F.lit(b) for b in LENGTH_BOUNDS[1:]]), F.col("_bin")).alias("bin_end"),
+            F.col("sessions").cast("long").alias("sessions"),
+            (F.col("sessions") / F.col("_all")).alias("share"),
+        )
+        .orderBy(S.PLATFORM, "bin_start")
+    )
+
+
 def weekday_platform_report(clean_sessions: DataFrame, clean_catalog: DataFrame) -> DataFrame:
     """(usage_platform_ru, day_of_week, sessions, users, avg_hours) over enriched sessions.
 

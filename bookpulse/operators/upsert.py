@@ -99,8 +99,28 @@ class SessionStore:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def current(self) -> DataFrame:
+    def name_of(self, delivery: DataFrame) -> str:
+        """The name under which a delivery belongs in the log: a number in order of arrival and a fingerprint.
+
+        A delivery with the rows of a recorded one gets that one's name back,
+        so recording it again changes nothing.
+        """
+        rows = delivery.select(*S.SESSION_COLUMNS).distinct()
+        total = F.sum(F.xxhash64(*S.SESSION_COLUMNS).cast("decimal(38,0)"))
+        count, mark = rows.agg(F.count(F.lit(1)), F.sha1(F.coalesce(total.cast("string"), F.lit("")))).first()
+        fingerprint = f"{count}-{mark[:16]}"
+        recorded = sorted(row[0] for row in self.deliveries().select(self.DELIVERY).distinct().collect())
+        for name in recorded:
+            if name.endswith(f"-{fingerprint}"):
+                return name
+        last = int(recorded[-1].split("-")[0]) if recorded else 0
+        return f"{last + 1:08d}-{fingerprint}"
+
+    def current(self, without: str | None = None) -> DataFrame:
+        """The merged sessions, as they are or as they would be `without` one delivery."""
         log = self.deliveries()
+        if without is not None:
+            log = log.where(F.col(self.DELIVERY) != without)
         latest = log.groupBy(S.SESSION_ID).agg(F.max(self.DELIVERY).alias("_latest"))
         from_log = (
             log.join(latest, S.SESSION_ID)

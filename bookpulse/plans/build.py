@@ -119,6 +119,8 @@ def check_join_fanout(clean_sessions: DataFrame, catalog: DataFrame) -> None:
     try:
         Q.join_fanout_guard(clean_sessions, catalog).collect()
     except PySparkException as err:
+        if Q.FANOUT_MESSAGE not in str(err):
+            raise
         raise JoinFanoutError(str(err).splitlines()[0]) from err
 
 
@@ -147,7 +149,7 @@ def audited_build(
         "join_audit": Q.join_audit(clean, catalog),
     }
     audit_dir = audit_path.rstrip("/")
-    for name, df in audits.items():
+    for name, df in audits.items() if audit_dir else ():
         df.write.mode("overwrite").parquet(f"{audit_dir}/{name}.parquet")
     check_join_fanout(clean, catalog)
     return publish(spark, builder, output_path)
@@ -161,16 +163,21 @@ def report_run(
     report_path: str,
     columns: list[str],
     analytics: bool = True,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    geo_id: str | None = None,
 ) -> DataFrame:
     """Distribution and analytics reports from the enriched sessions, then the marts.
 
     The tagged report rows are written to `report_path` first; the marts are
-    then published as `build_marts` does. Returns the written report rows.
+    then published as `build_marts` does. Returns the report rows. Without a
+    report to make the marts are still built; an empty path is not written to.
     """
-    clean, cat, builder = prepare(sessions, catalog)
+    clean, cat, builder = prepare(sessions, catalog, start_date, end_date, geo_id)
     enriched = enrich_sessions(clean, cat)
     rows = R.report_rows(builder, enriched, clean, cat, columns, analytics)
     with kept(builder.profile, builder.types, builder.genres, builder.activity, builder.user_title):
-        rows.write.mode("overwrite").parquet(report_path)
+        if report_path:
+            rows.write.mode("overwrite").parquet(report_path)
     publish(spark, builder, output_path)
-    return spark.read.parquet(report_path)
+    return spark.read.parquet(report_path) if report_path else rows

@@ -65,8 +65,9 @@ def apply_delivery(
     again). Returns (mart, rows, hours) of the updated marts.
     """
     ensure_checkpoint_dir(spark)
-    # Taken before the delivery is recorded: reading the store afterwards would include it.
-    users = affected_users(store.current(), delivery).select(F.col(S.USER).alias("_user")).checkpoint(eager=True)
+    # Looked up without this delivery, which a stopped run may have recorded already: a
+    # session that moves to another user must also refresh the user it moves from.
+    users = affected_users(store.current(without=name), delivery).select(F.col(S.USER).alias("_user")).checkpoint(eager=True)
     store.record(delivery, name)
     merged = P.clean_sessions(store.current())
     cat = C.clean_catalog(catalog, exact_median, C.imputation_median(catalog, exact_median))

@@ -11,6 +11,7 @@ on each job.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,12 +141,14 @@ def weekday_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with unusable durations replaced by the exact median."""
-    return C.impute_median_duration(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)), exact=True)
+    catalog = read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE))
+    return C.impute_median_duration(catalog, median=C.imputation_median(catalog))
 
 
 def impute_median_duration_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with unusable durations replaced by an approximate median."""
-    return C.impute_median_duration(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)), exact=False)
+    catalog = read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE))
+    return C.impute_median_duration(catalog, median=C.imputation_median(catalog, exact=False))
 
 
 def catalog_median_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +163,7 @@ def parse_genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with imputed durations and parsed genre lists."""
-    return C.clean_catalog(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)))
+    return _clean_catalog(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)))
 
 
 # -- joins -------------------------------------------------------------------------------
@@ -319,7 +322,7 @@ def distribution_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribution_multi(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The top twenty values by users of each requested dimension."""
     sessions, catalog = load(spark, data_dir)
-    columns = columns or DEFAULT_REPORT_COLUMNS
+    columns = DEFAULT_REPORT_COLUMNS if columns is None else columns
     clean = P.clean_sessions(sessions)
     cat = _clean_catalog(catalog, uses_durations=S.DURATION in columns)
     return R.distribution_multi(MartBuilder.for_sessions(clean, cat), clean, cat, columns)
@@ -352,6 +355,12 @@ def weekday_platform_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weekday_platform_report(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=False))
 
 
+def session_length_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How session hours spread over fixed bins on each platform."""
+    sessions, catalog = load(spark, data_dir)
+    return R.session_length_by_platform(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=False))
+
+
 def weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and approximate median session hours and sessions per weekday."""
     return R.weekday_report(_enriched(spark, data_dir, uses_durations=False))
@@ -459,11 +468,19 @@ def _most_frequent_geo_value(sessions: DataFrame) -> str | None:
     return row[0] if row else None
 
 
-def audited_build(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The run with its audit tables written next to the marts' folder."""
+def audited_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    geo_id: str | None = None,
+) -> DataFrame:
+    """The run with its audit tables written next to the marts' folder; an empty path writes nothing."""
     sessions, catalog = load(spark, data_dir)
     output = _output(spark, "audited_build", output_path, data_dir)
-    return B.audited_build(spark, sessions, catalog, output, output.rstrip("/") + "_audit")
+    audit = output.rstrip("/") + "_audit" if output else ""
+    return B.audited_build(spark, sessions, catalog, output, audit, start_date, end_date, geo_id)
 
 
 def report_run(
@@ -472,8 +489,15 @@ def report_run(
     output_path: str | None = None,
     columns: list[str] | None = None,
     analytics: bool = True,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    geo_id: str | None = None,
 ) -> DataFrame:
-    """Reports on the requested dimensions (platform and genre by default), then the marts."""
+    """Reports on the requested dimensions (platform and genre by default), then the marts.
+
+    Date bounds and a location restrict the sessions before both. An empty
+    path writes nothing.
+    """
     sessions, catalog = load(spark, data_dir)
     output = _output(spark, "report_run", output_path, data_dir)
     return B.report_run(
@@ -481,9 +505,12 @@ def report_run(
         sessions,
         catalog,
         output,
-        output.rstrip("/") + "_reports",
+        output.rstrip("/") + "_reports" if output else "",
         columns if columns is not None else [S.PLATFORM, "genre"],
         analytics,
+        start_date,
+        end_date,
+        geo_id,
     )
 
 
@@ -527,7 +554,8 @@ def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | Non
     store = U.SessionStore(spark, sessions, job_folder(spark, "incremental_marts", _input_key(data_dir), "deliveries"))
     if not I.published(spark, output):
         B.build_marts(spark, store.current(), catalog, output)
-    return I.apply_delivery(spark, store, _delivery(spark, data_dir), S.INCREMENT_TABLE, catalog, output)
+    delivery = _delivery(spark, data_dir)
+    return I.apply_delivery(spark, store, delivery, store.name_of(delivery), catalog, output)
 
 
 # -- streams ------------------------------------------------------------------------------
@@ -537,42 +565,43 @@ def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | Non
 STATE_FORMAT = "v3"
 
 
-def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
-    """State folder of a stream job; one per input folder, so a rerun resumes."""
-    return job_folder(spark, "streams", STATE_FORMAT, f"{job}-{_input_key(data_dir)}")
+def _stream_root(spark: SparkSession, job: str, state_path: str | None) -> str:
+    """The state folder to resume from, or else a new one, in which the stream starts from the beginning."""
+    return state_path or job_folder(spark, "streams", STATE_FORMAT, f"{job}-{uuid.uuid4().hex}")
 
 
 def _session_files(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet*"
+    # Spark reads a single file as a stream only through a pattern; this one matches just its name.
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
 
 
-def daily_user_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_user_mart_stream(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The daily mart kept current while the sessions are read as a stream."""
     _, catalog = load(spark, data_dir)
     stream = ST.session_stream(spark, _session_files(data_dir, S.SESSIONS_TABLE))
-    root = _stream_root(spark, "daily_user_mart_stream", data_dir)
+    root = _stream_root(spark, "daily_user_mart_stream", state_path)
     return ST.maintain_mart(spark, stream, catalog, root, S.DAILY_USER_MART)
 
 
-def user_content_mart_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_content_mart_stream(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The user-title progress mart kept current while the sessions are read as a stream."""
     _, catalog = load(spark, data_dir)
     stream = ST.session_stream(spark, _session_files(data_dir, S.SESSIONS_TABLE))
-    root = _stream_root(spark, "user_content_mart_stream", data_dir)
+    root = _stream_root(spark, "user_content_mart_stream", state_path)
     return ST.maintain_mart(spark, stream, catalog, root, S.USER_CONTENT_MART)
 
 
-def session_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_quarantine_stream(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Streamed sessions split into a clean sink and a quarantine; returns the quarantine."""
     read_sessions(spark, table_path(data_dir, S.SESSIONS_TABLE))
     stream = ST.session_stream(spark, _session_files(data_dir, S.SESSIONS_TABLE))
-    return ST.quarantine_sessions(spark, stream, _stream_root(spark, "session_quarantine_stream", data_dir))
+    return ST.quarantine_sessions(spark, stream, _stream_root(spark, "session_quarantine_stream", state_path))
 
 
-def session_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_upsert_stream(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The stored sessions with the streamed later delivery merged in."""
     sessions, _ = load(spark, data_dir)
     _delivery(spark, data_dir)
     deliveries = ST.session_stream(spark, _session_files(data_dir, S.INCREMENT_TABLE))
-    root = _stream_root(spark, "session_upsert_stream", data_dir)
+    root = _stream_root(spark, "session_upsert_stream", state_path)
     return ST.merge_deliveries(spark, sessions, deliveries, root)

@@ -9,6 +9,7 @@ folder entirely, leftovers included.
 
 from __future__ import annotations
 
+import tempfile
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -23,14 +24,15 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's own files under the cluster's shared checkpoint folder.
 
     Reads `spark.checkpoint.dir` from the session, then the folder given to
-    `SparkContext.setCheckpointDir`, then the SQL warehouse folder; each names
-    shared storage on a cluster.
+    `SparkContext.setCheckpointDir`. Without either, a local session gets a
+    temporary folder and a cluster an error, since its machines share no disk.
     """
-    base = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        base = tempfile.mkdtemp(prefix="bookpulse-")
+        spark.sparkContext.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), "bookpulse", *parts])
 
 
