@@ -1,42 +1,28 @@
-"""Keeping tables current from micro-batches, exactly once.
+"""Keeping state from micro-batches, exactly once.
 
 Structured Streaming hands each micro-batch to `foreachBatch` with a batch id
 that stays the same when a batch is replayed after a failure (the offsets are
-logged in the checkpoint before the batch runs). Every write here replaces
-only the partitions a batch touches, with dynamic partition overwrite.
-
-`BucketedRollup` keeps an aggregate table current. Its state is a table of
-mergeable partial aggregates, partitioned by bucket, each bucket stamped
-with the last batch merged into it:
-
-1. the batch is reduced to partial aggregates and bucketed;
-2. for each touched bucket not yet stamped with this batch, the stored state
-   and the batch's partials are merged, checkpointed (which cuts the lineage
-   to the partitions about to be replaced) and written back with the stamp;
-3. the table's partitions for the touched buckets are recomputed from the
-   state and replaced.
-
-A replayed batch finds its buckets stamped and skips step 2, so nothing is
-counted twice; step 3 is idempotent. A batch costs the state of the buckets
-it touches, not the history of all batches. A bucket is a day for the daily
-mart, so a late session touches only its own day, and a hash of the key
-otherwise. Late rows are never discarded: there is no watermark.
+logged in the checkpoint before the batch runs).
+
+`RunLog` keeps the rows of all batches as runs, folders that are written once
+and never changed. A batch adds a run of its own; every tenth batch merges the
+last ten runs into a larger one, every hundredth the last ten of those, and so
+on. A batch therefore costs its own size plus a share of the merging that
+grows with the logarithm of the number of batches, and reading needs few runs.
+Since no write replaces another's rows, a stop at any moment loses nothing:
+readers use only complete runs, and the replayed batch writes what is missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bookpulse.session import run_settings
-from bookpulse.sources.sinks import ensure_checkpoint_dir
+from bookpulse.sources.sinks import committed
 
-BUCKET = "_bucket"
 BATCH = "_batch"
 
 
@@ -50,94 +36,86 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
-def _with_fields(schema: T.StructType, *fields: T.StructField) -> T.StructType:
-    return T.StructType(list(schema.fields) + list(fields))
+class RunLog:
+    """The rows of all micro-batches of one stream, in write-once runs under `path`.
 
+    `merge(rows)` makes the rows of several batches fewer without changing what
+    they amount to, and must accept its own output. A run is named by the
+    number of batches it holds and the last of them. Batch ids count up from 0
+    within one streaming checkpoint, so that checkpoint and this folder belong
+    together; a batch whose predecessor is missing here is refused.
 
-class BucketedRollup:
-    """An aggregate table maintained from micro-batches through bucketed, mergeable state.
-
-    `partial(batch)` reduces a raw batch to partial aggregates with the
-    state's schema; `merge(rows)` combines state rows with the same key (it
-    must accept its own output); `bucket(rows)` gives each row its bucket (a
-    string, never NULL); `finish(state)` turns the state of some buckets into
-    table rows and must keep the `_bucket` column.
-
-    The stamps are batch ids of one streaming checkpoint, so the state folder
-    and that checkpoint belong together: a query started on a new checkpoint
-    needs a new root (`maintain_mart` keeps both under one root).
+    Runs stay after they were merged, one copy of the rows per level.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
-        partial: Callable[[DataFrame], DataFrame],
+        path: str,
+        schema: T.StructType,
         merge: Callable[[DataFrame], DataFrame],
-        bucket: Callable[[DataFrame], Column],
-        finish: Callable[[DataFrame], DataFrame],
-        state_schema: T.StructType,
-        table_schema: T.StructType,
+        merge_every: int = 10,
     ):
         self.spark = spark
-        self.state_path = f"{root.rstrip('/')}/state"
-        self.table_path = f"{root.rstrip('/')}/table"
-        self.partial = partial
+        self.path = path.rstrip("/")
+        self.schema = schema
         self.merge = merge
-        self.bucket = bucket
-        self.finish = finish
-        self.state_schema = state_schema
-        self.table_schema = table_schema
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """The `foreachBatch` function: merge the batch into its buckets, then refresh them."""
-        parts = self.partial(batch)
-        parts = parts.withColumn(BUCKET, self.bucket(parts))
-        parts.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = parts.select(BUCKET).distinct()
-            self.merge_batch(parts, touched, batch_id)
-            self.refresh(touched)
-        finally:
-            parts.unpersist()
-
-    def merge_batch(self, parts: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Merge bucketed partials into the state of the buckets not yet stamped with `batch_id`."""
-        ensure_checkpoint_dir(self.spark)
-        stored = self.read_state().join(touched, BUCKET, "left_semi")
-        stamps = stored.groupBy(BUCKET).agg(F.max(BATCH).alias("_stamp"))
-        pending = (
-            touched.join(stamps, BUCKET, "left")
-            .where(F.col("_stamp").isNull() | (F.col("_stamp") < F.lit(batch_id)))
-            .select(BUCKET)
-        )
-        combined = stored.drop(BATCH).unionByName(parts).join(pending, BUCKET, "left_semi")
-        merged = self.merge(combined)
-        merged = merged.withColumn(BUCKET, self.bucket(merged)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        replace_partitions(merged.checkpoint(eager=True), self.state_path, BUCKET)
-
-    def refresh(self, touched: DataFrame) -> None:
-        """Recompute the table's partitions of the touched buckets from the state."""
-        current = self.read_state().join(touched, BUCKET, "left_semi").drop(BATCH)
-        replace_partitions(self.finish(current), self.table_path, BUCKET)
-
-    def read_state(self) -> DataFrame:
-        schema = _with_fields(
-            self.state_schema, T.StructField(BUCKET, T.StringType()), T.StructField(BATCH, T.LongType())
-        )
-        try:
-            return self.spark.read.schema(schema).parquet(self.state_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def read_table(self) -> DataFrame:
-        """The maintained table without its bucket column; empty before the first batch."""
-        schema = _with_fields(self.table_schema, T.StructField(BUCKET, T.StringType()))
-        try:
-            table = self.spark.read.schema(schema).parquet(self.table_path)
-        except AnalysisException:
-            table = self.spark.createDataFrame([], schema)
-        return table.select(*self.table_schema.fieldNames())
+        self.merge_every = merge_every
+
+    def _run(self, size: int, last: int) -> str:
+        return f"{self.path}/{size}-batches/{last}"
+
+    def _write(self, rows: DataFrame, run: str) -> None:
+        # A replayed batch holds the same rows, so a complete run stays as it is.
+        if not committed(self.spark, run):
+            rows.write.mode("overwrite").parquet(run)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, then merge the runs it completes."""
+        count = batch_id + 1
+        if batch_id and not committed(self.spark, self._run(1, count - 1)):
+            raise ValueError(f"batch {batch_id} does not continue the state under {self.path}")
+        self._write(self.merge(rows), self._run(1, count))
+        size = self.merge_every
+        while count % size == 0:
+            part = size // self.merge_every
+            parts = [self._run(part, last) for last in range(count - size + part, count + 1, part)]
+            self._write(self.merge(rows.sparkSession.read.schema(self.schema).parquet(*parts)), self._run(size, count))
+            size *= self.merge_every
+
+    def batches(self) -> int:
+        """How many batches are complete; they are written in order, so bisection finds the last."""
+        beyond = 1
+        while committed(self.spark, self._run(1, beyond)):
+            beyond *= 2
+        complete = beyond // 2
+        while beyond - complete > 1:
+            middle = (complete + beyond) // 2
+            if committed(self.spark, self._run(1, middle)):
+                complete = middle
+            else:
+                beyond = middle
+        return complete
+
+    def runs(self) -> list[str]:
+        """The fewest complete runs that together hold every complete batch once."""
+        found, count = [], self.batches()
+        while count:
+            size = 1
+            while count % (size * self.merge_every) == 0:
+                size *= self.merge_every
+            while size > 1 and not committed(self.spark, self._run(size, count)):
+                size //= self.merge_every
+            found.append(self._run(size, count))
+            count -= size
+        return found
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches; rows that `merge` would join can still be apart."""
+        runs = self.runs()
+        if not runs:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*runs)
 
 
 def run_to_completion(
@@ -148,13 +126,17 @@ def run_to_completion(
     The checkpoint records progress: running again resumes after the last
     completed batch, and a batch cut short is replayed with its own id.
     """
-    # The query runs in a copy of the session taken at start, with these settings.
-    with run_settings(stream.sparkSession):
-        query = (
-            stream.writeStream.queryName(name)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(apply)
-            .trigger(availableNow=True)
-            .start()
-        )
+
+    def with_settings(batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session, with adaptive execution off.
+        with run_settings(batch.sparkSession):
+            apply(batch, batch_id)
+
+    query = (
+        stream.writeStream.queryName(name)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(with_settings)
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()

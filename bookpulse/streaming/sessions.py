@@ -1,8 +1,8 @@
 """Streaming session pipelines: marts kept current, validation, merged deliveries.
 
 Sessions arrive as Parquet files in a landing folder (any Hadoop path or
-glob). Each pipeline runs `foreachBatch` with idempotent, partition-scoped
-writes (see `incremental`), so it resumes after a stop from its checkpoint,
+glob). Each pipeline runs `foreachBatch` with writes that a replayed batch can
+repeat (see `incremental`), so it resumes after a stop from its checkpoint,
 losing and repeating no row. The catalog is fixed for a run: it is cleaned
 once and written next to the pipeline's state, which cuts the lineage that
 every micro-batch would otherwise recompute (the imputation median included).
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,13 +22,7 @@ from bookpulse.operators import sessions as P
 from bookpulse.operators.marts import DAY, MartBuilder, combine_activity, session_activity
 from bookpulse.operators.upsert import upsert_sessions
 from bookpulse.sources.sinks import committed
-from bookpulse.streaming.incremental import (
-    BATCH,
-    BUCKET,
-    BucketedRollup,
-    replace_partitions,
-    run_to_completion,
-)
+from bookpulse.streaming.incremental import BATCH, RunLog, replace_partitions, run_to_completion
 
 ACTIVITY_SCHEMA = T.StructType(
     [
@@ -43,9 +37,6 @@ ACTIVITY_SCHEMA = T.StructType(
     ]
 )
 
-# Hash buckets of the user-title mart; each micro-batch rewrites the buckets it touches.
-DEFAULT_KEY_BUCKETS = 64
-
 
 def session_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Sessions read as a stream from Parquet files under `path` (a folder or glob)."""
@@ -63,80 +54,26 @@ def fixed_catalog(spark: SparkSession, catalog: DataFrame, root: str) -> DataFra
     return spark.read.parquet(path)
 
 
-def _batch_activity(batch: DataFrame) -> DataFrame:
-    return combine_activity(session_activity(P.clean_sessions(batch)))
-
-
-def _day_bucket(df: DataFrame) -> Column:
-    return F.coalesce(F.date_format(DAY, "yyyy-MM-dd"), F.lit("none"))
-
-
-def _key_bucket(buckets: int):
-    def bucket(df: DataFrame) -> Column:
-        return F.pmod(F.xxhash64(S.USER, S.TITLE), F.lit(buckets)).cast("string")
+def activity_log(spark: SparkSession, root: str) -> RunLog:
+    """The sessions of a stream, rolled up to (user, title, day, platform)."""
+    return RunLog(spark, f"{root.rstrip('/')}/activity", ACTIVITY_SCHEMA, combine_activity)
 
-    return bucket
-
-
-def daily_user_mart_rollup(spark: SparkSession, root: str, clean_catalog: DataFrame) -> BucketedRollup:
-    """The daily mart kept by business day: a batch recomputes only the days it touches."""
-
-    def finish(state: DataFrame) -> DataFrame:
-        mart = MartBuilder(state.drop(BUCKET), clean_catalog).daily_user_mart
-        return mart.withColumn(BUCKET, _day_bucket(mart))
-
-    return BucketedRollup(
-        spark,
-        root,
-        _batch_activity,
-        combine_activity,
-        _day_bucket,
-        finish,
-        ACTIVITY_SCHEMA,
-        S.MART_SCHEMAS[S.DAILY_USER_MART],
-    )
 
+def maintain_mart(spark: SparkSession, stream: DataFrame, catalog: DataFrame, root: str, mart: str) -> DataFrame:
+    """Run the stream to completion and return `mart` over all sessions streamed so far.
 
-def user_content_mart_rollup(
-    spark: SparkSession, root: str, clean_catalog: DataFrame, buckets: int = DEFAULT_KEY_BUCKETS
-) -> BucketedRollup:
-    """The user-title mart kept in hash buckets of (user, title)."""
-    bucket = _key_bucket(buckets)
-
-    def finish(state: DataFrame) -> DataFrame:
-        mart = MartBuilder(state.drop(BUCKET), clean_catalog).user_content_mart
-        return mart.withColumn(BUCKET, bucket(mart))
-
-    return BucketedRollup(
-        spark,
-        root,
-        _batch_activity,
-        combine_activity,
-        bucket,
-        finish,
-        ACTIVITY_SCHEMA,
-        S.MART_SCHEMAS[S.USER_CONTENT_MART],
-    )
+    Each batch is rolled up and added to the log under `root`; the mart is
+    computed from the log when it is read, so it is current after every batch.
+    """
+    if mart not in S.MART_NAMES:
+        raise ValueError(f"unknown mart name: {mart}; known: {', '.join(S.MART_NAMES)}")
+    clean, log = fixed_catalog(spark, catalog, root), activity_log(spark, root)
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log.add(session_activity(P.clean_sessions(batch)), batch_id)
 
-def maintain_mart(
-    spark: SparkSession,
-    stream: DataFrame,
-    catalog: DataFrame,
-    root: str,
-    mart: str,
-    buckets: int = DEFAULT_KEY_BUCKETS,
-) -> DataFrame:
-    """Run the stream to completion, keeping `mart` current; returns the maintained mart."""
-    clean = fixed_catalog(spark, catalog, root)
-    if mart == S.DAILY_USER_MART:
-        rollup = daily_user_mart_rollup(spark, f"{root}/state", clean)
-    elif mart == S.USER_CONTENT_MART:
-        rollup = user_content_mart_rollup(spark, f"{root}/state", clean, buckets)
-    else:
-        raise ValueError(f"no streaming form for mart {mart}")
-    run_to_completion(stream, rollup.apply, f"{root}/checkpoint", f"{mart}_stream")
-    return rollup.read_table()
+    run_to_completion(stream, apply, f"{root}/checkpoint", f"{mart}_stream")
+    return MartBuilder(log.read(), clean).marts()[mart]
 
 
 QUARANTINE_SCHEMA = T.StructType(list(S.SESSIONS_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
@@ -166,67 +103,19 @@ def quarantine_sessions(spark: SparkSession, stream: DataFrame, root: str) -> Da
     return rows.select(*QUARANTINE_SCHEMA.fieldNames())
 
 
-class SessionMerge:
-    """The stored session table with streamed deliveries merged in by session id.
+def merge_deliveries(spark: SparkSession, stored: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
+    """Run the delivery stream to completion; returns the stored sessions with all deliveries merged in.
 
-    The stored table is copied once into hash buckets of the session id.
-    Each delivery batch is kept under (bucket, batch id); the buckets it
-    touches are rebuilt as `upsert_sessions(stored rows, all delivered rows)`
-    of that bucket. Reading the table takes rebuilt buckets from the merged
-    folder and the others from the stored copy.
+    Batches are added to a log under `root` and merged by session id when the
+    table is read, so a batch costs its own size and the stored table is never
+    rewritten. Rows of one id from different batches all stay, as in one merge
+    of the whole delivery.
     """
-
-    def __init__(self, spark: SparkSession, root: str, stored: DataFrame, buckets: int = DEFAULT_KEY_BUCKETS):
-        self.spark = spark
-        self.base_path = f"{root}/stored"
-        self.delivered_path = f"{root}/delivered"
-        self.merged_path = f"{root}/merged"
-        self.buckets = buckets
-        if not committed(spark, self.base_path):
-            base = stored.select(*S.SESSION_COLUMNS).withColumn(BUCKET, self._bucket())
-            base.write.mode("overwrite").partitionBy(BUCKET).parquet(self.base_path)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(S.SESSION_ID), F.lit(self.buckets)).cast("string")
-
-    def _read(self, path: str, *extra: T.StructField) -> DataFrame:
-        schema = T.StructType(list(S.SESSIONS_SCHEMA.fields) + [T.StructField(BUCKET, T.StringType()), *extra])
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delivered = (
-            batch.select(*S.SESSION_COLUMNS)
-            .withColumn(BUCKET, self._bucket())
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
-        )
-        delivered.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            replace_partitions(delivered, self.delivered_path, BUCKET, BATCH)
-            touched = delivered.select(BUCKET).distinct()
-            stored = self._read(self.base_path).join(touched, BUCKET, "left_semi").drop(BUCKET)
-            all_delivered = (
-                self._read(self.delivered_path, T.StructField(BATCH, T.LongType()))
-                .join(touched, BUCKET, "left_semi")
-                .drop(BUCKET, BATCH)
-            )
-            merged = upsert_sessions(stored, all_delivered).withColumn(BUCKET, self._bucket())
-            replace_partitions(merged, self.merged_path, BUCKET)
-        finally:
-            delivered.unpersist()
-
-    def read_table(self) -> DataFrame:
-        merged = self._read(self.merged_path)
-        untouched = self._read(self.base_path).join(merged.select(BUCKET).distinct(), BUCKET, "left_anti")
-        return merged.unionByName(untouched).select(*S.SESSION_COLUMNS)
-
-
-def merge_deliveries(
-    spark: SparkSession, stored: DataFrame, deliveries: DataFrame, root: str, buckets: int = DEFAULT_KEY_BUCKETS
-) -> DataFrame:
-    """Run the delivery stream to completion, merging each batch; returns the merged table."""
-    merge = SessionMerge(spark, f"{root}/state", stored, buckets)
-    run_to_completion(deliveries, merge.apply, f"{root}/checkpoint", "session_upsert_stream")
-    return merge.read_table()
+    log = RunLog(spark, f"{root.rstrip('/')}/delivered", S.SESSIONS_SCHEMA, DataFrame.distinct)
+    run_to_completion(
+        deliveries,
+        lambda batch, batch_id: log.add(batch.select(*S.SESSION_COLUMNS), batch_id),
+        f"{root}/checkpoint",
+        "session_upsert_stream",
+    )
+    return upsert_sessions(stored, log.read())

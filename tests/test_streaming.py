@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bookpulse import schema as S
 from bookpulse.functions import valid_session_hours
@@ -16,6 +17,7 @@ from bookpulse.operators.upsert import upsert_sessions
 from bookpulse.plans.jobs import load
 from bookpulse.sources.parquet import read_sessions, table_path
 from bookpulse.streaming import sessions as ST
+from bookpulse.streaming.incremental import RunLog
 
 
 def _same(a, b) -> bool:
@@ -66,41 +68,72 @@ def test_user_content_stream_equals_batch(spark, inputs, scratch):
     landing = os.path.join(scratch, "landing")
     _land(sessions, landing, 4, 5)
     stream = ST.session_stream(spark, landing, max_files_per_trigger=1)
-    got = ST.maintain_mart(spark, stream, catalog, os.path.join(scratch, "state"), S.USER_CONTENT_MART, buckets=8)
+    got = ST.maintain_mart(spark, stream, catalog, os.path.join(scratch, "state"), S.USER_CONTENT_MART)
     want = MartBuilder.for_sessions(P.clean_sessions(sessions), C.clean_catalog(catalog)).user_content_mart
     assert _same(_rounded_all(got, UC_FLOATS), _rounded_all(want, UC_FLOATS))
 
 
-def test_replayed_batch_changes_nothing(spark, inputs, scratch):
-    sessions, catalog = inputs
-    first, second = sessions.randomSplit([0.6, 0.4], seed=11)
-    clean_cat = ST.fixed_catalog(spark, catalog, scratch)
-    rollup = ST.user_content_mart_rollup(spark, os.path.join(scratch, "state"), clean_cat, buckets=8)
-    rollup.apply(first, 0)
-    rollup.apply(second, 1)
-    once = spark.createDataFrame(rollup.read_table().collect(), rollup.read_table().schema)
-    # A failure after batch 1 wrote its files makes Spark run batch 1 again.
-    rollup.apply(second, 1)
-    again = rollup.read_table()
-    assert _same(_rounded_all(again, UC_FLOATS), _rounded_all(once, UC_FLOATS))
-    want = MartBuilder.for_sessions(P.clean_sessions(sessions), C.clean_catalog(catalog)).user_content_mart
-    assert _same(_rounded_all(again, UC_FLOATS), _rounded_all(want, UC_FLOATS))
+NUMBERS = T.StructType([T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def test_stop_between_state_and_table_is_repaired_by_the_replay(spark, inputs, scratch):
-    sessions, catalog = inputs
-    first, second = sessions.randomSplit([0.5, 0.5], seed=21)
-    clean_cat = ST.fixed_catalog(spark, catalog, scratch)
-    rollup = ST.daily_user_mart_rollup(spark, os.path.join(scratch, "state"), clean_cat)
-    rollup.apply(first, 0)
-    # Batch 1 merges into the state, then the run stops before the table is refreshed.
-    parts = rollup.partial(second)
-    parts = parts.withColumn("_bucket", rollup.bucket(parts))
-    rollup.merge_batch(parts, parts.select("_bucket").distinct(), 1)
-    # On restart Spark replays batch 1 with the same rows.
-    rollup.apply(second, 1)
-    want = MartBuilder.for_sessions(P.clean_sessions(sessions), C.clean_catalog(catalog)).daily_user_mart
-    assert _same(_rounded(rollup.read_table(), "hours_spent"), _rounded(want, "hours_spent"))
+def _summed(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _numbers(spark, batch_id):
+    """Made-up rows; every seventh batch is empty."""
+    return spark.createDataFrame([] if batch_id % 7 == 6 else [("a", 10**batch_id), ("a", 0), (None, 1)], NUMBERS)
+
+
+def _totals(log):
+    return {r.key: r.n for r in _summed(log.read()).collect()}
+
+
+def _expected(batches):
+    filled = [i for i in range(batches) if i % 7 != 6]
+    return {"a": sum(10**i for i in filled), None: len(filled)} if filled else {}
+
+
+def test_runs_hold_every_batch_once_and_stay_few(spark, scratch):
+    log = RunLog(spark, os.path.join(scratch, "log"), NUMBERS, _summed, merge_every=3)
+    assert log.batches() == 0 and _totals(log) == {}
+    for batch_id in range(14):
+        log.add(_numbers(spark, batch_id), batch_id)
+        log.add(_numbers(spark, batch_id), batch_id)  # replayed after a failure
+        assert log.batches() == batch_id + 1
+        assert _totals(log) == _expected(batch_id + 1)
+    assert [run.split("/log/")[1] for run in log.runs()] == ["1-batches/14", "1-batches/13", "3-batches/12", "9-batches/9"]
+
+
+@pytest.mark.parametrize("stopped", ["1-batches/9", "3-batches/9", "9-batches/9"])
+def test_a_stop_while_writing_any_run_loses_nothing(spark, scratch, stopped):
+    log = RunLog(spark, os.path.join(scratch, "log"), NUMBERS, _summed, merge_every=3)
+    for batch_id in range(8):
+        log.add(_numbers(spark, batch_id), batch_id)
+    write = log._write
+
+    def stop(rows, run):
+        if run.endswith(stopped):
+            # Some files are in place, but the write was never completed.
+            rows.write.parquet(run)
+            os.remove(os.path.join(run, "_SUCCESS"))
+            raise KeyboardInterrupt
+        write(rows, run)
+
+    log._write = stop
+    with pytest.raises(KeyboardInterrupt):
+        log.add(_numbers(spark, 8), 8)
+    log._write = write
+    assert _totals(log) == _expected(8 if stopped.startswith("1") else 9)
+    log.add(_numbers(spark, 8), 8)
+    assert _totals(log) == _expected(9)
+
+
+def test_a_checkpoint_that_does_not_fit_the_state_is_refused(spark, scratch):
+    log = RunLog(spark, os.path.join(scratch, "log"), NUMBERS, _summed)
+    log.add(_numbers(spark, 0), 0)
+    with pytest.raises(ValueError, match="does not continue"):
+        log.add(_numbers(spark, 2), 2)
 
 
 def test_quarantine_stream_splits_every_row_once(spark, small_dir, scratch):
@@ -122,20 +155,18 @@ def test_upsert_stream_equals_batch_merge(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
     _land(delivery, landing, 3, 9)
     stream = ST.session_stream(spark, landing, max_files_per_trigger=1)
-    got = ST.merge_deliveries(spark, stored, stream, os.path.join(scratch, "m"), buckets=4)
+    got = ST.merge_deliveries(spark, stored, stream, os.path.join(scratch, "m"))
     assert _same(got, upsert_sessions(stored, delivery))
 
 
-def test_merge_replay_and_accumulation_across_batches(spark, small_dir, scratch):
+def test_rows_of_one_id_accumulate_across_batches(spark, small_dir, scratch):
     stored = read_sessions(spark, table_path(small_dir, S.SESSIONS_TABLE))
-    delivery = read_sessions(spark, table_path(small_dir, S.INCREMENT_TABLE))
-    first, second = delivery.randomSplit([0.5, 0.5], seed=4)
-    merge = ST.SessionMerge(spark, os.path.join(scratch, "state"), stored, buckets=4)
-    merge.apply(first, 0)
-    merge.apply(second, 1)
-    once = spark.createDataFrame(merge.read_table().collect(), S.SESSIONS_SCHEMA)
-    # Spark replays batch 1 after a failure: the table does not change.
-    merge.apply(second, 1)
-    assert _same(merge.read_table(), once)
-    # Rows of one id from different batches all stay, as in one merge of the whole delivery.
-    assert _same(once, upsert_sessions(stored, delivery))
+    one = stored.agg(F.min(S.SESSION_ID)).first()[0]
+    first = stored.where(F.col(S.SESSION_ID) == one).withColumn("hours", F.lit(1.5))
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "m")
+    first.write.parquet(os.path.join(landing, "a"))
+    ST.merge_deliveries(spark, stored, ST.session_stream(spark, os.path.join(landing, "*")), root)
+    second = first.withColumn("hours", F.lit(2.5))
+    second.union(first).write.parquet(os.path.join(landing, "b"))
+    got = ST.merge_deliveries(spark, stored, ST.session_stream(spark, os.path.join(landing, "*")), root)
+    assert _same(got, upsert_sessions(stored, first.union(second)))
