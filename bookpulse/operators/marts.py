@@ -62,12 +62,31 @@ def combine_activity(activity: DataFrame) -> DataFrame:
     )
 
 
+def title_reach(progress: DataFrame, activity: DataFrame) -> DataFrame:
+    """Users, hours, mean completion and platforms of each title in `progress`, one row per (user, title)."""
+    per_title = progress.groupBy(S.TITLE).agg(
+        F.count(S.USER).alias("unique_users"),
+        F.sum("total_hours").alias("total_hours"),
+        (F.avg("finished_percent") * F.lit(100.0)).alias("avg_finished_percent"),
+    )
+    platforms = (
+        activity.where(F.col(S.PLATFORM).isNotNull())
+        .groupBy(S.TITLE)
+        .agg(F.count_distinct(S.PLATFORM).alias("platforms_count"))
+    )
+    return per_title.join(platforms, S.TITLE, "left").withColumn(
+        "platforms_count", F.coalesce(F.col("platforms_count"), F.lit(0)).cast("long")
+    )
+
+
 class MartBuilder:
     """Lazy definitions of the marts over one clean session set and catalog."""
 
     def __init__(self, activity: DataFrame, clean_catalog: DataFrame):
         self.activity = activity
-        self.profile = title_profile(clean_catalog)
+        # Joins can split a popular title only if both sides are shuffled for them. Rebalancing
+        # this small table undoes its partitioning by title, which would save its side the shuffle.
+        self.profile = title_profile(clean_catalog).hint("rebalance")
         self.types = title_types(clean_catalog)
         self.genres = title_genres(clean_catalog)
 
@@ -83,7 +102,14 @@ class MartBuilder:
 
     @cached_property
     def user_title(self) -> DataFrame:
-        """One row per (user, title) of enriched sessions, with the catalog multiplicity."""
+        """One row per (user, title) of enriched sessions, with the catalog multiplicity.
+
+        A sort-merge join with the catalog would leave all rows of a title in
+        one task, for every aggregate after it too. The shuffle by user and
+        title lets adaptive execution split the join of a very popular title.
+        After a broadcast join the rows already lie this way, and Spark leaves
+        the shuffle out.
+        """
         per_pair = self.activity.groupBy(S.USER, S.TITLE).agg(
             F.sum("hours").alias("raw_hours"),
             F.sum("sessions").alias("raw_sessions"),
@@ -93,7 +119,7 @@ class MartBuilder:
             F.bool_or("kids").alias("kids"),
         )
         total = F.col("raw_hours") * F.col("copies")
-        return per_pair.join(self.profile, S.TITLE, "inner").select(
+        joined = per_pair.join(self.profile, S.TITLE, "inner").select(
             S.USER,
             S.TITLE,
             "raw_hours",
@@ -107,6 +133,7 @@ class MartBuilder:
             "adult",
             "kids",
         )
+        return joined.repartition(S.USER, S.TITLE)
 
     @cached_property
     def user_genre_hours(self) -> DataFrame:
@@ -280,23 +307,13 @@ class MartBuilder:
     @cached_property
     def content_mart(self) -> DataFrame:
         """Reach, hours, completion, platform spread and popularity of each listened title."""
-        per_title = self.user_title.groupBy(S.TITLE).agg(
-            F.count(S.USER).alias("unique_users"),
-            F.sum("total_hours").alias("total_hours"),
-            (F.avg("finished_percent") * F.lit(100.0)).alias("avg_finished_percent"),
-        )
-        platforms = (
-            self.activity.where(F.col(S.PLATFORM).isNotNull())
-            .groupBy(S.TITLE)
-            .agg(F.count_distinct(S.PLATFORM).alias("platforms_count"))
-        )
         users = self.enriched_users.select("users").scalar()
-        return per_title.join(platforms, S.TITLE, "left").select(
+        return title_reach(self.user_title, self.activity).select(
             S.TITLE,
             "unique_users",
             "total_hours",
             "avg_finished_percent",
-            F.coalesce(F.col("platforms_count"), F.lit(0)).cast("long").alias("platforms_count"),
+            "platforms_count",
             (F.col("unique_users") / users).alias("popularity"),
         )
 

@@ -447,7 +447,10 @@ def build_marts_filtered(
     end_date: str | None = DEFAULT_END_DATE,
     geo_id: str | None = None,
 ) -> DataFrame:
-    """The run restricted to a date range and one location (by default the most frequent)."""
+    """The run restricted to a date range and one location.
+
+    An empty string leaves a filter out; without a location the most frequent one is taken.
+    """
     sessions, catalog = load(spark, data_dir)
     if geo_id is None:
         geo_id = _most_frequent_geo_value(sessions)
@@ -562,7 +565,7 @@ def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | Non
 
 
 # Layout version of stream state folders; a new layout starts fresh state.
-STATE_FORMAT = "v3"
+STATE_FORMAT = "v4"
 
 
 def _stream_root(spark: SparkSession, job: str, state_path: str | None) -> str:

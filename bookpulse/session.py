@@ -1,13 +1,9 @@
 """SQL settings the runs apply while they execute.
 
-The marts join aggregates to per-title profiles and then aggregate by title
-again. When the join is a sort-merge join, its output is already hash
-partitioned by title, so Spark would run the join and the per-title
-aggregate in one task per title, and adaptive execution would not split a
-title holding a third of the rows because that needs one more shuffle.
-`forceOptimizeSkewedJoin` allows that shuffle. Adaptive execution also
-coalesces small shuffle partitions and turns joins whose side proves small
-at run time into broadcast joins.
+Adaptive execution coalesces small shuffle partitions, turns joins whose side
+proves small at run time into broadcast joins, and splits the others where a
+title holds a large part of the rows. They are on by default in Spark; a run
+relies on them, so it sets them whatever the session says.
 
 The settings are SQL settings of the session, set for the duration of a run
 and restored afterwards, so a caller's own choices hold outside it.
@@ -23,7 +19,6 @@ RUN_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

@@ -9,7 +9,11 @@ folder entirely, leftovers included.
 
 from __future__ import annotations
 
+import itertools
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -45,10 +49,26 @@ def committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the SparkContext a checkpoint folder under the shared folder when it has none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(job_folder(spark, "checkpoints"))
+@contextmanager
+def kept_on_disk(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that computes a DataFrame into a table on shared storage and returns that table.
+
+    The tables cut the lineage to their inputs, outlive lost executors and are
+    deleted at the end of the `with` block.
+    """
+    folder = job_folder(spark, "kept", uuid.uuid4().hex)
+    numbers = itertools.count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def mart_path(output_path: str, name: str) -> str:
@@ -77,7 +97,7 @@ def write_marts(
     named are left as they are.
 
     Overwriting clears a folder before its write job runs, so a mart that
-    replaces a committed folder is first computed into a reliable checkpoint
+    replaces a committed folder is first computed into a table of its own
     (unless `computed` says the DataFrames already are): a failure while
     computing leaves the previous folder as it was, and only the final copy
     can leave it incomplete. A first publication has nothing to protect.
@@ -91,9 +111,10 @@ def write_marts(
         path = mart_path(output, name)
         df = marts[name]
         if not computed and committed(df.sparkSession, path):
-            ensure_checkpoint_dir(df.sparkSession)
-            df = df.checkpoint(eager=True)
-        df.write.mode("overwrite").parquet(path)
+            with kept_on_disk(df.sparkSession) as keep:
+                keep(df).write.mode("overwrite").parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         written[name] = path
     return written
 

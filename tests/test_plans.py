@@ -6,11 +6,15 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from bookpulse import schema as S
 from bookpulse.operators import catalog as C
 from bookpulse.operators import sessions as P
-from bookpulse.operators.marts import MartBuilder
+from bookpulse.operators.marts import DAY, MartBuilder
+from bookpulse.operators.reports import title_completion_funnel
 from bookpulse.plans.jobs import load
+from bookpulse.session import run_settings
 
 
 def _plan(df) -> str:
@@ -46,3 +50,40 @@ def test_user_mart_has_fewer_exchanges_than_the_per_session_joins(builder):
     # Joining the catalog to every session before aggregating needs 27 shuffle
     # exchanges for this mart; aggregating first needs fewer, before any reuse.
     assert shuffles < 27
+
+
+@pytest.mark.parametrize("query", ["content_mart", "title_completion_funnel"])
+def test_a_very_popular_title_is_split_in_the_join(spark, query):
+    # Made-up sessions: half of them, each of another user, are of one title.
+    rows = spark.range(40_000).select(
+        F.concat(F.lit("u"), F.col("id")).alias(S.USER),
+        F.when(F.col("id") % 2 == 0, "hot").otherwise(F.concat(F.lit("t"), F.col("id") % 500)).alias(S.TITLE),
+    )
+    activity = rows.select(
+        "*",
+        F.lit("2024-11-20").cast("date").alias(DAY),
+        F.lit("web").alias(S.PLATFORM),
+        F.lit(1.0).alias("hours"),
+        F.lit(1).cast("long").alias("sessions"),
+        F.lit(False).alias("adult"),
+        F.lit(False).alias("kids"),
+    )
+    titles = rows.select(S.TITLE).distinct()
+    catalog = titles.withColumns(
+        {S.DURATION: F.lit(2.0), S.CONTENT_TYPE: F.lit("Audiobook"), S.GENRES: F.array(F.lit("Drama"))}
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        # Thresholds in proportion to these few rows.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with run_settings(spark, settings):
+        marts = MartBuilder(activity, catalog)
+        df = marts.content_mart if query == "content_mart" else title_completion_funnel(marts)
+        assert len(df.collect()) == titles.count()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()

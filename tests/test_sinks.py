@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from urllib.parse import urlparse
 
 import pytest
 
 from bookpulse import schema as S
 from bookpulse.plans import build as B
 from bookpulse.plans.jobs import load
-from bookpulse.sources.sinks import mart_path, write_marts
+from bookpulse.sources.sinks import kept_on_disk, mart_path, write_marts
 
 
 def _digest(folder: str) -> str:
@@ -154,3 +155,13 @@ def test_report_run_tags_every_report_and_publishes_the_marts(spark, small_dir,
     assert dist.exceptAll(want).count() == 0 and want.exceptAll(dist).count() == 0
     for name in S.MART_NAMES:
         assert spark.read.parquet(mart_path(out, name)).count() > 0, name
+
+
+def test_temporary_tables_are_deleted_even_after_a_failure(spark):
+    paths = []
+    with pytest.raises(RuntimeError), kept_on_disk(spark) as keep:
+        table = keep(spark.range(5).toDF("n"))
+        assert table.count() == 5
+        paths += table.inputFiles()
+        raise RuntimeError("stopped")
+    assert paths and not any(os.path.exists(urlparse(path).path) for path in paths)
