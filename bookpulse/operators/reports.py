@@ -238,6 +238,22 @@ def report_rows(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def audit_rows(cleaning_impact: DataFrame, join_audit: DataFrame) -> DataFrame:
+    """Sessions read and dropped, orphans and added rows, in the form of `report_rows`."""
+    counts = cleaning_impact.unpivot([], ["sessions_in", "sessions_dropped"], "dimension", "sessions").unionByName(
+        join_audit.unpivot([], ["orphan_sessions", "fanout_rows"], "dimension", "sessions")
+    )
+    return counts.select(
+        F.lit("audit").alias("report"),
+        "dimension",
+        F.lit(None).cast("string").alias("value"),
+        F.lit(None).cast("long").alias("users"),
+        "sessions",
+        F.lit(None).cast("double").alias("avg_hours"),
+        F.lit(None).cast("double").alias("median_hours"),
+    )
+
+
 # Completion thresholds of the title funnel, as fractions of the title's length.
 FUNNEL_STEPS = (0.25, 0.5, 0.75, 1.0)
 

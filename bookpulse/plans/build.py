@@ -124,6 +124,16 @@ def check_join_fanout(clean_sessions: DataFrame, catalog: DataFrame) -> None:
         raise JoinFanoutError(str(err).splitlines()[0]) from err
 
 
+def audit_tables(parsed_sessions: DataFrame, clean_sessions: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The audits of one run by name."""
+    return {
+        "table_profile": Q.table_profile({S.SESSIONS_TABLE: parsed_sessions, S.CATALOG_TABLE: catalog}),
+        "quality_report": Q.quality_report(parsed_sessions, catalog),
+        "cleaning_impact": Q.cleaning_impact(parsed_sessions, catalog),
+        "join_audit": Q.join_audit(clean_sessions, catalog),
+    }
+
+
 def audited_build(
     spark: SparkSession,
     sessions: DataFrame,
@@ -142,11 +152,8 @@ def audited_build(
     """
     parsed = P.filtered_sessions(sessions, start_date, end_date, geo_id)
     clean, _, builder = prepare(sessions, catalog, start_date, end_date, geo_id)
-    audits = {
-        "table_profile": Q.table_profile({S.SESSIONS_TABLE: sessions, S.CATALOG_TABLE: catalog}),
-        "quality_report": Q.quality_report(parsed, catalog),
-        "cleaning_impact": Q.cleaning_impact(parsed, catalog),
-        "join_audit": Q.join_audit(clean, catalog),
+    audits = audit_tables(parsed, clean, catalog) | {
+        "table_profile": Q.table_profile({S.SESSIONS_TABLE: sessions, S.CATALOG_TABLE: catalog})
     }
     audit_dir = audit_path.rstrip("/")
     for name, df in audits.items() if audit_dir else ():
@@ -181,3 +188,39 @@ def report_run(
             rows.write.mode("overwrite").parquet(report_path)
     publish(spark, builder, output_path)
     return spark.read.parquet(report_path) if report_path else rows
+
+
+def filtered_report_run(
+    spark: SparkSession,
+    sessions: DataFrame,
+    catalog: DataFrame,
+    output_path: str,
+    columns: list[str],
+    analytics: bool = True,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    geo_id: str | None = None,
+) -> DataFrame:
+    """Audit, reports and marts of the sessions that the filters keep.
+
+    The fan-out guard runs first, so a failing run writes nothing. The audit
+    tables go to `<output_path>_audit`, the report rows to `<output_path>_reports`
+    and the marts to `output_path`; an empty path writes nothing. Returns the
+    report rows and four audit counts.
+    """
+    parsed = P.filtered_sessions(sessions, start_date, end_date, geo_id)
+    clean, cat, builder = prepare(sessions, catalog, start_date, end_date, geo_id)
+    check_join_fanout(clean, catalog)
+    output = output_path.rstrip("/")
+    audits = audit_tables(parsed, clean, catalog)
+    rows = R.report_rows(builder, enrich_sessions(clean, cat), clean, cat, columns, analytics).unionByName(
+        R.audit_rows(audits["cleaning_impact"], audits["join_audit"])
+    )
+    if not output:
+        return rows
+    for name, df in audits.items():
+        df.write.mode("overwrite").parquet(f"{output}_audit/{name}.parquet")
+    with kept(builder.profile, builder.types, builder.genres, builder.activity, builder.user_title):
+        rows.write.mode("overwrite").parquet(f"{output}_reports")
+    publish(spark, builder, output)
+    return spark.read.parquet(f"{output}_reports")

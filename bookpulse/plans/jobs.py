@@ -20,9 +20,12 @@ from bookpulse import schema as S
 from bookpulse.functions.columns import weekday_label as day_name
 from bookpulse.operators import catalog as C
 from bookpulse.operators import enrich as E
+from bookpulse.operators import forecast as FC
 from bookpulse.operators import quality as Q
 from bookpulse.operators import reports as R
+from bookpulse.operators import segments as SG
 from bookpulse.operators import sessions as P
+from bookpulse.operators import similarity as SM
 from bookpulse.operators import upsert as U
 from bookpulse.operators.marts import MartBuilder
 from bookpulse.operators.ranking import rank_within_user as _rank_within_user
@@ -30,7 +33,7 @@ from bookpulse.operators.ranking import top_value_by_hours as _top_value_by_hour
 from bookpulse.plans import build as B
 from bookpulse.plans import incremental as I
 from bookpulse.sources.parquet import read_catalog, read_sessions, scan_inputs, table_path
-from bookpulse.sources.sinks import job_folder, read_back_summary, subset_summary
+from bookpulse.sources.sinks import job_folder, kept_on_disk, read_back_summary, subset_summary
 from bookpulse.sources.sinks import write_marts as sink_write_marts
 from bookpulse.streaming import sessions as ST
 
@@ -378,6 +381,34 @@ def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.geo_report(clean, MartBuilder.for_sessions(clean, _clean_catalog(catalog, uses_durations=False)))
 
 
+# -- models of users and titles -----------------------------------------------------------
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten titles that share most listeners with each title."""
+    return SM.similar_titles(SM.known_listens(_marts(spark, data_dir, uses_durations=False).user_title))
+
+
+def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten titles for each known user that they have not opened yet."""
+    return SM.recommend_titles(SM.known_listens(_marts(spark, data_dir, uses_durations=False).user_title))
+
+
+def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected listening hours of each known user on the seven days after the last one."""
+    return FC.activity_forecast(_marts(spark, data_dir, uses_durations=False).daily_user_mart)
+
+
+def user_segments(spark: SparkSession, data_dir: str, k: int = 5, output_path: str | None = None) -> DataFrame:
+    """Each known user's segment, 1 to k; also writes `segments.parquet`, users and mean habits per segment."""
+    output = (output_path or job_folder(spark, "user_segments", _input_key(data_dir))).rstrip("/")
+    with kept_on_disk(spark) as keep:
+        segmented = keep(SG.segment_users(keep(SG.user_profiles(keep(user_mart(spark, data_dir)))), k))
+        SG.describe_segments(segmented).write.mode("overwrite").parquet(f"{output}/segments.parquet")
+        segmented.select(S.USER, "segment").write.mode("overwrite").parquet(f"{output}/users.parquet")
+    return spark.read.parquet(f"{output}/users.parquet")
+
+
 # -- publishing runs ----------------------------------------------------------------------
 #
 # Jobs that write take their output folder as `output_path`; by default it is
@@ -517,6 +548,34 @@ def report_run(
     )
 
 
+def filtered_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    columns: list[str] | None = None,
+    analytics: bool = True,
+    start_date: str | None = DEFAULT_START_DATE,
+    end_date: str | None = DEFAULT_END_DATE,
+    geo_id: str | None = None,
+) -> DataFrame:
+    """Audit, reports and marts of one period and place.
+
+    An empty string leaves a filter out; without a location the most frequent one is taken.
+    """
+    sessions, catalog = load(spark, data_dir)
+    return B.filtered_report_run(
+        spark,
+        sessions,
+        catalog,
+        _output(spark, "filtered_report_run", output_path, data_dir),
+        columns if columns is not None else [S.PLATFORM, "genre"],
+        analytics,
+        start_date,
+        end_date,
+        _most_frequent_geo_value(sessions) if geo_id is None else geo_id,
+    )
+
+
 def publish_in_two_stages(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The three user marts are published completely before the title and daily marts."""
     sessions, catalog = load(spark, data_dir)

@@ -112,6 +112,30 @@ def test_report_run_builds_marts_without_reports_and_filters_both(spark, folder,
     assert {row[0] for row in _marts(spark, output)[S.USER_MART]} == {"u1", "u3"}
 
 
+def test_filtered_run_audits_and_reports_kept_sessions_only(spark, folder, scratch):
+    output = os.path.join(scratch, "out")
+    every = {"start_date": "", "end_date": ""}
+    rows = jobs.filtered_report_run(spark, folder, output_path=output, geo_id="g2", **every).collect()
+    audit = {row.dimension: row.sessions for row in rows if row.report == "audit"}
+    assert audit == {"sessions_in": 5, "sessions_dropped": 3, "orphan_sessions": 0, "fanout_rows": 0}
+    assert {row.value for row in rows if row.dimension == S.GEO} == {"g2"}
+    assert {row[0] for row in _marts(spark, output)[S.USER_MART]} == {"u1", "u3"}
+    profile = spark.read.parquet(f"{output}_audit/table_profile.parquet").where("table = 'audition'").first()
+    assert profile["rows"] == 5
+    none = jobs.filtered_report_run(spark, folder, output_path=output, geo_id="nowhere", **every).collect()
+    assert {row.sessions for row in none} == {0} and len(none) == 4
+    assert all(not rows for rows in _marts(spark, output).values())
+
+
+def test_filtered_run_writes_nothing_when_the_join_adds_rows(spark, scratch):
+    _sessions(spark, FX.SESSION_ROWS).write.parquet(f"{scratch}/audition.parquet")
+    FX.catalog_df(spark, FX.CATALOG_ROWS + FX.CATALOG_ROWS[:1]).write.parquet(f"{scratch}/content_titles.parquet")
+    before = set(os.listdir(scratch))
+    with pytest.raises(B.JoinFanoutError):
+        jobs.filtered_report_run(spark, scratch, output_path=f"{scratch}/out", start_date="", end_date="", geo_id="g1")
+    assert set(os.listdir(scratch)) == before
+
+
 def test_an_empty_path_writes_nothing(spark, folder, scratch, monkeypatch):
     monkeypatch.chdir(scratch)
     before = set(os.listdir(scratch))
