@@ -6,11 +6,17 @@ a shared account can hold a good part of the catalog. Such heavy users are kept
 out of the pair count and compared exactly in another way: titles heard by the
 same heavy users form a class, and for any title only the few members of a class
 with the fewest listeners can rank high through those users alone.
+
+Recommendations add up a title's similarity to all titles a user heard. What heavy
+users add to it is equal for titles of one kind, those with the same heavy users and
+equally many listeners, so it is added up by kind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse import schema as S
@@ -18,8 +24,6 @@ from bookpulse import schema as S
 # Users with more titles than this count as heavy. It changes the work, not the result.
 HEAVY_USER_TITLES = 1000
 
-# Similar titles per heard title that recommendations draw on.
-NEIGHBOURS = 50
 # Weight of a title's reach beside its likeness to what the user heard.
 REACH_WEIGHT = 0.1
 # Parts into which titles with equally many listeners are divided for ranking.
@@ -31,14 +35,8 @@ def known_listens(user_titles: DataFrame) -> DataFrame:
     return user_titles.where(F.col(S.USER).isNotNull()).select(S.USER, S.TITLE).distinct()
 
 
-def similar_titles(listens: DataFrame, top: int = 10, heavy_user_titles: int = HEAVY_USER_TITLES) -> DataFrame:
-    """The `top` titles that share most listeners with each title.
-
-    `listens` holds distinct (puid, main_content_id). Returns main_content_id, rank,
-    similar_content_id, users_in_common and similarity, the common users as a share of
-    the users of either title; ties go to the smaller id. Titles without a shared
-    listener have no row.
-    """
+def _titles(listens: DataFrame, heavy_user_titles: int) -> tuple[DataFrame, DataFrame]:
+    """Titles with `listeners` and the sorted array `heavy` of their heavy users; and the listens of all other users."""
     heavy = listens.groupBy(S.USER).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > heavy_user_titles)
     light = listens.join(heavy, S.USER, "left_anti")
     by_heavy = listens.join(heavy, S.USER, "left_semi").groupBy(S.TITLE).agg(
@@ -50,14 +48,42 @@ def similar_titles(listens: DataFrame, top: int = 10, heavy_user_titles: int = H
         .join(by_heavy, S.TITLE, "left")
         .select(S.TITLE, "listeners", F.coalesce("heavy", F.array().cast("array<string>")).alias("heavy"))
     )
+    return titles, light
 
+
+def _pairs(light: DataFrame) -> DataFrame:
+    """Each two titles with a shared listener, both ways round, and how many they share: title, other, common."""
     pairs = (
         light.join(light.withColumnRenamed(S.TITLE, "other"), S.USER)
         .where(F.col(S.TITLE) < F.col("other"))
         .groupBy(S.TITLE, "other")
         .agg(F.count(F.lit(1)).alias("common"))
     )
-    mirrored = pairs.select(F.col("other").alias(S.TITLE), F.col(S.TITLE).alias("other"), "common")
+    return pairs.unionByName(pairs.select(F.col("other").alias(S.TITLE), F.col(S.TITLE).alias("other"), "common"))
+
+
+def _with_both(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pairs with `listeners` and `heavy` of the title, and `_listeners` and `_heavy` of the other one."""
+    others = titles.select(
+        F.col(S.TITLE).alias("other"), F.col("listeners").alias("_listeners"), F.col("heavy").alias("_heavy")
+    )
+    return pairs.join(titles, S.TITLE).join(others, "other")
+
+
+def _similarity(common: Column) -> Column:
+    """Common users as a share of the users of either title."""
+    return common / (F.col("listeners") + F.col("_listeners") - common)
+
+
+def similar_titles(listens: DataFrame, top: int = 10, heavy_user_titles: int = HEAVY_USER_TITLES) -> DataFrame:
+    """The `top` titles that share most listeners with each title.
+
+    `listens` holds distinct (puid, main_content_id). Returns main_content_id, rank,
+    similar_content_id, users_in_common and similarity, the common users as a share of
+    the users of either title; ties go to the smaller id. Titles without a shared
+    listener have no row.
+    """
+    titles, light = _titles(listens, heavy_user_titles)
 
     # One more than `top`, since a title may be among the first of its own class.
     place = F.row_number().over(Window.partitionBy("heavy").orderBy("listeners", S.TITLE))
@@ -70,23 +96,16 @@ def similar_titles(listens: DataFrame, top: int = 10, heavy_user_titles: int = H
     )
 
     candidates = (
-        pairs.unionByName(mirrored)
+        _pairs(light)
         .unionByName(through_heavy)
         .groupBy(S.TITLE, "other")
         .agg(F.sum("common").alias("common"))
     )
-    others = titles.select(
-        F.col(S.TITLE).alias("other"), F.col("listeners").alias("_listeners"), F.col("heavy").alias("_heavy")
-    )
     common = F.col("common") + F.size(F.array_intersect("heavy", "_heavy"))
     scored = (
-        candidates.join(titles, S.TITLE)
-        .join(others, "other")
-        .select(S.TITLE, "other", common.alias("users_in_common"), "listeners", "_listeners")
-        .withColumn(
-            "similarity",
-            F.col("users_in_common") / (F.col("listeners") + F.col("_listeners") - F.col("users_in_common")),
-        )
+        _with_both(candidates, titles)
+        .withColumn("users_in_common", common)
+        .withColumn("similarity", _similarity(F.col("users_in_common")))
     )
     rank = F.row_number().over(Window.partitionBy(S.TITLE).orderBy(F.col("similarity").desc(), "other"))
     return (
@@ -116,42 +135,102 @@ def _by_reach(listens: DataFrame) -> DataFrame:
     )
 
 
-def recommend_titles(listens: DataFrame, top: int = 10) -> DataFrame:
+def recommend_titles(
+    listens: DataFrame,
+    top: int = 10,
+    heavy_user_titles: int = HEAVY_USER_TITLES,
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> DataFrame:
     """Up to `top` titles that each user has not opened: puid, rank, main_content_id, score.
 
     A title scores by its similarity to every title the user heard, plus a little for
     its reach. Users whose titles have too few neighbours get the most heard of the
     rest: a user of n titles is offered the n + `top` most heard ones, of which at least
-    `top` are new, so the list is short only when the catalog is.
+    `top` are new, so the list is short only when the catalog is. `keep` may store the
+    tables that are read several times, so that they are planned and computed once.
     """
-    reach = _by_reach(listens)
+    titles, light = _titles(listens, heavy_user_titles)
+    titles = keep(titles)
+    kinds = keep(
+        titles.where(F.size("heavy") > 0)
+        .groupBy("heavy", "listeners")
+        .agg(F.min(S.TITLE).alias("kind"), F.count(F.lit(1)).alias("_size"))
+    )
+    kind_of = titles.join(kinds, ["heavy", "listeners"]).select(S.TITLE, "kind")
+    reach = keep(_by_reach(listens).join(kind_of, S.TITLE, "left"))
+
+    # Similarity as if only heavy users listened to both titles, per user and kind of title.
+    members = kinds.select("kind", "listeners", F.explode("heavy").alias("_user"))
+    alike_kinds = (
+        members.join(members.select(F.col("kind").alias("other"), F.col("listeners").alias("_listeners"), "_user"), "_user")
+        .groupBy("kind", "other", "listeners", "_listeners")
+        .agg(F.count(F.lit(1)).alias("common"))
+        .select("kind", "other", _similarity(F.col("common")).alias("similarity"))
+    )
+    heard_kinds = listens.join(kind_of, S.TITLE).groupBy(S.USER, "kind").agg(F.count(F.lit(1)).alias("_heard"))
+    through_heavy = keep(
+        heard_kinds.join(alike_kinds, "kind")
+        .groupBy(S.USER, F.col("other").alias("kind"))
+        .agg(F.sum(F.col("_heard") * F.col("similarity")).alias("through_heavy"))
+    )
+
+    # What the other users add for each two titles.
+    by_heavy = F.size(F.array_intersect("heavy", "_heavy"))
     near = (
-        similar_titles(listens, NEIGHBOURS)
-        .select(S.TITLE, F.col("similar_content_id").alias("other"), "similarity")
-        .join(reach.select(F.col(S.TITLE).alias("other"), "reach"), "other")
+        _with_both(keep(_pairs(light)), titles)
+        .select(S.TITLE, "other", (_similarity(F.col("common") + by_heavy) - _similarity(by_heavy)).alias("similarity"))
+        .join(reach.select(F.col(S.TITLE).alias("other"), "reach", "kind"), "other")
     )
     alike = listens.join(near, S.TITLE).select(
-        S.USER, F.col("other").alias(S.TITLE), "similarity", "reach", F.lit(False).alias("opened")
+        S.USER, F.col("other").alias(S.TITLE), "similarity", "reach", "kind", F.lit(False).alias("opened")
+    )
+
+    # Titles of a kind that only heavy users connect with the user's score the same, so the first new ones of the
+    # best kinds are enough.
+    best = F.rank().over(Window.partitionBy(S.USER).orderBy((F.col("through_heavy") + REACH_WEIGHT * F.col("reach")).desc()))
+    in_kind = F.row_number().over(Window.partitionBy("kind").orderBy(S.TITLE))
+    of_kinds = (
+        through_heavy.join(kinds.select("kind", "_size"), "kind")
+        .join(reach.select(F.col(S.TITLE).alias("kind"), "reach"), "kind")
+        .join(heard_kinds, [S.USER, "kind"], "left")
+        .withColumn("_heard", F.coalesce("_heard", F.lit(0)))
+        .where(F.col("_size") > F.col("_heard"))
+        .withColumn("_best", best)
+        .where(F.col("_best") <= top)
+        .join(kind_of.withColumn("_place", in_kind), "kind")
+        .where(F.col("_place") <= F.col("_heard") + top)
+        .select(S.USER, S.TITLE, F.lit(0.0).alias("similarity"), "reach", "kind", F.lit(False).alias("opened"))
     )
     offered = (
         listens.groupBy(S.USER)
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(S.USER, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") + top)).alias("place"))
         .join(reach, "place")
-        .select(S.USER, S.TITLE, F.lit(0.0).alias("similarity"), "reach", F.lit(False).alias("opened"))
+        .select(S.USER, S.TITLE, F.lit(0.0).alias("similarity"), "reach", "kind", F.lit(False).alias("opened"))
     )
     opened = listens.select(
-        S.USER, S.TITLE, F.lit(0.0).alias("similarity"), F.lit(0.0).alias("reach"), F.lit(True).alias("opened")
-    )
+        S.USER,
+        S.TITLE,
+        F.lit(0.0).alias("similarity"),
+        F.lit(0.0).alias("reach"),
+        F.lit(None).cast("string").alias("kind"),
+        F.lit(True).alias("opened"),
+    )
+    score = F.col("similarity") + F.coalesce("through_heavy", F.lit(0.0)) + F.lit(REACH_WEIGHT) * F.col("reach")
     scored = (
-        alike.unionByName(offered)
+        alike.unionByName(of_kinds)
+        .unionByName(offered)
         .unionByName(opened)
         .groupBy(S.USER, S.TITLE)
         .agg(
-            (F.sum("similarity") + F.lit(REACH_WEIGHT) * F.max("reach")).alias("score"),
+            F.sum("similarity").alias("similarity"),
+            F.max("reach").alias("reach"),
+            F.max("kind").alias("kind"),
             F.bool_or("opened").alias("opened"),
         )
         .where(~F.col("opened"))
+        .join(through_heavy, [S.USER, "kind"], "left")
+        .select(S.USER, S.TITLE, score.alias("score"))
     )
     rank = F.row_number().over(Window.partitionBy(S.USER).orderBy(F.col("score").desc(), S.TITLE))
     return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(S.USER, "rank", S.TITLE, "score")

@@ -389,9 +389,13 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return SM.similar_titles(SM.known_listens(_marts(spark, data_dir, uses_durations=False).user_title))
 
 
-def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten titles for each known user that they have not opened yet."""
-    return SM.recommend_titles(SM.known_listens(_marts(spark, data_dir, uses_durations=False).user_title))
+def recommend_titles(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Ten titles for each known user that they have not opened yet; also written to `output_path`."""
+    output = (output_path or job_folder(spark, "recommend_titles", _input_key(data_dir))).rstrip("/")
+    with kept_on_disk(spark) as keep:
+        listens = keep(SM.known_listens(_marts(spark, data_dir, uses_durations=False).user_title))
+        SM.recommend_titles(listens, keep=keep).write.mode("overwrite").parquet(f"{output}/titles.parquet")
+    return spark.read.parquet(f"{output}/titles.parquet")
 
 
 def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,25 @@ def test_recommendations_are_new_personal_and_complete(spark):
         assert scores == sorted(scores, reverse=True)
 
 
+@pytest.mark.parametrize("heavy", [3, 12, 1000])
+def test_recommendations_count_every_heard_title(spark, heavy):
+    rng = random.Random(3)
+    titles = [chr(ord("0") + i) for i in range(90)]
+    heard = {f"u{i}": "".join(rng.sample(titles[: rng.choice([30, 90])], rng.choice([1, 2, 3, 8, 25]))) for i in range(40)}
+    users = {title: {user for user in heard if title in heard[user]} for title in titles}
+    got = {user: [] for user in heard}
+    for row in recommend_titles(_listens(spark, heard), 10, heavy).orderBy(S.USER, "rank").collect():
+        got[row[S.USER]].append((row[S.TITLE], row.score))
+    for user, own in heard.items():
+        scores = {
+            title: sum(len(users[title] & users[h]) / len(users[title] | users[h]) for h in own) + 0.1 * len(users[title]) / 40
+            for title in titles
+            if users[title] and title not in own
+        }
+        assert [score for _, score in got[user]] == pytest.approx(sorted(scores.values(), reverse=True)[:10])
+        assert all(score == pytest.approx(scores[title]) for title, score in got[user])
+
+
 def test_unknown_users_and_empty_tables_give_no_rows(spark):
     nobody = known_listens(spark.createDataFrame([(None, "A")], LISTENS))
     assert similar_titles(nobody).count() == 0 and recommend_titles(nobody).count() == 0
