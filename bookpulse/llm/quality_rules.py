@@ -3,7 +3,9 @@
 A reference describes how texts of a language are made up: the usual share of
 each byte class and of each common word. A text whose make-up is far from every
 reference, in Jensen-Shannon distance, is no prose of a known language: symbol
-noise, word lists, shouting. References are counted over the whole corpus.
+noise, word lists, shouting. References are counted over the whole corpus. Of a
+language with few texts no reference can be told from noise, so the plain limits
+alone decide about its texts.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ class Limits:
 class References:
     """Per language, the expected shares of byte classes and of common words (the last: all other words)."""
 
+    languages: frozenset[str]
     common: dict[bytes, int]
     classes: np.ndarray
     words: np.ndarray
@@ -106,7 +109,7 @@ def language_references(
         (F.col("is_class") == 1) | (F.col("place") <= words_per_language)
     ).collect()
     sizes = {row.lang: row.texts for row in found if row.is_class}
-    langs = sorted(lang for lang, n in sizes.items() if n >= min_documents) or sorted(sizes)
+    langs = sorted(lang for lang, n in sizes.items() if n >= min_documents)
     common = {word: i for i, word in enumerate(sorted({row.item for row in found if not row.is_class and row.lang in langs}))}
     classes, words = np.zeros((len(langs), len(CLASS_NAMES))), np.zeros((len(langs), len(common) + 1))
     for row in found:
@@ -115,7 +118,7 @@ def language_references(
             table[langs.index(row.lang), column] = row.share / sizes[row.lang]
     words[:, -1] = np.clip(1 - words.sum(axis=1), 0, 1)
     classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1e-9)
-    return References({word.encode(): i for word, i in common.items()}, classes, words)
+    return References(frozenset(langs), {word.encode(): i for word, i in common.items()}, classes, words)
 
 
 def check_quality(docs: DataFrame, references: References | None = None, limits: Limits = Limits()) -> DataFrame:
@@ -124,8 +127,9 @@ def check_quality(docs: DataFrame, references: References | None = None, limits:
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (too short, or too much of it repeated), kept,
     class_distance and word_distance (to the nearest language; 1 if there is no
-    reference). A NULL text has no words and fails; the language tag only
-    serves to build references, so a missing or wrong one does no harm.
+    reference). A text whose language tag has no reference is kept unless
+    base_failed. Every other text may be near any reference, so a wrong tag among
+    the known ones does no harm. A NULL text has no words and fails.
     """
     references = references or language_references(docs, limits.min_words)
     common, other = references.common, len(references.common)
@@ -149,14 +153,12 @@ def check_quality(docs: DataFrame, references: References | None = None, limits:
             )
             out["class_distance"] = js_distance(classes, references.classes)
             out["word_distance"] = js_distance(shares, references.words)
-            out["kept"] = (
-                ~out["base_failed"]
-                & (out["class_distance"] <= limits.max_class_distance)
-                & (out["word_distance"] <= limits.max_word_distance)
-            )
+            near = (out["class_distance"] <= limits.max_class_distance) & (out["word_distance"] <= limits.max_word_distance)
+            out["kept"] = ~out["base_failed"] & (near | ~batch["lang"].isin(references.languages).to_numpy())
             yield out
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+    texts = docs.select("doc_id", *(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "text")))
+    return texts.mapInPandas(
         judge,
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, kept boolean, class_distance double, word_distance double",

@@ -153,6 +153,15 @@ def test_quality_rules_count_words_lines_and_repeats(spark, empty):
     assert quality_rules.check_quality(empty).count() == 0
 
 
+def test_good_texts_of_a_rare_language_are_kept(spark):
+    rng = random.Random(2)
+    cyrillic = " ".join("".join(rng.choices("абвгдежиклмнопрст", k=rng.randint(2, 9))) for _ in range(90))  # made up
+    rows = [(i, _prose(i, 80), "xx") for i in range(30)] + [(30, cyrillic, "yy"), (31, "да " * 90, "yy"), (32, cyrillic, "xx")]
+    found = {row.doc_id: row for row in quality_rules.check_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found[30].kept and found[30].class_distance > 0.18
+    assert not found[31].kept and not found[32].kept and all(found[i].kept for i in range(30))
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(1).random((3000, 5))
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 3] > 0.3)).astype(float)
