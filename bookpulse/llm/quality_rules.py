@@ -64,32 +64,28 @@ def language_references(
 ) -> References:
     """References of the languages in `docs`, from all texts of at least `min_words` words.
 
-    Each batch of texts reports its sums per language, and those words that at
-    least `min_share` of its texts hold; so a common word's count is short by
-    that share at most, and the many rare words never leave their task.
+    The share of a byte class is its median over all texts of the language, since
+    a part of every corpus is the very noise to be found. For words, each batch of
+    texts reports its sums per language, and those words that at least `min_share`
+    of its texts hold; so a common word's count is short by that share at most, and
+    the many rare words never leave their task.
     Languages with fewer than `min_documents` texts get no reference of their
     own. What reaches the driver is bounded by languages times words.
     """
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, shares, held, classes = Counter(), defaultdict(Counter), defaultdict(Counter), defaultdict(list)
+            texts, shares, held, rows = Counter(), defaultdict(Counter), defaultdict(Counter), []
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 words = words_of(text)
                 if len(words) < min_words:
                     continue
                 texts[lang] += 1
-                classes[lang].append(byte_class_shares(text))
+                rows += [(lang, 1, str(i), float(x), 1) for i, x in enumerate(byte_class_shares(text))]
                 counts = Counter(words)
                 held[lang].update(counts.keys())
                 for word, n in counts.items():
                     shares[lang][word] += n / len(words)
-            # The median texts' make-up, since a part of every corpus is the very noise to be found.
-            rows = [
-                (lang, 1, str(i), float(x) * n, n)
-                for lang, n in texts.items()
-                for i, x in enumerate(np.median(classes[lang], axis=0))
-            ]
             rows += [
                 (lang, 0, word.decode("utf-8", "replace"), shares[lang][word], n)
                 for lang in texts
@@ -102,7 +98,11 @@ def language_references(
         docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
         .mapInPandas(sums, "lang string, is_class int, item string, share double, texts long")
         .groupBy("lang", "is_class", "item")
-        .agg(F.sum("share").alias("share"), F.sum("texts").alias("texts"))
+        .agg(
+            F.sum("share").alias("share"),
+            F.percentile_approx(F.when(F.col("is_class") == 1, F.col("share")), 0.5).alias("median"),
+            F.sum("texts").alias("texts"),
+        )
     )
     by_count = Window.partitionBy("lang", "is_class").orderBy(F.desc("texts"), "item")
     found = counted.withColumn("place", F.row_number().over(by_count)).where(
@@ -114,8 +114,10 @@ def language_references(
     classes, words = np.zeros((len(langs), len(CLASS_NAMES))), np.zeros((len(langs), len(common) + 1))
     for row in found:
         if row.lang in langs:
-            table, column = (classes, int(row.item)) if row.is_class else (words, common[row.item])
-            table[langs.index(row.lang), column] = row.share / sizes[row.lang]
+            if row.is_class:
+                classes[langs.index(row.lang), int(row.item)] = row.median
+            else:
+                words[langs.index(row.lang), common[row.item]] = row.share / sizes[row.lang]
     words[:, -1] = np.clip(1 - words.sum(axis=1), 0, 1)
     classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1e-9)
     return References(frozenset(langs), {word.encode(): i for word, i in common.items()}, classes, words)

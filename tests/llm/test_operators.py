@@ -162,6 +162,13 @@ def test_good_texts_of_a_rare_language_are_kept(spark):
     assert not found[31].kept and not found[32].kept and all(found[i].kept for i in range(30))
 
 
+def test_references_do_not_depend_on_partitions(spark):
+    rows = [(i, _prose(i, 80) + " ###" * (i % 7), "xx") for i in range(31)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole, split = (quality_rules.language_references(frame.repartition(n)).classes for n in (1, 31))
+    assert np.array_equal(whole, split)
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(1).random((3000, 5))
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 3] > 0.3)).astype(float)
