@@ -70,6 +70,33 @@ def select_paths(shingles: np.ndarray, level: int, runs: int, similarity: float)
     return shingles[chosen]
 
 
+def runs_for(recall: float) -> int:
+    """Runs after which similar sets share a chosen shingle at every level, but for a chance of 1 - recall at most."""
+    return math.ceil(math.log(LEVELS / (1 - recall)))
+
+
+def least_agreement(similarity: float, runs: int, recall: float) -> float:
+    """The part of the larger choice of shingles that two sets must share to be worth comparing.
+
+    The hardest pair to find is a long text at the very similarity that is contained in
+    another. The shingles both choose, and those only one of them chooses, are then
+    Poisson distributed. The limit is the highest at which such a pair is lost, here or
+    because no choice is shared at some level, with a chance of 1 - recall at most.
+    """
+    counts = np.arange(200)
+    logs = np.cumsum(np.log(np.maximum(counts, 1)))
+
+    def chances(mean: float) -> np.ndarray:
+        return np.exp(counts * math.log(max(mean, 1e-300)) - mean - logs)
+
+    shared, single = chances(runs)[1:], np.minimum(1, np.cumsum(chances(runs * (1 / similarity - 1))))
+    for ratio in np.arange(0, 100, 0.25):  # chosen by one set only, for each shared one
+        allowed = np.minimum(counts[1:] * ratio, counts[-1]).astype(int)
+        if LEVELS * math.exp(-runs) + shared @ (1 - single[allowed] ** 2) <= 1 - recall:
+            return 1 / (1 + ratio)
+    return 0.0
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
     """Batches of rows sorted by a column, cut so that each of its groups is in one batch."""
     rest: list[pd.DataFrame] = []
@@ -126,16 +153,20 @@ def _groups(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
         start = end
 
 
-def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _likely(agreement: float):
     """Of each bucket, the sets with a partner whose chosen shingles agree well enough to be worth comparing."""
-    for batch in whole_groups(batches, "bucket"):
-        kept = [batch.iloc[:0]]
-        for group in _groups(batch):
-            chosen = [np.asarray(row[0]) for row in group["chosen"]]
-            sizes = np.array([len(row) for row in chosen])
-            alike = shared_counts(chosen) >= 0.3 * np.maximum(sizes[:, None], sizes)
-            kept.append(group[(alike & _first_meeting(group)).any(axis=1)])
-        yield pd.concat(kept)
+
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in whole_groups(batches, "bucket"):
+            kept = [batch.iloc[:0]]
+            for group in _groups(batch):
+                chosen = [np.asarray(row[0]) for row in group["chosen"]]
+                sizes = np.array([len(row) for row in chosen])
+                alike = shared_counts(chosen) >= agreement * np.maximum(sizes[:, None], sizes) - 1e-6
+                kept.append(group[(alike & _first_meeting(group)).any(axis=1)])
+            yield pd.concat(kept)
+
+    return likely
 
 
 def _compare(similarity: float):
@@ -238,7 +269,8 @@ def find_near_duplicates(
     connect. NULL texts and texts without words are linked to nothing. Repeated
     doc_ids are documents of their own that share a number.
     """
-    runs = math.ceil(-math.log(1 - recall))
+    runs = runs_for(recall)
+    agreement = least_agreement(similarity, runs, recall)
 
     @F.pandas_udf("digest binary, chosen array<array<long>>")
     def profile(texts: pd.Series) -> pd.DataFrame:
@@ -260,7 +292,7 @@ def find_near_duplicates(
     buckets = buckets.withColumn("chosen", F.slice("chosen", 1, F.size("path")))  # no deeper level is compared
     schema = "bucket long, path array<long>, side int, rep long, copies long, chosen array<array<long>>"
     ordered = buckets.select("bucket", "path", "side", "rep", "copies", "chosen").repartition("bucket")
-    likely = checkpointed(ordered.sortWithinPartitions("bucket").mapInPandas(_likely, schema))
+    likely = checkpointed(ordered.sortWithinPartitions("bucket").mapInPandas(_likely(agreement), schema))
     texts = docs.select(F.col("doc_id").alias("rep"), text.alias("text"))
     compared = checkpointed(
         likely.join(texts, "rep")

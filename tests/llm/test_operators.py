@@ -135,6 +135,12 @@ def test_near_duplicates_equal_brute_force(spark, bucket_limit):
     assert {row.doc_id: (row.class_id, row.n_links) for row in found} == {i: (classes[i], len(links[i])) for i in links}
 
 
+def test_a_long_text_contained_in_another_is_found(spark):
+    words = [f"w3180x{i}" for i in range(504)]  # made up; these two choose few shingles in common
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:404]))], "doc_id long, text string")
+    assert [row.n_links for row in near_duplicates.find_near_duplicates(frame).collect()] == [1, 1]
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     roots = {row.node: row.root for row in near_duplicates.connected(edges).collect()}
