@@ -30,6 +30,10 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as part of a page's text.
 HIDDEN = frozenset("script style noscript template svg math head title iframe object select textarea button option".split())
+# Elements that can stand in a page's head; any other, or text, begins the body.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
+# Drawings and formulas, where a closing slash ends an element.
+FOREIGN = frozenset(("svg", "math"))
 # A start tag of the key ends an open element of the value.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -91,7 +95,13 @@ class _Builder(HTMLParser):
                 self.nodes.pop()
         del self.open[down_to:]
 
+    def _leave_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag == "br":
             self.run.append(" ")
         if tag in VOID or tag in ("html", "body"):
@@ -112,7 +122,10 @@ class _Builder(HTMLParser):
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # in HTML the closing slash means nothing
+        self.handle_starttag(tag, attrs)
+        # In HTML the closing slash means nothing, save within drawings and formulas.
+        if self.open[-1][0] == tag and any(name in FOREIGN for name, _ in self.open):
+            self._close(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -123,6 +136,8 @@ class _Builder(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._leave_head()
         if not self.hidden:
             self.run.append(data)
             node = self.nodes[-1]

@@ -243,3 +243,19 @@ def test_main_text_leaves_out_everything_else(spark):
     found = {row.page_id: row for row in main_text.extract_pages(frame).collect()}
     assert found[1].text == "Head & line\n\nFirst bold part more\n\nSecond one" and found[1].n_chars == len(found[1].text)
     assert found[2].text == found[4].text == "" and len(found) == 4
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><title>T</title><meta charset=utf-8><body>",
+        "<head><title>T</title><noscript><img src=x></noscript><style>p{}</style>",
+        "<head><title>T</title></head><body><p>Drawn <svg/> here",
+        "<head><title>T</title></head><body><svg><path d=''/><title/><g/></svg><math/>",
+    ],
+)
+def test_pages_may_leave_out_end_tags(start):
+    # Made-up pages.
+    blocks = [text for _, text in main_text.parse_page(f"<html>{start}<article><p>The article</article>").blocks]
+    assert blocks[-1] == "The article" and "T" not in blocks and ("here" in blocks) == ("here" in start)
+    assert [text for _, text in main_text.parse_page("<head><title>T</title>Bare text").blocks] == ["Bare text"]
