@@ -1,7 +1,8 @@
 """The corpus operators applied to the tables of a data folder.
 
-Each function takes (spark, data folder), reads `documents`, `labels` or
-`pages` in full and returns one row per document or page.
+Each function takes (spark, data folder) and reads `documents`, `labels`, `pages`,
+`benchmark` or `embeddings` in full. It returns one row per document, page or vector,
+`whitened_vectors` one per vector and component.
 """
 
 from __future__ import annotations
@@ -11,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.llm import byte_bpe, exact_dedup, main_text, near_duplicates, quality_classifier, quality_rules, repeated_passages, source_mix, toxicity, warc
+from bookpulse.llm import (
+    byte_bpe,
+    exact_dedup,
+    main_text,
+    near_duplicates,
+    near_vectors,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    source_mix,
+    target_sampling,
+    toxicity,
+    warc,
+    whitening,
+)
 from bookpulse.llm.common import new_folder
 
 ARCHIVE_DATE = "2024-12-01T00:00:00Z"
@@ -90,3 +105,18 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier one holds."""
     cut = repeated_passages.cut_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document scored by its likeness to the benchmark texts, and the quarter drawn by these scores ranked."""
+    return target_sampling.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding, how many others lie close to it and the group they form."""
+    return near_vectors.link_vectors(_table(spark, folder, "embeddings"))
