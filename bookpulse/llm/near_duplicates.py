@@ -4,9 +4,9 @@ Candidates come from chosen paths. In each of several runs a set keeps those of
 its shingles that a seeded hash selects, about 1 / (similarity * size) of them,
 so two similar sets share a selected shingle with good odds in every run, and
 the number of runs follows from the recall asked for. Sets with a shared shingle
-form a bucket. Buckets above `bucket_limit` are split on further shared shingles,
-level by level; small ones are compared set by set. A bucket that stays large,
-because its sets are alike, is compared in blocks.
+form a bucket. Buckets above `bucket_limit` are split on a few further shingles,
+chosen anew for each bucket; small ones are compared set by set. A bucket that
+further shingles don't make smaller, because its sets are alike, is compared in blocks.
 
 Equal sets are one class and take part once. A pair that shares several buckets
 counts in the first only, so links are added up without listing pairs.
@@ -28,6 +28,12 @@ from bookpulse.llm.common import checkpointed
 from bookpulse.llm.text_stats import words_of
 
 LEVELS = 3
+# Shared shingles on which two similar sets in a large bucket are expected to stay together.
+SPLITS = 3
+# Shingles a set keeps for splitting buckets, as far as it has them.
+POOL = 32
+# Part of a bucket that may share a further shingle before the bucket's sets count as alike.
+ALIKE = 0.8
 SHINGLE_WORDS = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,22 +63,30 @@ class Shingler:
         return np.unique(shingles)
 
 
-def select_paths(shingles: np.ndarray, level: int, runs: int, similarity: float) -> np.ndarray:
-    """The shingles that a set chooses at a level, over all runs."""
+def select_paths(shingles: np.ndarray, runs: int, similarity: float, expected: int = 1) -> np.ndarray:
+    """The shingles that a set chooses over all runs, about `expected` / similarity in each."""
     if not len(shingles):
         return shingles
-    limit = np.uint64(min(2**64 - 1, int(2**64 / (similarity * len(shingles)))))
+    limit = np.uint64(min(2**64 - 1, int(2**64 * expected / (similarity * len(shingles)))))
     chosen = np.zeros(len(shingles), bool)
     for run in range(runs):
-        mixed = (shingles ^ np.uint64(0xA24BAED4963EE407 * (level * 1000 + run + 1) % 2**64)) * FACTOR
+        mixed = (shingles ^ np.uint64(0xA24BAED4963EE407 * (expected * 1000 + run + 1) % 2**64)) * FACTOR
         mixed = (mixed ^ (mixed >> np.uint64(32))) * FACTOR
         chosen |= mixed ^ (mixed >> np.uint64(29)) <= limit
     return shingles[chosen]
 
 
+def parted() -> float:
+    """The chance that splitting a large bucket, level by level, parts two similar sets."""
+    chance = 0.0
+    for _ in range(LEVELS - 1):
+        chance = math.exp(-SPLITS * (1 - chance))
+    return chance
+
+
 def runs_for(recall: float) -> int:
-    """Runs after which similar sets share a chosen shingle at every level, but for a chance of 1 - recall at most."""
-    return math.ceil(math.log(LEVELS / (1 - recall)))
+    """Runs after which similar sets still share a bucket, even if all were split, but for half the chance of 1 - recall."""
+    return math.ceil(math.log(2 / (1 - recall)) / (1 - parted()))
 
 
 def least_agreement(similarity: float, runs: int, recall: float) -> float:
@@ -81,7 +95,7 @@ def least_agreement(similarity: float, runs: int, recall: float) -> float:
     The hardest pair to find is a long text at the very similarity that is contained in
     another. The shingles both choose, and those only one of them chooses, are then
     Poisson distributed. The limit is the highest at which such a pair is lost, here or
-    because no choice is shared at some level, with a chance of 1 - recall at most.
+    because it shares no bucket, with a chance of 1 - recall at most.
     """
     counts = np.arange(200)
     logs = np.cumsum(np.log(np.maximum(counts, 1)))
@@ -92,7 +106,7 @@ def least_agreement(similarity: float, runs: int, recall: float) -> float:
     shared, single = chances(runs)[1:], np.minimum(1, np.cumsum(chances(runs * (1 / similarity - 1))))
     for ratio in np.arange(0, 100, 0.25):  # chosen by one set only, for each shared one
         allowed = np.minimum(counts[1:] * ratio, counts[-1]).astype(int)
-        if LEVELS * math.exp(-runs) + shared @ (1 - single[allowed] ** 2) <= 1 - recall:
+        if math.exp(-runs * (1 - parted())) + shared @ (1 - single[allowed] ** 2) <= 1 - recall:
             return 1 / (1 + ratio)
     return 0.0
 
@@ -131,12 +145,9 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _first_meeting(group: pd.DataFrame) -> np.ndarray:
-    """Which pairs of a bucket's sets meet here first: they share no smaller path at any level that led here."""
-    first = np.ones((len(group), len(group)), bool)
+    """Which pairs of a bucket's sets meet here first: they share no smaller path."""
     path = group["path"].iloc[0]
-    for level, token in enumerate(path):
-        chosen = [np.asarray(row[level]).astype(np.int64) for row in group["chosen"]]
-        first &= shared_counts([row[row < token] for row in chosen]) == 0
+    first = shared_counts([paths[paths < path] for paths in map(np.asarray, group["paths"])]) == 0
     sides = group["side"].to_numpy()
     if sides.any():  # a pair of blocks: only pairs across, or within the block that is compared with itself
         first &= (sides[:, None] != sides) | (sides[:, None] == 3)
@@ -160,7 +171,7 @@ def _likely(agreement: float):
         for batch in whole_groups(batches, "bucket"):
             kept = [batch.iloc[:0]]
             for group in _groups(batch):
-                chosen = [np.asarray(row[0]) for row in group["chosen"]]
+                chosen = [np.asarray(row) for row in group["chosen"]]
                 sizes = np.array([len(row) for row in chosen])
                 alike = shared_counts(chosen) >= agreement * np.maximum(sizes[:, None], sizes) - 1e-6
                 kept.append(group[(alike & _first_meeting(group)).any(axis=1)])
@@ -193,30 +204,36 @@ def _compare(similarity: float):
     return compare
 
 
-def _buckets(reps: DataFrame, bucket_limit: int) -> DataFrame:
-    """Sets by bucket: bucket (a number), path, side, rep. Single sets are left out."""
-    key = F.xxhash64("path", "block").alias("bucket")
-    rows = reps.select("rep", F.explode(F.col("chosen")[0]).alias("token")).select("rep", F.array("token").alias("path"))
-    parts = []
+def _paths(classes: DataFrame, bucket_limit: int) -> DataFrame:
+    """The paths on which sets are compared: rep, path (a number) and n, the sets that share it, two at least."""
+    rows = classes.select("rep", F.explode("chosen").alias("path"), F.lit(None).cast("long").alias("parent"))
+    settled = []
     for level in range(1, LEVELS + 1):
         counts = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
-        sized = rows.join(counts, "path")
-        small = sized.where(F.col("n") <= bucket_limit)
-        parts.append(small.select("rep", "path", F.lit(0).alias("block"), F.lit(0).alias("side")))
-        rows = sized.where(F.col("n") > bucket_limit)
-        if level < LEVELS:
-            further = reps.select("rep", F.col("chosen")[level].alias("tokens"))
-            rows = rows.join(further, "rep").select("rep", "path", F.explode("tokens").alias("token"))
-            rows = checkpointed(rows.select("rep", F.array_append("path", F.col("token")).alias("path")))
-            if rows.isEmpty():
-                break
-    # What no shared shingle splits is dealt into blocks; each two blocks meet in a bucket of their own.
-    if not rows.isEmpty():
-        parts.append(_blocks(rows, bucket_limit))
-    joined = parts[0]
-    for part in parts[1:]:
+        sized = checkpointed(rows.join(counts, "path"))
+        final = (F.col("n") <= bucket_limit) | F.coalesce(F.col("n") > ALIKE * F.col("parent"), F.lit(False)) | F.lit(level == LEVELS)
+        settled.append(sized.where(final).select("rep", "path", "n"))
+        large = sized.where(~final)
+        if level == LEVELS or large.isEmpty():
+            break
+        # A shingle's hash with the path decides, so that every bucket is split on other shingles.
+        further = F.filter("pool", lambda s: F.pmod(F.xxhash64(s, "path"), F.lit(1_000_000)) < F.col("rate") * 1_000_000)
+        rows = large.join(classes.select("rep", "pool", "rate"), "rep").select(
+            "rep", "path", F.explode(further).alias("token"), F.col("n").alias("parent")
+        )
+        rows = rows.select("rep", F.xxhash64("path", "token").alias("path"), "parent")
+    joined = settled[0]
+    for part in settled[1:]:
         joined = joined.unionByName(part)
-    return joined.select(key, "path", "side", "rep")
+    return checkpointed(joined)
+
+
+def _buckets(paths: DataFrame, bucket_limit: int) -> DataFrame:
+    """Sets by bucket: bucket (a number), path, side, rep."""
+    small = paths.where(F.col("n") <= bucket_limit).select("rep", "path", F.lit(0).alias("block"), F.lit(0).alias("side"))
+    # Large buckets are dealt into blocks; each two blocks meet in a bucket of their own.
+    dealt = small.unionByName(_blocks(paths.where(F.col("n") > bucket_limit), bucket_limit))
+    return dealt.select(F.xxhash64("path", "block").alias("bucket"), "path", "side", "rep")
 
 
 def _blocks(rows: DataFrame, bucket_limit: int) -> DataFrame:
@@ -266,36 +283,46 @@ def find_near_duplicates(
 
     n_links counts the other documents at or above the similarity, exact copies
     included; class_id is the smallest doc_id of all documents that such links
-    connect. NULL texts and texts without words are linked to nothing. Repeated
-    doc_ids are documents of their own that share a number.
+    connect. NULL texts and texts without words are linked to nothing. Repeated rows
+    count as documents of their own; different texts under one doc_id share their links.
     """
     runs = runs_for(recall)
     agreement = least_agreement(similarity, runs, recall)
 
-    @F.pandas_udf("digest binary, chosen array<array<long>>")
+    @F.pandas_udf("digest binary, chosen array<long>, pool array<long>, rate double")
     def profile(texts: pd.Series) -> pd.DataFrame:
         shingle, rows = Shingler(), []
         for text in texts:
             shingles = shingle(text)
-            chosen = [select_paths(shingles, level, runs, similarity).astype(np.int64) for level in range(LEVELS)]
-            rows.append((hashlib.md5(shingles).digest() if len(shingles) else None, chosen))
-        return pd.DataFrame(rows, columns=["digest", "chosen"])
+            chosen, pool = select_paths(shingles, runs, similarity), select_paths(shingles, 1, similarity, POOL)
+            rate = SPLITS / min(POOL, similarity * max(len(shingles), 1))
+            digest = hashlib.md5(shingles).digest() if len(shingles) else None
+            rows.append((digest, chosen.astype(np.int64), pool.astype(np.int64), rate))
+        return pd.DataFrame(rows, columns=["digest", "chosen", "pool", "rate"])
 
     text = F.coalesce("text", F.lit(""))
-    profiles = checkpointed(docs.select("doc_id", profile(text).alias("p")).select("doc_id", "p.digest", "p.chosen"))
+    profiles = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), profile(text).alias("p"))
+    profiles = checkpointed(profiles.select("doc_id", "text_hash", "p.*"))
+    first = F.min_by(F.struct("text_hash", "chosen", "pool", "rate"), F.struct("doc_id", "text_hash"))
     classes = checkpointed(
         profiles.where("digest is not null and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("chosen").alias("chosen"))
+        .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), first.alias("first"))
+        .select("digest", "rep", "copies", "first.*")
     )
-    buckets = _buckets(classes, bucket_limit).join(classes.select("rep", "copies", "chosen"), "rep")
-    buckets = buckets.withColumn("chosen", F.slice("chosen", 1, F.size("path")))  # no deeper level is compared
-    schema = "bucket long, path array<long>, side int, rep long, copies long, chosen array<array<long>>"
-    ordered = buckets.select("bucket", "path", "side", "rep", "copies", "chosen").repartition("bucket")
+    paths = _paths(classes, bucket_limit)
+    known_paths = paths.groupBy("rep").agg(F.collect_set("path").alias("paths"))
+    sets = classes.select("rep", "text_hash", "copies", "chosen").join(known_paths, "rep")
+    buckets = _buckets(paths, bucket_limit).join(sets, "rep")
+    schema = "bucket long, path long, side int, rep long, text_hash long, copies long, chosen array<long>, paths array<long>"
+    ordered = buckets.select("bucket", "path", "side", "rep", "text_hash", "copies", "chosen", "paths").repartition("bucket")
     likely = checkpointed(ordered.sortWithinPartitions("bucket").mapInPandas(_likely(agreement), schema))
-    texts = docs.select(F.col("doc_id").alias("rep"), text.alias("text"))
+    # One text for each set, however often its row is repeated.
+    key = ["rep", "text_hash"]
+    texts = docs.select(F.col("doc_id").alias("rep"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    texts = texts.join(likely.select(*key), key, "left_semi").groupBy(*key).agg(F.first("text").alias("text"))
     compared = checkpointed(
-        likely.join(texts, "rep")
+        likely.drop("chosen").join(texts, key)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInPandas(_compare(similarity), "rep long, links long, root long")
@@ -316,7 +343,6 @@ def find_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, that with the smallest doc_id, with all its columns."""
-    kept = find_near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("kept_id")
-    )
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = find_near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    kept = kept.select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
