@@ -20,17 +20,18 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.llm.common import checkpointed
 from bookpulse.llm.near_duplicates import connected, whole_groups
 
 # Vectors that a cell holds on average, and the most centroids of a codebook.
-CELL_SIZE = 64
+CELL_SIZE = 500
 MOST_CENTROIDS = 1024
-# Vectors per centroid to learn a codebook from, so at most 32 times MOST_CENTROIDS are brought together.
+# About how many vectors the codebooks are learned from: so many per centroid, and LEAST_SAMPLE at least.
 SAMPLE_PER_CENTROID = 32
+LEAST_SAMPLE = 10_000
 # Tries at finding the crowds of a cell.
 PIVOTS = 8
 # Angles are compared with this much room for rounding; what lies within is compared in full.
@@ -112,13 +113,10 @@ def _dot(a: Column, b: Column) -> Column:
 
 def _balls(placed: DataFrame, cell_limit: int, angle: float) -> DataFrame:
     """Members of balls in crowded cells: node, ball (its smallest node), centre and distance from it as an angle."""
-    crowded = placed.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > cell_limit).select("cell")
-    inside = placed.join(crowded, "cell")
-    place = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("node"), "node"))
-    pivots = inside.select("cell", "node", "unit").withColumn("place", place).where(F.col("place") <= PIVOTS)
-    pivots = pivots.groupBy("cell").agg(F.collect_list(F.struct("place", "unit")).alias("pivots"))
+    drawn = [F.struct(F.lit(i).alias("place"), F.min_by("unit", F.xxhash64("node", F.lit(i))).alias("unit")) for i in range(PIVOTS)]
+    pivots = placed.groupBy("cell").agg(F.count("*").alias("n"), F.array(*drawn).alias("pivots")).where(F.col("n") > cell_limit)
     nearest = F.array_max(F.transform("pivots", lambda p: F.struct(_dot(p["unit"], F.col("unit")).alias("cosine"), p["place"].alias("place"))))
-    near = inside.join(pivots, "cell").select("cell", "node", "unit", nearest.alias("near"))
+    near = placed.join(pivots, "cell").select("cell", "node", "unit", nearest.alias("near"))
     near = checkpointed(near.where(F.col("near.cosine") >= np.cos(angle)).select("cell", "node", "unit", "near.place"))
     # The middle of the vectors near a pivot is closer to all of them than the pivot is.
     middle = near.groupBy("cell", "place").agg(vector_to_array(Summarizer.mean(array_to_vector("unit"))).alias("centre"))
@@ -168,9 +166,11 @@ def _compare(similarity: float):
         a, b = asking["item"].to_numpy(), asked["item"].to_numpy()
         cosines = np.stack(asking["unit"]) @ np.stack(asked["unit"]).T
         width = asking["radius"].to_numpy()[:, None] + asked["radius"].to_numpy()
-        turned = np.arccos(np.clip(cosines, -1, 1))
-        linked = np.where(width > 0, turned + width <= angle - ROUNDING, cosines >= similarity)
-        unsure = (width > 0) & ~linked & (turned - width <= angle + ROUNDING)
+        linked, round_ = cosines >= similarity, np.nonzero(width)
+        turned = np.arccos(np.clip(cosines[round_], -1, 1))
+        linked[round_] = turned + width[round_] <= angle - ROUNDING
+        unsure = np.zeros_like(linked)
+        unsure[round_] = ~linked[round_] & (turned - width[round_] <= angle + ROUNDING)
         # Two that visit each other's cells meet twice, and then count where the smaller one asks.
         for i, j in zip(*np.nonzero((linked | unsure) & (a[:, None] >= b))):
             home = asking["visits"].iat[i]
@@ -225,7 +225,7 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.
 
     filled = F.concat(F.col("embedding").cast("array<double>"), F.array_repeat(F.lit(0.0), F.lit(size) - F.size("embedding")))
     centroids = int(np.clip(round((count / CELL_SIZE) ** 0.5), 1, MOST_CENTROIDS))
-    chosen = F.pmod(F.xxhash64("embedding"), F.lit(count)) < max(SAMPLE_PER_CENTROID * centroids, 2000)
+    chosen = F.pmod(F.xxhash64("embedding"), F.lit(count)) < max(SAMPLE_PER_CENTROID * centroids, LEAST_SAMPLE)
     rows = distinct.where(chosen).select(filled.alias("v")).toPandas()["v"]
     if rows.empty:
         rows = distinct.limit(1).select(filled.alias("v")).toPandas()["v"]
