@@ -21,51 +21,14 @@ SELECT puid, main_content_id,
 FROM enriched
 GROUP BY puid, main_content_id"""
 
-_USER_GENRE_BODY = f"""
-ucm AS ({_USER_CONTENT_BODY}),
-ug AS (
-  SELECT x.puid, x.genre,
-         sum(x.hours) AS total_hours,
-         count(*) AS sessions_count,
-         count(DISTINCT CASE WHEN u.is_completed = 1 THEN x.main_content_id END) AS completed_count,
-         count(DISTINCT CASE WHEN x.adult_content_flg THEN x.main_content_id END) AS adult_count,
-         count(DISTINCT CASE WHEN x.kids_content_flg THEN x.main_content_id END) AS kids_count
-  FROM exploded x JOIN ucm u ON x.puid = u.puid AND x.main_content_id = u.main_content_id
-  GROUP BY x.puid, x.genre
-),
-ugm AS (
-  SELECT puid, genre, total_hours, sessions_count, completed_count,
-         CAST(row_number() OVER (PARTITION BY puid ORDER BY round(total_hours, 6) DESC, genre ASC) AS INTEGER)
-           AS genre_rank,
-         adult_count, kids_count
-  FROM ug
-)"""
-
+_GENRE_HOURS = "SELECT puid, genre, sum(hours) AS total_hours FROM exploded WHERE puid IS NOT NULL GROUP BY ALL"
 
 USER_CONTENT_MART_SQL = with_base(_USER_CONTENT_BODY)
 
-USER_GENRE_MART_SQL = with_base(f", {_USER_GENRE_BODY.strip()}\nSELECT * FROM ugm")
-
 RANK_WITHIN_USER_SQL = with_base(
-    f", {_USER_GENRE_BODY.strip()}\nSELECT puid, genre, total_hours, genre_rank FROM ugm"
-)
-
-CONTENT_MART_SQL = with_base(
-    f""", ucm AS ({_USER_CONTENT_BODY}),
-users AS (
-  SELECT count(DISTINCT puid) + max(CASE WHEN puid IS NULL THEN 1 ELSE 0 END) AS u FROM enriched
-),
-completion AS (
-  SELECT main_content_id, 100 * avg(finished_percent) AS avg_finished_percent FROM ucm GROUP BY main_content_id
-)
-SELECT e.main_content_id,
-       count(DISTINCT e.puid) AS unique_users,
-       sum(e.hours) AS total_hours,
-       any_value(c.avg_finished_percent) AS avg_finished_percent,
-       count(DISTINCT e.usage_platform_ru) AS platforms_count,
-       count(DISTINCT e.puid) / any_value(users.u) AS popularity
-FROM enriched e JOIN completion c ON e.main_content_id = c.main_content_id CROSS JOIN users
-GROUP BY e.main_content_id"""
+    f""", genre_hours AS ({_GENRE_HOURS})
+SELECT *, CAST(row_number() OVER (PARTITION BY puid ORDER BY round(total_hours, 6) DESC, genre) AS INTEGER) AS genre_rank
+FROM genre_hours"""
 )
 
 DAILY_USER_MART_SQL = with_base(
@@ -87,8 +50,8 @@ FROM enriched e JOIN ucm u ON e.puid = u.puid AND e.main_content_id = u.main_con
 
 
 def _mart_ctes() -> str:
-    """All five marts as CTEs named ucm, ugm, um, cm and dum."""
-    return f""", {_USER_GENRE_BODY.strip()},
+    """What the totals of the five marts need, as CTEs named ucm, ugm, um, cm and dum."""
+    return f""", ucm AS ({_USER_CONTENT_BODY}), ugm AS ({_GENRE_HOURS}),
 um AS (SELECT puid, sum(hours) AS total_hours FROM enriched GROUP BY puid),
 cm AS (SELECT main_content_id, sum(hours) AS total_hours FROM enriched GROUP BY main_content_id),
 dum AS (

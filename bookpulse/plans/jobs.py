@@ -18,14 +18,20 @@ from pyspark.sql import functions as F
 
 from bookpulse import schema as S
 from bookpulse.functions.columns import weekday_label as day_name
+from bookpulse.operators import audience as A
 from bookpulse.operators import catalog as C
 from bookpulse.operators import enrich as E
 from bookpulse.operators import forecast as FC
+from bookpulse.operators import history as H
+from bookpulse.operators import paths as PT
 from bookpulse.operators import quality as Q
 from bookpulse.operators import reports as R
+from bookpulse.operators import search as SE
 from bookpulse.operators import segments as SG
 from bookpulse.operators import sessions as P
+from bookpulse.operators import shifts as SH
 from bookpulse.operators import similarity as SM
+from bookpulse.operators import training as TR
 from bookpulse.operators import upsert as U
 from bookpulse.operators.marts import MartBuilder
 from bookpulse.operators.ranking import rank_within_user as _rank_within_user
@@ -36,6 +42,7 @@ from bookpulse.sources.parquet import read_catalog, read_sessions, scan_inputs,
 from bookpulse.sources.sinks import job_folder, kept_on_disk, read_back_summary, subset_summary
 from bookpulse.sources.sinks import write_marts as sink_write_marts
 from bookpulse.streaming import sessions as ST
+from bookpulse.streaming.alerts import IDLE_DAYS, alert_idle_users
 
 # Dates used when a date-range job is run without explicit bounds: the two
 # middle weeks of the business period.
@@ -381,6 +388,47 @@ def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.geo_report(clean, MartBuilder.for_sessions(clean, _clean_catalog(catalog, uses_durations=False)))
 
 
+def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known user: the longest run of consecutive active days and the one that still lasts."""
+    return A.listening_streaks(A.known_days(_marts(spark, data_dir, uses_durations=False)))
+
+
+def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, users and hours by platform, place, weekday and content type, with every subtotal."""
+    sessions, catalog = load(spark, data_dir)
+    return A.activity_cube(P.clean_sessions(sessions), _clean_catalog(catalog, uses_durations=False))
+
+
+def listeners_by_period(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Different listeners of every period between two days, from one small summary per day.
+
+    The summaries are written to `output_path`; those of other days that lie there stay and count too.
+    """
+    path = output_path or _new_folder(spark, "listeners_by_period")
+    A.write_day_summaries(A.known_days(_marts(spark, data_dir, uses_durations=False)), path)
+    return A.listeners_by_period(spark, path)
+
+
+def abandonment_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far into audiobooks, books and comics users get before they give up."""
+    return A.abandonment_by_type(_marts(spark, data_dir))
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a title's daily hours moved to a lastingly different level."""
+    return SH.demand_shifts(_marts(spark, data_dir, uses_durations=False))
+
+
+# Searches made when none are given.
+DEFAULT_SEARCHES = ("Тихий сад", "старый ДРАКОН. Том 2", "поезд на северный остров")
+
+
+def title_search(spark: SparkSession, data_dir: str, queries: list[str] | tuple[str, ...] = DEFAULT_SEARCHES) -> DataFrame:
+    """The ten titles whose names match each search best."""
+    searches = spark.createDataFrame([(query,) for query in queries], "query string")
+    return SE.search_titles(read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE)), searches)
+
+
 # -- models of users and titles -----------------------------------------------------------
 
 
@@ -403,6 +451,25 @@ def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.activity_forecast(_marts(spark, data_dir, uses_durations=False).daily_user_mart)
 
 
+def title_paths(spark: SparkSession, data_dir: str, min_share: float = PT.MIN_SHARE) -> DataFrame:
+    """Orders in which many users start one title after another."""
+    started = _marts(spark, data_dir, uses_durations=False).activity.where(
+        F.col(S.USER).isNotNull() & F.col("session_date").isNotNull()
+    )
+    catalog = read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE))
+    first = started.groupBy(S.USER, S.TITLE).agg(F.min("session_date").alias("first_date"))
+    return PT.title_paths(first.join(catalog, S.TITLE, "left_semi"), min_share)
+
+
+DEFAULT_CUTOFF = "2024-11-23"
+
+
+def return_training_set(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Every title a user started up to the cutoff day, with what was known then and whether they returned."""
+    sessions, catalog = load(spark, data_dir)
+    return TR.return_training_set(P.clean_sessions(sessions), _clean_catalog(catalog), cutoff)
+
+
 def user_segments(spark: SparkSession, data_dir: str, k: int = 5, output_path: str | None = None) -> DataFrame:
     """Each known user's segment, 1 to k; also writes `segments.parquet`, users and mean habits per segment."""
     output = (output_path or job_folder(spark, "user_segments", _input_key(data_dir))).rstrip("/")
@@ -428,6 +495,11 @@ def _input_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+def _new_folder(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one run of a job."""
+    return job_folder(spark, job, uuid.uuid4().hex)
+
+
 def _output(spark: SparkSession, job: str, output_path: str | None, data_dir: str) -> str:
     """The given output folder, or the job's own folder for this input under the shared folder."""
     if output_path is not None:
@@ -611,24 +683,37 @@ def increment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Bring the published marts up to date with the later delivery.
 
-    The marts are first published from the stored sessions when the output
-    folder holds none; the delivery is then recorded in the session store's
-    log and only the rows it affects are recomputed.
+    The marts are first published from the stored sessions when the output folder holds
+    none; the delivery is then recorded in `<output_path>_deliveries` and only the rows it
+    affects are recomputed. Without an output folder the run starts afresh in a new one.
+    A folder belongs to one stored table: publish to another one when that was replaced.
     """
     sessions, catalog = load(spark, data_dir)
-    output = _output(spark, "incremental_marts", output_path, data_dir)
-    store = U.SessionStore(spark, sessions, job_folder(spark, "incremental_marts", _input_key(data_dir), "deliveries"))
+    output = (output_path or f"{_new_folder(spark, 'incremental_marts')}/marts").rstrip("/")
+    store = U.SessionStore(spark, sessions, f"{output}_deliveries")
     if not I.published(spark, output):
         B.build_marts(spark, store.current(), catalog, output)
     delivery = _delivery(spark, data_dir)
     return I.apply_delivery(spark, store, delivery, store.name_of(delivery), catalog, output)
 
 
+def session_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every version of each session: the stored table as delivery 1, the later delivery as delivery 2.
+
+    The history is kept in `output_path`; further deliveries are added with `history.record_delivery`.
+    """
+    sessions, _ = load(spark, data_dir)
+    path = output_path or _new_folder(spark, "session_history")
+    for number, delivery in enumerate((sessions, _delivery(spark, data_dir)), 1):
+        H.record_delivery(spark, path, delivery, number)
+    return H.session_history(spark, path)
+
+
 # -- streams ------------------------------------------------------------------------------
 
 
 # Layout version of stream state folders; a new layout starts fresh state.
-STATE_FORMAT = "v4"
+STATE_FORMAT = "v5"
 
 
 def _stream_root(spark: SparkSession, job: str, state_path: str | None) -> str:
@@ -671,3 +756,12 @@ def session_upsert_stream(spark: SparkSession, data_dir: str, state_path: str |
     deliveries = ST.session_stream(spark, _session_files(data_dir, S.INCREMENT_TABLE))
     root = _stream_root(spark, "session_upsert_stream", state_path)
     return ST.merge_deliveries(spark, sessions, deliveries, root)
+
+
+def inactivity_alerts_stream(
+    spark: SparkSession, data_dir: str, state_path: str | None = None, idle_days: int = IDLE_DAYS
+) -> DataFrame:
+    """Alerts for users who were idle for a week, kept current while the sessions are read as a stream."""
+    load(spark, data_dir)
+    stream = ST.session_stream(spark, _session_files(data_dir, S.SESSIONS_TABLE))
+    return alert_idle_users(spark, stream, _stream_root(spark, "inactivity_alerts_stream", state_path), idle_days)

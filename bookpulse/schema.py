@@ -25,6 +25,7 @@ APP_VERSION = "app_version"
 SESSION_ID = "audition_id"
 
 CONTENT_TYPE = "main_content_type"
+NAME = "main_content_name"
 DURATION = "main_content_duration_hours"
 GENRES = "published_topic_title_list"
 

@@ -4,24 +4,20 @@ Structured Streaming hands each micro-batch to `foreachBatch` with a batch id
 that stays the same when a batch is replayed after a failure (the offsets are
 logged in the checkpoint before the batch runs).
 
-`RunLog` keeps the rows of all batches as runs, folders that are written once
-and never changed. A batch adds a run of its own; every tenth batch merges the
-last ten runs into a larger one, every hundredth the last ten of those, and so
-on. A batch therefore costs its own size plus a share of the merging that
-grows with the logarithm of the number of batches, and reading needs few runs.
-Since no write replaces another's rows, a stop at any moment loses nothing:
-readers use only complete runs, and the replayed batch writes what is missing.
+Every batch therefore writes its rows as a partition of its own, named by that id, and a
+replay replaces it. Tables over all batches are aggregated when they are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse.session import run_settings
-from bookpulse.sources.sinks import committed
 
 BATCH = "_batch"
 
@@ -36,86 +32,15 @@ def replace_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     )
 
 
-class RunLog:
-    """The rows of all micro-batches of one stream, in write-once runs under `path`.
-
-    `merge(rows)` makes the rows of several batches fewer without changing what
-    they amount to, and must accept its own output. A run is named by the
-    number of batches it holds and the last of them. Batch ids count up from 0
-    within one streaming checkpoint, so that checkpoint and this folder belong
-    together; a batch whose predecessor is missing here is refused.
-
-    Runs stay after they were merged, one copy of the rows per level.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        merge: Callable[[DataFrame], DataFrame],
-        merge_every: int = 10,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.merge = merge
-        self.merge_every = merge_every
-
-    def _run(self, size: int, last: int) -> str:
-        return f"{self.path}/{size}-batches/{last}"
-
-    def _write(self, rows: DataFrame, run: str) -> None:
-        # A replayed batch holds the same rows, so a complete run stays as it is.
-        if not committed(self.spark, run):
-            rows.write.mode("overwrite").parquet(run)
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, then merge the runs it completes."""
-        count = batch_id + 1
-        if batch_id and not committed(self.spark, self._run(1, count - 1)):
-            raise ValueError(f"batch {batch_id} does not continue the state under {self.path}")
-        self._write(self.merge(rows), self._run(1, count))
-        size = self.merge_every
-        while count % size == 0:
-            part = size // self.merge_every
-            parts = [self._run(part, last) for last in range(count - size + part, count + 1, part)]
-            self._write(self.merge(rows.sparkSession.read.schema(self.schema).parquet(*parts)), self._run(size, count))
-            size *= self.merge_every
-
-    def batches(self) -> int:
-        """How many batches are complete; they are written in order, so bisection finds the last."""
-        beyond = 1
-        while committed(self.spark, self._run(1, beyond)):
-            beyond *= 2
-        complete = beyond // 2
-        while beyond - complete > 1:
-            middle = (complete + beyond) // 2
-            if committed(self.spark, self._run(1, middle)):
-                complete = middle
-            else:
-                beyond = middle
-        return complete
-
-    def runs(self) -> list[str]:
-        """The fewest complete runs that together hold every complete batch once."""
-        found, count = [], self.batches()
-        while count:
-            size = 1
-            while count % (size * self.merge_every) == 0:
-                size *= self.merge_every
-            while size > 1 and not committed(self.spark, self._run(size, count)):
-                size //= self.merge_every
-            found.append(self._run(size, count))
-            count -= size
-        return found
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches; rows that `merge` would join can still be apart."""
-        runs = self.runs()
-        if not runs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*runs)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
+    """The rows that `replace_partitions` wrote for each batch, or for those `before` one; none if there are none yet."""
+    columns = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    stored = T.StructType([*columns.fields, T.StructField(BATCH, T.LongType())])
+    try:
+        rows = spark.read.schema(stored).parquet(path)
+    except AnalysisException:
+        rows = spark.createDataFrame([], stored)
+    return (rows if before is None else rows.where(F.col(BATCH) < before)).select(*columns.fieldNames())
 
 
 def run_to_completion(

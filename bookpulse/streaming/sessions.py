@@ -11,7 +11,6 @@ every micro-batch would otherwise recompute (the imputation median included).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,7 @@ from bookpulse.operators import sessions as P
 from bookpulse.operators.marts import DAY, MartBuilder, combine_activity, session_activity
 from bookpulse.operators.upsert import upsert_sessions
 from bookpulse.sources.sinks import committed
-from bookpulse.streaming.incremental import BATCH, RunLog, replace_partitions, run_to_completion
+from bookpulse.streaming.incremental import BATCH, read_batches, replace_partitions, run_to_completion
 
 ACTIVITY_SCHEMA = T.StructType(
     [
@@ -54,26 +53,26 @@ def fixed_catalog(spark: SparkSession, catalog: DataFrame, root: str) -> DataFra
     return spark.read.parquet(path)
 
 
-def activity_log(spark: SparkSession, root: str) -> RunLog:
-    """The sessions of a stream, rolled up to (user, title, day, platform)."""
-    return RunLog(spark, f"{root.rstrip('/')}/activity", ACTIVITY_SCHEMA, combine_activity)
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Keep a batch's rows as the partition of that batch."""
+    replace_partitions(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), path, BATCH)
 
 
 def maintain_mart(spark: SparkSession, stream: DataFrame, catalog: DataFrame, root: str, mart: str) -> DataFrame:
     """Run the stream to completion and return `mart` over all sessions streamed so far.
 
-    Each batch is rolled up and added to the log under `root`; the mart is
-    computed from the log when it is read, so it is current after every batch.
+    Each batch is rolled up and kept under `root`; the mart is computed from all
+    batches when it is read, so it is current after every one.
     """
     if mart not in S.MART_NAMES:
         raise ValueError(f"unknown mart name: {mart}; known: {', '.join(S.MART_NAMES)}")
-    clean, log = fixed_catalog(spark, catalog, root), activity_log(spark, root)
+    clean, path = fixed_catalog(spark, catalog, root), f"{root.rstrip('/')}/activity"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log.add(session_activity(P.clean_sessions(batch)), batch_id)
+        write_batch(combine_activity(session_activity(P.clean_sessions(batch))), path, batch_id)
 
     run_to_completion(stream, apply, f"{root}/checkpoint", f"{mart}_stream")
-    return MartBuilder(log.read(), clean).marts()[mart]
+    return MartBuilder(read_batches(spark, path, ACTIVITY_SCHEMA), clean).marts()[mart]
 
 
 QUARANTINE_SCHEMA = T.StructType(list(S.SESSIONS_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
@@ -95,27 +94,21 @@ def quarantine_sessions(spark: SparkSession, stream: DataFrame, root: str) -> Da
             tagged.unpersist()
 
     run_to_completion(stream, apply, f"{root}/checkpoint", "session_quarantine_stream")
-    schema = T.StructType(list(QUARANTINE_SCHEMA.fields) + [T.StructField(BATCH, T.LongType())])
-    try:
-        rows = spark.read.schema(schema).parquet(quarantine_path)
-    except AnalysisException:
-        rows = spark.createDataFrame([], schema)
-    return rows.select(*QUARANTINE_SCHEMA.fieldNames())
+    return read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
 def merge_deliveries(spark: SparkSession, stored: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
     """Run the delivery stream to completion; returns the stored sessions with all deliveries merged in.
 
-    Batches are added to a log under `root` and merged by session id when the
-    table is read, so a batch costs its own size and the stored table is never
-    rewritten. Rows of one id from different batches all stay, as in one merge
-    of the whole delivery.
+    Batches are kept under `root` and merged by session id when the table is read, so
+    a batch costs its own size and the stored table is never rewritten. Rows of one id
+    from different batches all stay, as in one merge of the whole delivery.
     """
-    log = RunLog(spark, f"{root.rstrip('/')}/delivered", S.SESSIONS_SCHEMA, DataFrame.distinct)
+    path = f"{root.rstrip('/')}/delivered"
     run_to_completion(
         deliveries,
-        lambda batch, batch_id: log.add(batch.select(*S.SESSION_COLUMNS), batch_id),
+        lambda batch, batch_id: write_batch(batch.select(*S.SESSION_COLUMNS).distinct(), path, batch_id),
         f"{root}/checkpoint",
         "session_upsert_stream",
     )
-    return upsert_sessions(stored, log.read())
+    return upsert_sessions(stored, read_batches(spark, path, S.SESSIONS_SCHEMA))

@@ -34,8 +34,6 @@ CASES = {
     "session_completion": (jobs.session_completion, marts_sql.SESSION_COMPLETION_SQL),
     "rank_within_user": (jobs.rank_within_user, marts_sql.RANK_WITHIN_USER_SQL),
     "user_content_mart": (jobs.user_content_mart, marts_sql.USER_CONTENT_MART_SQL),
-    "user_genre_mart": (jobs.user_genre_mart, marts_sql.USER_GENRE_MART_SQL),
-    "content_mart": (jobs.content_mart, marts_sql.CONTENT_MART_SQL),
     "daily_user_mart": (jobs.daily_user_mart, marts_sql.DAILY_USER_MART_SQL),
     "table_profile": (jobs.table_profile, quality_sql.TABLE_PROFILE_SQL),
     "null_profile": (jobs.null_profile, quality_sql.NULL_PROFILE_SQL),

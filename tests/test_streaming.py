@@ -6,7 +6,6 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bookpulse import schema as S
 from bookpulse.functions import valid_session_hours
@@ -17,7 +16,7 @@ from bookpulse.operators.upsert import upsert_sessions
 from bookpulse.plans.jobs import load
 from bookpulse.sources.parquet import read_sessions, table_path
 from bookpulse.streaming import sessions as ST
-from bookpulse.streaming.incremental import RunLog
+from bookpulse.streaming.incremental import read_batches
 
 
 def _same(a, b) -> bool:
@@ -73,67 +72,14 @@ def test_user_content_stream_equals_batch(spark, inputs, scratch):
     assert _same(_rounded_all(got, UC_FLOATS), _rounded_all(want, UC_FLOATS))
 
 
-NUMBERS = T.StructType([T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
-
-
-def _summed(rows):
-    return rows.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _numbers(spark, batch_id):
-    """Made-up rows; every seventh batch is empty."""
-    return spark.createDataFrame([] if batch_id % 7 == 6 else [("a", 10**batch_id), ("a", 0), (None, 1)], NUMBERS)
-
-
-def _totals(log):
-    return {r.key: r.n for r in _summed(log.read()).collect()}
-
-
-def _expected(batches):
-    filled = [i for i in range(batches) if i % 7 != 6]
-    return {"a": sum(10**i for i in filled), None: len(filled)} if filled else {}
-
-
-def test_runs_hold_every_batch_once_and_stay_few(spark, scratch):
-    log = RunLog(spark, os.path.join(scratch, "log"), NUMBERS, _summed, merge_every=3)
-    assert log.batches() == 0 and _totals(log) == {}
-    for batch_id in range(14):
-        log.add(_numbers(spark, batch_id), batch_id)
-        log.add(_numbers(spark, batch_id), batch_id)  # replayed after a failure
-        assert log.batches() == batch_id + 1
-        assert _totals(log) == _expected(batch_id + 1)
-    assert [run.split("/log/")[1] for run in log.runs()] == ["1-batches/14", "1-batches/13", "3-batches/12", "9-batches/9"]
-
-
-@pytest.mark.parametrize("stopped", ["1-batches/9", "3-batches/9", "9-batches/9"])
-def test_a_stop_while_writing_any_run_loses_nothing(spark, scratch, stopped):
-    log = RunLog(spark, os.path.join(scratch, "log"), NUMBERS, _summed, merge_every=3)
-    for batch_id in range(8):
-        log.add(_numbers(spark, batch_id), batch_id)
-    write = log._write
-
-    def stop(rows, run):
-        if run.endswith(stopped):
-            # Some files are in place, but the write was never completed.
-            rows.write.parquet(run)
-            os.remove(os.path.join(run, "_SUCCESS"))
-            raise KeyboardInterrupt
-        write(rows, run)
-
-    log._write = stop
-    with pytest.raises(KeyboardInterrupt):
-        log.add(_numbers(spark, 8), 8)
-    log._write = write
-    assert _totals(log) == _expected(8 if stopped.startswith("1") else 9)
-    log.add(_numbers(spark, 8), 8)
-    assert _totals(log) == _expected(9)
-
-
-def test_a_checkpoint_that_does_not_fit_the_state_is_refused(spark, scratch):
-    log = RunLog(spark, os.path.join(scratch, "log"), NUMBERS, _summed)
-    log.add(_numbers(spark, 0), 0)
-    with pytest.raises(ValueError, match="does not continue"):
-        log.add(_numbers(spark, 2), 2)
+def test_a_replayed_batch_replaces_its_rows(spark, scratch):
+    """Batches of made-up numbers; one is written twice, as after a failure, and one is empty."""
+    path = os.path.join(scratch, "batches")
+    assert read_batches(spark, path, "n int").count() == 0
+    for batch_id, numbers in ((0, [1, 2]), (1, []), (2, [9]), (2, [3])):
+        ST.write_batch(spark.createDataFrame([(n,) for n in numbers], "n int"), path, batch_id)
+    assert sorted(r.n for r in read_batches(spark, path, "n int").collect()) == [1, 2, 3]
+    assert sorted(r.n for r in read_batches(spark, path, "n int", before=2).collect()) == [1, 2]
 
 
 def test_quarantine_stream_splits_every_row_once(spark, small_dir, scratch):
