@@ -113,7 +113,8 @@ class _Builder(HTMLParser):
                     break
                 if self.open[at][0] in SCOPES:
                     break
-        if tag in INLINE:
+        # What is not shown doesn't part the text around it.
+        if tag in INLINE or self.hidden or tag in HIDDEN and tag != "head":
             self.open.append((tag, -1))
         else:
             self._end_run()
@@ -132,7 +133,7 @@ class _Builder(HTMLParser):
             if self.open[at][0] == tag:
                 self._close(at)
                 break
-            if tag in INLINE and self.open[at][1] >= 0:
+            if tag in INLINE | HIDDEN and self.open[at][1] >= 0:
                 break
 
     def handle_data(self, data: str) -> None:

@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookpulse.llm.common import checkpointed
+
 ANCHOR = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BYTES_PER_BUCKET = 8_000_000
@@ -306,8 +308,15 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     NULL texts are empty. Strings are judged on the input, not on what is left
     of it. Of rows that repeat a doc_id none is earlier than the other, so
-    nothing is removed between them. Rows without a doc_id are kept whole.
+    nothing is removed between them. Rows without a doc_id are kept whole, and so
+    are those whose doc_id stands for several texts; other rows aren't held against them.
     """
+    hashes = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
+    unclear = checkpointed(hashes.where("doc_id is not null and a != b").select("doc_id"))
+    whole = docs.where("doc_id is null").select("doc_id", "text")
+    if not unclear.isEmpty():
+        whole = whole.unionByName(docs.select("doc_id", "text").join(unclear, "doc_id", "left_semi"))
+        docs = docs.join(unclear, "doc_id", "left_anti")
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list("start").alias("a"), F.collect_list("stop").alias("b"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -331,7 +340,7 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = _texts(docs)
     first = _first_copies(texts).select("doc_id", F.lit(True).alias("first"))
     marked = texts.join(first, "doc_id", "left").join(spans, "doc_id", "left").withColumn("first", F.coalesce("first", F.lit(False)))
-    unnamed = docs.where("doc_id is null").select(
+    unnamed = whole.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.lit(True).alias("first"), *[F.lit(None).cast("array<long>").alias(c) for c in "ab"]
     )
     return marked.unionByName(unnamed).mapInPandas(
