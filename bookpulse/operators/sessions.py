@@ -70,6 +70,15 @@ def filtered_sessions(
     return filter_geo(filter_date_range(parse_session_date(sessions), start_date, end_date), geo_id)
 
 
+def kept_as_stored(
+    sessions: DataFrame, start_date: str | None = None, end_date: str | None = None, geo_id: str | None = None
+) -> DataFrame:
+    """The rows that `filtered_sessions` keeps, with every column as it is stored."""
+    marked = sessions.withColumn("_stored_date", F.col(S.DATE))
+    kept = filtered_sessions(marked, start_date, end_date, geo_id).withColumn(S.DATE, F.col("_stored_date"))
+    return kept.select(*sessions.columns)
+
+
 def clean_sessions(
     sessions: DataFrame,
     start_date: str | None = None,

@@ -124,16 +124,23 @@ def check_join_fanout(clean_sessions: DataFrame, catalog: DataFrame) -> None:
         raise JoinFanoutError(str(err).splitlines()[0]) from err
 
 
-def audit_tables(parsed_sessions: DataFrame, clean_sessions: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The audits of one run by name."""
+def audit_tables(
+    parsed_sessions: DataFrame, clean_sessions: DataFrame, catalog: DataFrame, stored: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """The audits of one run by name; `stored` holds the input tables with all of their columns."""
     return {
-        "table_profile": Q.table_profile({S.SESSIONS_TABLE: parsed_sessions, S.CATALOG_TABLE: catalog}),
+        "table_profile": Q.table_profile(stored),
         "quality_report": Q.quality_report(parsed_sessions, catalog),
         "cleaning_impact": Q.cleaning_impact(parsed_sessions, catalog),
         "join_audit": Q.join_audit(clean_sessions, catalog),
     }
 
 
+def _stored(sessions: DataFrame, catalog: DataFrame, *filters: str | None) -> dict[str, DataFrame]:
+    """Both inputs as stored, the sessions restricted by the run's filters."""
+    return {S.SESSIONS_TABLE: P.kept_as_stored(sessions, *filters), S.CATALOG_TABLE: catalog}
+
+
 def audited_build(
     spark: SparkSession,
     sessions: DataFrame,
@@ -143,18 +150,18 @@ def audited_build(
     start_date: str | None = None,
     end_date: str | None = None,
     geo_id: str | None = None,
+    stored: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """The mart build with its audit written to `audit_path`.
 
     Writes table_profile, quality_report, cleaning_impact and join_audit as
     Parquet folders, applies the fan-out guard, and only then publishes the
-    marts; a failing guard leaves every mart folder untouched.
+    marts; a failing guard leaves every mart folder untouched. `stored` gives both
+    inputs with columns that the run itself doesn't read, for the profile.
     """
     parsed = P.filtered_sessions(sessions, start_date, end_date, geo_id)
     clean, _, builder = prepare(sessions, catalog, start_date, end_date, geo_id)
-    audits = audit_tables(parsed, clean, catalog) | {
-        "table_profile": Q.table_profile({S.SESSIONS_TABLE: sessions, S.CATALOG_TABLE: catalog})
-    }
+    audits = audit_tables(parsed, clean, catalog, _stored(*(stored or (sessions, catalog)), start_date, end_date, geo_id))
     audit_dir = audit_path.rstrip("/")
     for name, df in audits.items() if audit_dir else ():
         df.write.mode("overwrite").parquet(f"{audit_dir}/{name}.parquet")
@@ -200,19 +207,20 @@ def filtered_report_run(
     start_date: str | None = None,
     end_date: str | None = None,
     geo_id: str | None = None,
+    stored: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Audit, reports and marts of the sessions that the filters keep.
 
     The fan-out guard runs first, so a failing run writes nothing. The audit
     tables go to `<output_path>_audit`, the report rows to `<output_path>_reports`
     and the marts to `output_path`; an empty path writes nothing. Returns the
-    report rows and four audit counts.
+    report rows and four audit counts. `stored` is as in `audited_build`.
     """
     parsed = P.filtered_sessions(sessions, start_date, end_date, geo_id)
     clean, cat, builder = prepare(sessions, catalog, start_date, end_date, geo_id)
     check_join_fanout(clean, catalog)
     output = output_path.rstrip("/")
-    audits = audit_tables(parsed, clean, catalog)
+    audits = audit_tables(parsed, clean, catalog, _stored(*(stored or (sessions, catalog)), start_date, end_date, geo_id))
     rows = R.report_rows(builder, enrich_sessions(clean, cat), clean, cat, columns, analytics).unionByName(
         R.audit_rows(audits["cleaning_impact"], audits["join_audit"])
     )

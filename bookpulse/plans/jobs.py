@@ -57,6 +57,11 @@ def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _as_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Sessions and catalog with every column they hold."""
+    return tuple(spark.read.parquet(table_path(data_dir, name)) for name in (S.SESSIONS_TABLE, S.CATALOG_TABLE))
+
+
 def most_frequent_geo(sessions: DataFrame) -> DataFrame:
     """One row: the non-NULL location with most stored sessions, ties to the smallest label."""
     return (
@@ -255,12 +260,7 @@ def _parsed_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and shape of both stored tables, every stored column included."""
-    return Q.table_profile(
-        {
-            S.SESSIONS_TABLE: spark.read.parquet(table_path(data_dir, S.SESSIONS_TABLE)),
-            S.CATALOG_TABLE: spark.read.parquet(table_path(data_dir, S.CATALOG_TABLE)),
-        }
-    )
+    return Q.table_profile(dict(zip((S.SESSIONS_TABLE, S.CATALOG_TABLE), _as_stored(spark, data_dir))))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -590,7 +590,9 @@ def audited_build(
     sessions, catalog = load(spark, data_dir)
     output = _output(spark, "audited_build", output_path, data_dir)
     audit = output.rstrip("/") + "_audit" if output else ""
-    return B.audited_build(spark, sessions, catalog, output, audit, start_date, end_date, geo_id)
+    return B.audited_build(
+        spark, sessions, catalog, output, audit, start_date, end_date, geo_id, _as_stored(spark, data_dir)
+    )
 
 
 def report_run(
@@ -649,6 +651,7 @@ def filtered_report_run(
         start_date,
         end_date,
         _most_frequent_geo_value(sessions) if geo_id is None else geo_id,
+        _as_stored(spark, data_dir),
     )
 
 

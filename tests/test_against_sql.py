@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from bookpulse.operators import marts_sql, prepare_sql, quality_sql, reports_sql, similarity_sql, upsert_sql
+from bookpulse.operators import audience_sql, marts_sql, prepare_sql, quality_sql, reports_sql, similarity_sql, upsert_sql
 from bookpulse.plans import jobs
 
 CASES = {
@@ -53,6 +53,10 @@ CASES = {
     "weekday_platform_report": (jobs.weekday_platform_report, reports_sql.WEEKDAY_PLATFORM_REPORT_SQL),
     "user_retention_by_week": (jobs.user_retention_by_week, reports_sql.USER_RETENTION_BY_WEEK_SQL),
     "platform_loyalty": (jobs.platform_loyalty, reports_sql.PLATFORM_LOYALTY_SQL),
+    "listening_streaks": (jobs.listening_streaks, audience_sql.LISTENING_STREAKS_SQL),
+    "activity_cube": (jobs.activity_cube, audience_sql.ACTIVITY_CUBE_SQL),
+    "abandonment_by_type": (jobs.abandonment_by_type, audience_sql.ABANDONMENT_BY_TYPE_SQL),
+    "inactivity_alerts_stream": (jobs.inactivity_alerts_stream, audience_sql.INACTIVITY_ALERTS_SQL),
     "similar_titles": (jobs.similar_titles, similarity_sql.SIMILAR_TITLES_SQL),
     "upsert_sessions": (jobs.increment_changes, upsert_sql.INCREMENT_CHANGES_SQL),
     "build_marts": (jobs.build_marts, marts_sql.BUILD_MARTS_SQL),
