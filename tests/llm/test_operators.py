@@ -257,5 +257,5 @@ def test_main_text_leaves_out_everything_else(spark):
 def test_pages_may_leave_out_end_tags(start):
     # Made-up pages.
     blocks = [text for _, text in main_text.parse_page(f"<html>{start}<article><p>The article</article>").blocks]
-    assert blocks[-1] == "The article" and "T" not in blocks and ("here" in blocks) == ("here" in start)
+    assert blocks[-1] == "The article" and "T" not in blocks and ("Drawn here" in blocks) == ("here" in start)
     assert [text for _, text in main_text.parse_page("<head><title>T</title>Bare text").blocks] == ["Bare text"]
