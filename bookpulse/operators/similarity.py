@@ -26,8 +26,6 @@ HEAVY_USER_TITLES = 1000
 
 # Weight of a title's reach beside its likeness to what the user heard.
 REACH_WEIGHT = 0.1
-# Parts into which titles with equally many listeners are divided for ranking.
-RANK_PARTS = 64
 
 
 def known_listens(user_titles: DataFrame) -> DataFrame:
@@ -115,13 +113,16 @@ def similar_titles(listens: DataFrame, top: int = 10, heavy_user_titles: int = H
     )
 
 
-def _by_reach(listens: DataFrame) -> DataFrame:
-    """Titles with `reach` (share of the users) and `place`, 1 for the most heard; no task sorts all titles."""
+def by_reach(listens: DataFrame) -> DataFrame:
+    """Titles with `reach` (share of the users) and `place`, 1 for the most heard, ties by id.
+
+    Titles with equally many listeners are placed by the first letter of their ids, so no task sorts all titles.
+    """
     users = listens.select(S.USER).distinct().agg(F.count(F.lit(1)).alias("n"))
     titles = (
         listens.groupBy(S.TITLE)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_part", F.pmod(F.xxhash64(S.TITLE), F.lit(RANK_PARTS)))
+        .withColumn("_part", F.substring(S.TITLE, 1, 1))
     )
     before = Window.orderBy(F.col("_n").desc(), "_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -140,6 +141,7 @@ def recommend_titles(
     top: int = 10,
     heavy_user_titles: int = HEAVY_USER_TITLES,
     keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Up to `top` titles that each user has not opened: puid, rank, main_content_id, score.
 
@@ -148,7 +150,9 @@ def recommend_titles(
     rest: a user of n titles is offered the n + `top` most heard ones, of which at least
     `top` are new, so the list is short only when the catalog is. `keep` may store the
     tables that are read several times, so that they are planned and computed once.
+    With `users` (distinct puid) only those get a list; what is learned stays the same.
     """
+    heard = listens if users is None else keep(listens.join(users, S.USER, "left_semi"))
     titles, light = _titles(listens, heavy_user_titles)
     titles = keep(titles)
     kinds = keep(
@@ -157,7 +161,7 @@ def recommend_titles(
         .agg(F.min(S.TITLE).alias("kind"), F.count(F.lit(1)).alias("_size"))
     )
     kind_of = titles.join(kinds, ["heavy", "listeners"]).select(S.TITLE, "kind")
-    reach = keep(_by_reach(listens).join(kind_of, S.TITLE, "left"))
+    reach = keep(by_reach(listens).join(kind_of, S.TITLE, "left"))
 
     # Similarity as if only heavy users listened to both titles, per user and kind of title.
     members = kinds.select("kind", "listeners", F.explode("heavy").alias("_user"))
@@ -167,7 +171,7 @@ def recommend_titles(
         .agg(F.count(F.lit(1)).alias("common"))
         .select("kind", "other", _similarity(F.col("common")).alias("similarity"))
     )
-    heard_kinds = listens.join(kind_of, S.TITLE).groupBy(S.USER, "kind").agg(F.count(F.lit(1)).alias("_heard"))
+    heard_kinds = heard.join(kind_of, S.TITLE).groupBy(S.USER, "kind").agg(F.count(F.lit(1)).alias("_heard"))
     through_heavy = keep(
         heard_kinds.join(alike_kinds, "kind")
         .groupBy(S.USER, F.col("other").alias("kind"))
@@ -181,7 +185,7 @@ def recommend_titles(
         .select(S.TITLE, "other", (_similarity(F.col("common") + by_heavy) - _similarity(by_heavy)).alias("similarity"))
         .join(reach.select(F.col(S.TITLE).alias("other"), "reach", "kind"), "other")
     )
-    alike = listens.join(near, S.TITLE).select(
+    alike = heard.join(near, S.TITLE).select(
         S.USER, F.col("other").alias(S.TITLE), "similarity", "reach", "kind", F.lit(False).alias("opened")
     )
 
@@ -202,13 +206,13 @@ def recommend_titles(
         .select(S.USER, S.TITLE, F.lit(0.0).alias("similarity"), "reach", "kind", F.lit(False).alias("opened"))
     )
     offered = (
-        listens.groupBy(S.USER)
+        heard.groupBy(S.USER)
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(S.USER, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") + top)).alias("place"))
         .join(reach, "place")
         .select(S.USER, S.TITLE, F.lit(0.0).alias("similarity"), "reach", "kind", F.lit(False).alias("opened"))
     )
-    opened = listens.select(
+    opened = heard.select(
         S.USER,
         S.TITLE,
         F.lit(0.0).alias("similarity"),

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from bookpulse import schema as S
 from bookpulse.functions.columns import weekday_label as day_name
 from bookpulse.operators import audience as A
+from bookpulse.operators import backtest as BT
 from bookpulse.operators import catalog as C
+from bookpulse.operators import communities as CM
 from bookpulse.operators import enrich as E
 from bookpulse.operators import forecast as FC
 from bookpulse.operators import history as H
@@ -37,6 +39,7 @@ from bookpulse.operators.marts import MartBuilder
 from bookpulse.operators.ranking import rank_within_user as _rank_within_user
 from bookpulse.operators.ranking import top_value_by_hours as _top_value_by_hours
 from bookpulse.plans import build as B
+from bookpulse.plans import erasure as ER
 from bookpulse.plans import incremental as I
 from bookpulse.sources.parquet import read_catalog, read_sessions, scan_inputs, table_path
 from bookpulse.sources.sinks import job_folder, kept_on_disk, read_back_summary, subset_summary
@@ -48,6 +51,8 @@ from bookpulse.streaming.alerts import IDLE_DAYS, alert_idle_users
 # middle weeks of the business period.
 DEFAULT_START_DATE = "2024-11-11"
 DEFAULT_END_DATE = "2024-11-24"
+# Day up to which models learn when they are tried on what came later.
+DEFAULT_CUTOFF = "2024-11-23"
 
 
 def load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -446,22 +451,49 @@ def recommend_titles(spark: SparkSession, data_dir: str, output_path: str | None
     return spark.read.parquet(f"{output}/titles.parquet")
 
 
+def title_communities(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Titles grouped by shared audience; also written to `titles.parquet` under `output_path`."""
+    output = (output_path or _new_folder(spark, "title_communities")).rstrip("/")
+    with kept_on_disk(spark) as keep:
+        grouped = CM.title_communities(CM.title_links(similar_titles(spark, data_dir)), keep)
+        grouped.write.mode("overwrite").parquet(f"{output}/titles.parquet")
+    return spark.read.parquet(f"{output}/titles.parquet")
+
+
+def recommender_backtest(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, output_path: str | None = None
+) -> DataFrame:
+    """How well recommendations and plain popularity foresee the week after `cutoff`.
+
+    Each test user's lists are written to `lists.parquet` under `output_path`.
+    """
+    output = (output_path or _new_folder(spark, "recommender_backtest")).rstrip("/")
+    with kept_on_disk(spark) as keep:
+        past, new = map(keep, BT.split_listens(_started(spark, data_dir), cutoff))
+        BT.recommendation_lists(past, new, keep=keep).write.mode("overwrite").parquet(f"{output}/lists.parquet")
+        BT.score_lists(spark.read.parquet(f"{output}/lists.parquet"), new).write.mode("overwrite").parquet(
+            f"{output}/scores.parquet"
+        )
+    return spark.read.parquet(f"{output}/scores.parquet")
+
+
 def activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected listening hours of each known user on the seven days after the last one."""
     return FC.activity_forecast(_marts(spark, data_dir, uses_durations=False).daily_user_mart)
 
 
-def title_paths(spark: SparkSession, data_dir: str, min_share: float = PT.MIN_SHARE) -> DataFrame:
-    """Orders in which many users start one title after another."""
-    started = _marts(spark, data_dir, uses_durations=False).activity.where(
-        F.col(S.USER).isNotNull() & F.col("session_date").isNotNull()
-    )
+def _started(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated activity of known users on titles of the catalog."""
+    activity = _marts(spark, data_dir, uses_durations=False).activity
     catalog = read_catalog(spark, table_path(data_dir, S.CATALOG_TABLE))
-    first = started.groupBy(S.USER, S.TITLE).agg(F.min("session_date").alias("first_date"))
-    return PT.title_paths(first.join(catalog, S.TITLE, "left_semi"), min_share)
+    dated = activity.where(F.col(S.USER).isNotNull() & F.col("session_date").isNotNull())
+    return dated.join(catalog, S.TITLE, "left_semi")
 
 
-DEFAULT_CUTOFF = "2024-11-23"
+def title_paths(spark: SparkSession, data_dir: str, min_share: float = PT.MIN_SHARE) -> DataFrame:
+    """Orders in which many users start one title after another."""
+    first = _started(spark, data_dir).groupBy(S.USER, S.TITLE).agg(F.min("session_date").alias("first_date"))
+    return PT.title_paths(first, min_share)
 
 
 def return_training_set(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -700,6 +732,16 @@ def incremental_marts(spark: SparkSession, data_dir: str, output_path: str | Non
     return I.apply_delivery(spark, store, delivery, store.name_of(delivery), catalog, output)
 
 
+def erase_users(spark: SparkSession, data_dir: str, puids: list[str], output_path: str | None = None) -> DataFrame:
+    """Erase users from the sessions and marts kept in `output_path`; rows of each table before and after.
+
+    Without an output folder the run starts afresh from the data folder, which is never changed.
+    """
+    stored, _ = _as_stored(spark, data_dir)
+    _, catalog = load(spark, data_dir)
+    return ER.erase_users(spark, stored, catalog, puids, output_path or _new_folder(spark, "erase_users"))
+
+
 def session_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every version of each session: the stored table as delivery 1, the later delivery as delivery 2.
 
