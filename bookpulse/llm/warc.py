@@ -3,6 +3,7 @@
 Every page becomes three records: the request, the response (or a revisit, when
 another capture holds the same payload) and metadata, tied together by
 WARC-Concurrent-To. Reading joins them again into one nested row per capture.
+Each record is a gzip member of its own, so tools can read it alone by its offset.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 LINE = "\r\n"
 RECORD_END = "\r\n\r\n"
@@ -48,14 +50,63 @@ def _header(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), clean)
 
 
+def _named_uuid(*parts: Column) -> Column:
+    """A record id that depends on its parts alone."""
+    digits = F.md5(F.concat_ws("/", *parts))
+    blocks = [F.substring(digits, start, size) for start, size in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12))]
+    return F.format_string("<urn:uuid:%s-%s-3%s-8%s-%s>", *blocks)
+
+
+@F.pandas_udf(BinaryType())
+def _members(request: pd.Series, response: pd.Series, metadata: pd.Series) -> pd.Series:
+    """The three records as gzip members in a row, without the last byte.
+
+    A member ends with its content's length, lowest byte first, so the last byte of a small record is 0.
+    """
+    rows = zip(request, response, metadata, strict=True)
+    return pd.Series([b"".join(gzip.compress(record.encode(), 6, mtime=0) for record in row)[:-1] for row in rows], dtype=object)
+
+
+def _held_payloads(captured: DataFrame, min_bytes: int) -> DataFrame:
+    """Payloads that several captures share: digest, bytes, held_by (the largest page_id), its url, and if that id is unique."""
+    per_page = (
+        captured.where((F.col("bytes") >= min_bytes) & F.col("page_id").isNotNull())
+        .groupBy("digest", "bytes", "page_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("url").alias("url"))
+    )
+    return (
+        per_page.groupBy("digest", "bytes")
+        .agg(F.max(F.struct("page_id", "n", "url")).alias("last"), F.sum("n").alias("n"))
+        .where("n > 1")
+        .select(
+            "digest",
+            "bytes",
+            F.col("last.page_id").alias("held_by"),
+            F.col("last.url").alias("held_url"),
+            (F.col("last.n") == 1).alias("held_once"),
+        )
+    )
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Give the files just written to `path` the ending that archive tools look for; a file left out is still read."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in files.listStatus(folder):
+        written = status.getPath()
+        if written.getName().endswith(".txt"):
+            name = written.getName().removesuffix(".txt") + ".warc.gz"
+            files.rename(written, spark._jvm.org.apache.hadoop.fs.Path(folder, name))
+
+
 def write_archive(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0, captures_per_file: int = 2000) -> None:
-    """Write (page_id, url, html) as gzipped WARC files under `path`.
+    """Write (page_id, url, html) as `.warc.gz` files under `path`, a new folder.
 
     Among captures with equal payloads of at least `min_revisit_bytes`, the one
     with the largest page_id is stored as response and the others as revisits
-    without payload; shorter payloads are always stored. A NULL html is an
-    empty payload, a NULL url is written as about:blank, and a capture without
-    page_id is stored in full. Files hold a bounded number of captures so that
+    without payload, which name that response's record unless its page_id is
+    repeated; shorter payloads are always stored. A NULL html is an empty payload,
+    a NULL url is written as about:blank, and a capture without page_id is stored in full. Files hold a bounded number of captures so that
     one fits into a task.
     """
     captured = pages.select(
@@ -63,18 +114,16 @@ def write_archive(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
         F.coalesce("url", F.lit("about:blank")).alias("url"),
         F.coalesce("html", F.lit("")).alias("html"),
     ).withColumns({"digest": payload_digest(F.col("html")), "bytes": F.octet_length("html")})
-    shared = (
-        captured.where(F.col("bytes") >= min_revisit_bytes)
-        .groupBy("digest", "bytes")
-        .agg(F.max("page_id").alias("held_by"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    captured = captured.join(shared, ["digest", "bytes"], "left")
+    captured = captured.join(_held_payloads(captured, min_revisit_bytes), ["digest", "bytes"], "left")
     revisit = F.coalesce(F.col("page_id") < F.col("held_by"), F.lit(False))
     captured = captured.withColumns(
         {name: F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")) for name in ("capture", "request", "metadata")}
     )
+    # The id of a capture that others refer to can be worked out from what they know of it.
+    held = F.when(F.col("held_once"), _named_uuid(F.lit(date), F.col("held_by"), F.col("digest")))
+    captured = captured.withColumn("held", held).withColumn(
+        "capture", F.when(F.col("page_id") == F.col("held_by"), F.coalesce("held", "capture")).otherwise(F.col("capture"))
+    )
     common = [_header("WARC-Target-URI", F.col("url")), F.lit(f"WARC-Date: {date}")]
     tied = [_header("WARC-Concurrent-To", F.col("capture")), *common]
     http = F.concat(
@@ -88,6 +137,9 @@ def write_archive(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
             _header("WARC-Record-ID", F.col("capture")),
             *common,
             F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
+            F.when(revisit, _header("WARC-Refers-To", F.col("held"))),
+            F.when(revisit, _header("WARC-Refers-To-Target-URI", F.col("held_url"))),
+            F.when(revisit, F.lit(f"WARC-Refers-To-Date: {date}")),
             F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
             F.lit("Content-Type: application/http;msgtype=response"),
         ],
@@ -109,10 +161,12 @@ def write_archive(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
             F.lit(""),
         ),
     )
-    # Spark's text writer ends each row with the separator, which is what closes a WARC record.
-    captured.select(F.concat_ws(RECORD_END, request, response, metadata).alias("value")).write.option(
-        "lineSep", RECORD_END
-    ).option("compression", "gzip").option("maxRecordsPerFile", captures_per_file).text(path)
+    # Spark's text writer ends each row with the separator, which is the byte that the last member lacks.
+    records = _members(*[F.concat(record, F.lit(RECORD_END)) for record in (request, response, metadata)])
+    captured.select(records.cast("string").alias("value")).write.option("lineSep", "\0").option(
+        "maxRecordsPerFile", captures_per_file
+    ).text(path)
+    _name_archives(captured.sparkSession, path)
 
 
 def parse_records(data: bytes) -> Iterator[dict]:
