@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bookpulse.llm.text_stats import CLASS_NAMES, byte_class_shares, repeated_lines, repeated_words, word_codes, words_of
 
 SYMBOLS = "#*$%&|<>"
+WORD_PARTS = 64
 SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -104,10 +105,12 @@ def language_references(
             F.sum("texts").alias("texts"),
         )
     )
-    by_count = Window.partitionBy("lang", "is_class").orderBy(F.desc("texts"), "item")
-    found = counted.withColumn("place", F.row_number().over(by_count)).where(
-        (F.col("is_class") == 1) | (F.col("place") <= words_per_language)
-    ).collect()
+    # The most frequent words of each part of a language's words first, so that no task sorts all of them.
+    counted = counted.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(WORD_PARTS)))
+    for keys in (("lang", "is_class", "part"), ("lang", "is_class")):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("texts"), "item"))
+        counted = counted.withColumn("place", place).where((F.col("is_class") == 1) | (F.col("place") <= words_per_language))
+    found = counted.collect()
     sizes = {row.lang: row.texts for row in found if row.is_class}
     langs = sorted(lang for lang, n in sizes.items() if n >= min_documents)
     common = {word: i for i, word in enumerate(sorted({row.item for row in found if not row.is_class and row.lang in langs}))}
