@@ -64,7 +64,7 @@ def _members(request: pd.Series, response: pd.Series, metadata: pd.Series) -> pd
     A member ends with its content's length, lowest byte first, so the last byte of a small record is 0.
     """
     rows = zip(request, response, metadata, strict=True)
-    return pd.Series([b"".join(gzip.compress(record.encode(), 6, mtime=0) for record in row)[:-1] for row in rows], dtype=object)
+    return pd.Series([b"".join(gzip.compress(record, 3, mtime=0) for record in row)[:-1] for row in rows], dtype=object)
 
 
 def _held_payloads(captured: DataFrame, min_bytes: int) -> DataFrame:
@@ -162,7 +162,7 @@ def write_archive(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
         ),
     )
     # Spark's text writer ends each row with the separator, which is the byte that the last member lacks.
-    records = _members(*[F.concat(record, F.lit(RECORD_END)) for record in (request, response, metadata)])
+    records = _members(*[F.concat(record, F.lit(RECORD_END)).cast("binary") for record in (request, response, metadata)])
     captured.select(records.cast("string").alias("value")).write.option("lineSep", "\0").option(
         "maxRecordsPerFile", captures_per_file
     ).text(path)

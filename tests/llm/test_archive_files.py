@@ -33,8 +33,9 @@ def test_records_are_read_alone_by_offset(spark, scratch):
             data = file.read()
         members = _by_offset(data)
         assert len(members) % 3 == 0 and b"".join(members.values()) == gzip.decompress(data)
-        for offset, content in members.items():
-            (record,) = warc.parse_records(data[offset:][: len(gzip.compress(content, 6, mtime=0))])
+        ends = [*list(members)[1:], len(data)]
+        for (offset, content), end in zip(members.items(), ends, strict=True):
+            (record,) = warc.parse_records(data[offset:end])
             headers = dict(line.split(": ", 1) for line in content.split(b"\r\n\r\n")[0].decode().split("\r\n")[1:])
             assert content.endswith(b"\r\n\r\n") and record["record_id"] == headers["WARC-Record-ID"]
             records.append(headers)
