@@ -4,8 +4,7 @@ Many voters look at a text: lexicons, each the words that begin with one stem,
 and patterns of abuse. The stems are those that labelled toxic documents hold
 and clean ones hardly do. A generative model of the votes estimates how accurate
 the voters are and how they correlate, and gives each sampled document a
-probability of being toxic. A linear
-classifier over all stems is trained on these probabilities and scores texts.
+probability of being toxic. A linear classifier over all stems is trained on these probabilities and scores texts.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ INSULTS = frozenset(
 ADDRESS = re.compile(r"you(?:'re| are)? (?:an? |such an? |all |so )?(?:stupid|worthless|pathetic|disgusting|dumb|ugly)\b")
 THREATS = ("kill yourself", "go to hell", "hope you die", "drop dead", "shut up")
 N_PATTERNS = 3
+PATTERN_RECORD = (9, 1)  # patterns start as right nine times in ten
 _WORDS = re.compile(r"\w+").findall
 
 
@@ -113,29 +113,48 @@ def find_stems(sample: DataFrame, max_stems: int, min_share: float = 0.01, min_p
     return chosen
 
 
-def label_model(votes: np.ndarray, right: np.ndarray, wrong: np.ndarray, rounds: int = 15) -> np.ndarray:
+def strongest_tree(strength: np.ndarray) -> np.ndarray:
+    """The parent of each voter but the first in the tree whose links are strongest in total."""
+    parent, best = np.zeros(len(strength), int), strength[0].copy()
+    outside = np.arange(len(strength)) > 0
+    while outside.any():
+        joining = int(np.where(outside, best, -np.inf).argmax())
+        outside[joining] = False
+        closer = outside & (strength[joining] > best)
+        parent[closer], best[closer] = joining, strength[joining][closer]
+    return parent[1:]
+
+
+def label_model(
+    votes: np.ndarray, right: np.ndarray, wrong: np.ndarray, n_toxic: int, n_clean: int, rounds: int = 15
+) -> np.ndarray:
     """Probability that each row is toxic, from votes of 1 (toxic) or 0 (no opinion).
 
-    A voter's accuracy is how often a row that it votes on is toxic. It starts
-    from the labelled rows on which the voter was `right` and `wrong` and is
-    estimated anew from the probabilities that all votes together give, in
-    turns (expectation-maximisation). Votes of voters that correlate among
-    toxic rows count for less where they come together, so that overlapping
-    lexicons aren't taken for independent witnesses: a row with a single vote is
-    as likely toxic as its voter is accurate. Silence speaks for a clean row.
+    A generative model of the votes: on toxic rows voters depend on each other along a
+    tree, on clean rows they err independently. How often each one votes on toxic and on
+    clean rows, and how much more often linked voters vote together than alone, is
+    estimated from the probabilities that all votes give, in turns
+    (expectation-maximisation). It starts from the votes that were `right` and `wrong` on
+    the labelled `n_toxic` and `n_clean` rows. A row with a single vote is as likely toxic
+    as its voter is accurate; silence speaks for a clean row.
     """
-    voted = votes.any(axis=1)
-    accuracy = (right + 1) / (right + wrong + 2)
+    votes, voted = votes.astype(float), votes.any(axis=1)
     toxic = np.where(voted, 0.9, 0.01)
+    children = np.arange(1, votes.shape[1])
     for _ in range(rounds):
-        together = (votes.T * toxic) @ votes
-        alone = np.sqrt(np.maximum(np.diag(together), 1e-9))
-        correlation = together / np.outer(alone, alone)
-        np.fill_diagonal(correlation, 0)
-        weight = votes / (1 + votes @ correlation)
-        odds = weight @ np.log(accuracy / (1 - accuracy))
+        on_toxic, on_clean = toxic @ votes, (1 - toxic) @ votes
+        accuracy = np.log((on_toxic + right + 1) / (on_clean + wrong + 1))
+        base = np.log((toxic.sum() + n_toxic + 1) / ((1 - toxic).sum() + n_clean + 1))
+        # A few made-up rows with independent votes keep rare pairs from looking linked.
+        rate = (on_toxic + right + 1) / (toxic.sum() + n_toxic + PATTERN_RECORD[0] + 2)
+        alone = (on_toxic + 3 * rate) / (toxic.sum() + 3)
+        together = ((votes.T * toxic) @ votes + 3 * np.outer(rate, rate)) / (toxic.sum() + 3)
+        correlation = np.log(together / np.outer(alone, alone))
+        parents = strongest_tree(np.abs(correlation) * together)
+        pairs = votes[:, children] * votes[:, parents]
+        # Each vote is weighed against how common toxic rows are, which enters once for the row.
+        odds = base + votes @ (accuracy - base) + pairs @ correlation[children, parents]
         toxic = np.where(voted, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.01)
-        accuracy = (votes.T @ toxic + right + 1) / (votes.sum(axis=0) + right + wrong + 2)
     return toxic
 
 
@@ -174,11 +193,13 @@ def train_toxicity(
     width = len(blank.weights)
     found = np.array([np.unpackbits(np.frombuffer(bits, np.uint8), count=width) for bits in seen["found"]], int)
     found = found.reshape(-1, width)
-    record = np.array([*counts.values(), *[(9, 1)] * N_PATTERNS], float)  # patterns start as right nine times in ten
-    voters = choose_voters(found, seen["label"].to_numpy(int) == 1, record[:, 0], len(counts))
+    record = np.array([*counts.values(), *[PATTERN_RECORD] * N_PATTERNS], float)
+    toxic = seen["label"].to_numpy(int) == 1
+    voters = choose_voters(found, toxic, record[:, 0], len(counts))
     found, record = found[:, voters], record[voters]
     stems = {stem: i for i, stem in enumerate(stem for at, stem in enumerate(counts) if at in set(voters))}
-    return ToxicityModel(stems, *fit_linear(found, label_model(found, record[:, 0], record[:, 1])))
+    chance = label_model(found, record[:, 0], record[:, 1], toxic.sum(), (~toxic).sum())
+    return ToxicityModel(stems, *fit_linear(found, chance))
 
 
 def choose_voters(found: np.ndarray, toxic: np.ndarray, right: np.ndarray, n_stems: int) -> list[int]:
