@@ -24,6 +24,22 @@ from bookpulse import schema as S
 # Users with more titles than this count as heavy. It changes the work, not the result.
 HEAVY_USER_TITLES = 1000
 
+# The same for recommendations, where a heavy user costs a row for every user and kind of title.
+HEAVY_ACCOUNT_TITLES = 20_000
+
+# Numbers of users are given out in so many parts, and levels of similarity end here.
+USER_PARTS = 1 << 20
+LAST_LEVEL = 40
+
+# One task looks up the neighbours of a title for about so many of its listeners.
+LISTENERS_A_PART = 100_000
+
+# Scores that are sums in another order differ by less.
+ROUNDING = 1e-9
+
+# Less than the similarity of any two titles with a shared listener.
+LEAST_NEED = 1e-12
+
 # Weight of a title's reach beside its likeness to what the user heard.
 REACH_WEIGHT = 0.1
 
@@ -44,7 +60,7 @@ def _titles(listens: DataFrame, heavy_user_titles: int) -> tuple[DataFrame, Data
         listens.groupBy(S.TITLE)
         .agg(F.count(F.lit(1)).alias("listeners"))
         .join(by_heavy, S.TITLE, "left")
-        .select(S.TITLE, "listeners", F.coalesce("heavy", F.array().cast("array<string>")).alias("heavy"))
+        .select(S.TITLE, "listeners", F.coalesce("heavy", F.array()).alias("heavy"))
     )
     return titles, light
 
@@ -136,11 +152,65 @@ def by_reach(listens: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_users(listens: DataFrame) -> DataFrame:
+    """Each user with a number of their own, the same in every run: puid, number."""
+    part = F.pmod(F.xxhash64(S.USER), F.lit(USER_PARTS))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(S.USER))
+    users = listens.select(S.USER).distinct().withColumn("_part", part)
+    return users.select(S.USER, (within.cast("long") * USER_PARTS + F.col("_part")).alias("number"))
+
+
+def _level(similarity: Column) -> Column:
+    """0 for similarities above a half, 1 for those above a quarter and so on."""
+    return F.when(similarity > 0, F.least(F.floor(-F.log2(similarity)), F.lit(LAST_LEVEL))).otherwise(LAST_LEVEL).cast("int")
+
+
+def _likely_titles(heard: DataFrame, titles: DataFrame, near: DataFrame, bounds: DataFrame, top: int) -> DataFrame:
+    """Titles that may be among a user's `top` through their neighbours: puid, main_content_id.
+
+    `bounds` holds per user `need`, what the similarities of such a title add up to at least,
+    `slack`, a part of it, and `beside`, the most that anything else adds to a score. Neighbours
+    less similar than `least`, the slack's share for each heard title, add up to less than the
+    slack, so they are not looked at. Where `need` is 0 every neighbour counts.
+    """
+    enough = F.greatest(F.col("need") - F.col("slack"), F.lit(LEAST_NEED))
+    # The neighbours of a title with very many listeners are copied, so that no task serves all of these.
+    parts = (1 + F.floor(F.col("listeners") / LISTENERS_A_PART)).cast("int")
+    copied = near.withColumn("level", _level(F.col("similarity"))).withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
+    wanted = heard.join(bounds, S.USER).join(titles, S.TITLE).select(
+        S.USER,
+        S.TITLE,
+        "least",
+        enough.alias("enough"),
+        (1 + F.pmod(F.hash(S.USER), parts)).alias("part"),
+        F.explode(F.sequence(F.lit(0), _level(F.col("least")))).alias("level"),
+    )
+    found = (
+        wanted.join(copied.select(S.TITLE, "level", "part", "other", "similarity"), [S.TITLE, "level", "part"])
+        .where(F.col("similarity") >= F.col("least"))
+        .groupBy(S.USER, F.col("other").alias(S.TITLE))
+        .agg(F.sum((F.col("similarity") - F.col("least")) / F.col("enough")).alias("strength"))
+        .where(F.col("strength") >= 1 - ROUNDING)
+        .join(heard, [S.USER, S.TITLE], "left_anti")
+    )
+    # What was added up is a part of the score, so the last title of the list reaches the last of these as well.
+    place = F.row_number().over(Window.partitionBy(S.USER).orderBy(F.col("strength").desc()))
+    last = F.max(F.when(F.col("_place") == top, F.col("strength"))).over(Window.partitionBy(S.USER))
+    short = (F.col("_last") - F.col("strength")) * enough
+    return (
+        found.join(bounds, S.USER)
+        .withColumn("_place", place)
+        .withColumn("_last", F.coalesce(last, F.lit(0.0)))
+        .where(short <= F.col("slack") + F.col("beside") + ROUNDING)
+        .select(S.USER, S.TITLE)
+    )
+
+
 def recommend_titles(
     listens: DataFrame,
     top: int = 10,
-    heavy_user_titles: int = HEAVY_USER_TITLES,
-    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+    heavy_user_titles: int = HEAVY_ACCOUNT_TITLES,
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df.localCheckpoint(),
     users: DataFrame | None = None,
 ) -> DataFrame:
     """Up to `top` titles that each user has not opened: puid, rank, main_content_id, score.
@@ -148,12 +218,28 @@ def recommend_titles(
     A title scores by its similarity to every title the user heard, plus a little for
     its reach. Users whose titles have too few neighbours get the most heard of the
     rest: a user of n titles is offered the n + `top` most heard ones, of which at least
-    `top` are new, so the list is short only when the catalog is. `keep` may store the
+    `top` are new, so the list is short only when the catalog is. `keep` stores the
     tables that are read several times, so that they are planned and computed once.
     With `users` (distinct puid) only those get a list; what is learned stays the same.
+
+    A title that most users heard is a neighbour of nearly all others, so scoring every
+    neighbour would take a row for each user and title. The closest neighbours alone
+    already give a score that the last title of the list reaches at least. Only titles that
+    can reach it too are scored, and these by their similarity to all titles heard.
     """
-    heard = listens if users is None else keep(listens.join(users, S.USER, "left_semi"))
-    titles, light = _titles(listens, heavy_user_titles)
+    # Users and titles are numbers until the lists are made. Equally heard titles are numbered by id.
+    numbers = keep(_numbered_users(listens))
+    names = keep(by_reach(listens))
+    known = keep(
+        listens.join(numbers, S.USER)
+        .join(names.select(S.TITLE, "place"), S.TITLE)
+        .select(F.col("number").alias(S.USER), F.col("place").alias(S.TITLE))
+    )
+    heard = known
+    if users is not None:
+        chosen = numbers.join(users, S.USER, "left_semi").select(F.col("number").alias(S.USER))
+        heard = keep(known.join(chosen, S.USER, "left_semi"))
+    titles, light = _titles(known, heavy_user_titles)
     titles = keep(titles)
     kinds = keep(
         titles.where(F.size("heavy") > 0)
@@ -161,7 +247,7 @@ def recommend_titles(
         .agg(F.min(S.TITLE).alias("kind"), F.count(F.lit(1)).alias("_size"))
     )
     kind_of = titles.join(kinds, ["heavy", "listeners"]).select(S.TITLE, "kind")
-    reach = keep(by_reach(listens).join(kind_of, S.TITLE, "left"))
+    reach = keep(names.select(F.col("place").alias(S.TITLE), "reach").join(kind_of, S.TITLE, "left"))
 
     # Similarity as if only heavy users listened to both titles, per user and kind of title.
     members = kinds.select("kind", "listeners", F.explode("heavy").alias("_user"))
@@ -180,13 +266,13 @@ def recommend_titles(
 
     # What the other users add for each two titles.
     by_heavy = F.size(F.array_intersect("heavy", "_heavy"))
-    near = (
-        _with_both(keep(_pairs(light)), titles)
-        .select(S.TITLE, "other", (_similarity(F.col("common") + by_heavy) - _similarity(by_heavy)).alias("similarity"))
-        .join(reach.select(F.col(S.TITLE).alias("other"), "reach", "kind"), "other")
-    )
-    alike = heard.join(near, S.TITLE).select(
-        S.USER, F.col("other").alias(S.TITLE), "similarity", "reach", "kind", F.lit(False).alias("opened")
+    near = keep(
+        _with_both(_pairs(light), titles).select(
+            S.TITLE,
+            "other",
+            (_similarity(F.col("common") + by_heavy) - _similarity(by_heavy)).alias("similarity"),
+            "listeners",
+        )
     )
 
     # Titles of a kind that only heavy users connect with the user's score the same, so the first new ones of the
@@ -203,38 +289,68 @@ def recommend_titles(
         .where(F.col("_best") <= top)
         .join(kind_of.withColumn("_place", in_kind), "kind")
         .where(F.col("_place") <= F.col("_heard") + top)
-        .select(S.USER, S.TITLE, F.lit(0.0).alias("similarity"), "reach", "kind", F.lit(False).alias("opened"))
+        .select(S.USER, S.TITLE)
     )
+    counts = heard.groupBy(S.USER).agg(F.count(F.lit(1)).alias("_n"))
     offered = (
-        heard.groupBy(S.USER)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(S.USER, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") + top)).alias("place"))
-        .join(reach, "place")
-        .select(S.USER, S.TITLE, F.lit(0.0).alias("similarity"), "reach", "kind", F.lit(False).alias("opened"))
-    )
-    opened = heard.select(
-        S.USER,
-        S.TITLE,
-        F.lit(0.0).alias("similarity"),
-        F.lit(0.0).alias("reach"),
-        F.lit(None).cast("string").alias("kind"),
-        F.lit(True).alias("opened"),
+        counts.select(S.USER, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") + top)).alias(S.TITLE))
+        .join(reach.select(S.TITLE), S.TITLE)
+        .select(S.USER, S.TITLE)
     )
-    score = F.col("similarity") + F.coalesce("through_heavy", F.lit(0.0)) + F.lit(REACH_WEIGHT) * F.col("reach")
-    scored = (
-        alike.unionByName(of_kinds)
-        .unionByName(offered)
-        .unionByName(opened)
-        .groupBy(S.USER, S.TITLE)
-        .agg(
-            F.sum("similarity").alias("similarity"),
-            F.max("reach").alias("reach"),
-            F.max("kind").alias("kind"),
-            F.bool_or("opened").alias("opened"),
+    sure = keep(of_kinds.unionByName(offered).distinct().join(heard, [S.USER, S.TITLE], "left_anti"))
+
+    def scored(candidates: DataFrame, similar: DataFrame) -> DataFrame:
+        """Scores of `candidates` and of the titles in `similar`, which adds up to their similarity."""
+        score = F.col("similarity") + F.coalesce("through_heavy", F.lit(0.0)) + F.lit(REACH_WEIGHT) * F.col("reach")
+        return (
+            candidates.withColumn("similarity", F.lit(0.0))
+            .unionByName(similar)
+            .groupBy(S.USER, S.TITLE)
+            .agg(F.sum("similarity").alias("similarity"))
+            .join(reach, S.TITLE)
+            .join(through_heavy, [S.USER, "kind"], "left")
+            .select(S.USER, S.TITLE, score.alias("score"))
         )
-        .where(~F.col("opened"))
-        .join(through_heavy, [S.USER, "kind"], "left")
-        .select(S.USER, S.TITLE, score.alias("score"))
+
+    by_score = Window.partitionBy(S.USER).orderBy(F.col("score").desc())
+    nearest = F.row_number().over(Window.partitionBy(S.TITLE).orderBy(F.col("similarity").desc(), "other"))
+    closest = (
+        heard.join(near.withColumn("_nearest", nearest).where(F.col("_nearest") <= top), S.TITLE)
+        .select(S.USER, F.col("other").alias(S.TITLE), "similarity")
+        .join(heard, [S.USER, S.TITLE], "left_anti")
+    )
+    reached = (
+        scored(sure, closest)
+        .withColumn("_place", F.row_number().over(by_score))
+        .where(F.col("_place") == top)
+        .select(S.USER, F.col("score").alias("reached"))
+    )
+    # Titles that were not offered have at most the reach of the last one offered.
+    last_offered = reach.select(F.col(S.TITLE).alias("_last"), "reach")
+    most_heavy = through_heavy.groupBy(S.USER).agg(F.max("through_heavy").alias("_most"))
+    bounds = keep(
+        counts.withColumn("_last", F.col("_n") + top)
+        .join(last_offered, "_last", "left")
+        .join(most_heavy, S.USER, "left")
+        .join(reached, S.USER, "left")
+        .withColumn("beside", REACH_WEIGHT * F.coalesce("reach", F.lit(0.0)) + F.coalesce("_most", F.lit(0.0)))
+        .withColumn("need", F.greatest(F.coalesce("reached", F.lit(0.0)) - F.col("beside") - ROUNDING, F.lit(0.0)))
+        .withColumn("slack", F.col("need") / (2 + F.col("_n") / 10))  # less for users of many titles, whose scores take longer
+        .select(S.USER, "need", "slack", "beside", (F.col("slack") / F.col("_n")).alias("least"))
     )
+    candidates = keep(sure.unionByName(_likely_titles(heard, titles, near, bounds, top)).distinct())
+    similar = (
+        candidates.join(heard.withColumnRenamed(S.TITLE, "other"), S.USER)
+        .join(near.select(S.TITLE, "other", "similarity"), [S.TITLE, "other"])
+        .select(S.USER, S.TITLE, "similarity")
+    )
+    first = scored(candidates, similar).withColumn("_place", F.rank().over(by_score)).where(F.col("_place") <= top)
     rank = F.row_number().over(Window.partitionBy(S.USER).orderBy(F.col("score").desc(), S.TITLE))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(S.USER, "rank", S.TITLE, "score")
+    return (
+        first.select(F.col(S.USER).alias("number"), F.col(S.TITLE).alias("place"), "score")
+        .join(names.select(S.TITLE, "place"), "place")
+        .join(numbers, "number")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= top)
+        .select(S.USER, "rank", S.TITLE, "score")
+    )

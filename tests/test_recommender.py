@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from bookpulse import schema as S
+from bookpulse.operators import similarity
 from bookpulse.operators.backtest import popular_titles, recommendation_lists, score_lists, split_listens
 from bookpulse.operators.communities import modularity, title_communities, title_links
 from bookpulse.operators.similarity import known_listens, similar_titles
@@ -73,3 +74,22 @@ def test_no_links_no_communities(spark):
     df = spark.createDataFrame([("u1", "A")], f"{S.USER} string, {S.TITLE} string")
     with kept_on_disk(spark) as keep:
         assert title_communities(title_links(similar_titles(df)), keep).count() == 0
+
+
+def test_a_title_that_all_heard_does_not_make_every_title_likely(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = []
+    for group in range(20):  # made-up users who share the titles of their group, and one hit
+        for user in range(6):
+            own = rng.sample(range(20), 8)
+            rows += [(f"u{group}-{user}", title) for title in ["hit", *[f"t{group}-{n}" for n in own]]]
+    likely, counted = similarity._likely_titles, []
+
+    def counting(*args):
+        found = likely(*args)
+        counted.append(found.count())
+        return found
+
+    monkeypatch.setattr(similarity, "_likely_titles", counting)
+    lists = similarity.recommend_titles(spark.createDataFrame(rows, f"{S.USER} string, {S.TITLE} string")).collect()
+    assert len(lists) == 1200 and counted[0] <= 12 * 120
