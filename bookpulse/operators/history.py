@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse import schema as S
+from bookpulse.operators.upsert import rows_with_ids, rows_without_ids
 
 DELIVERY = "delivery"
 VALID_FROM = "valid_from"
@@ -48,7 +49,7 @@ def record_delivery(spark: SparkSession, path: str, delivery: DataFrame, number:
         return
     ids = arrived.select(S.SESSION_ID).distinct()
     before = session_history(spark, path, number - 1).where(F.col(VALID_TO).isNull())
-    touched = before.join(ids, S.SESSION_ID, "left_semi").groupBy(*VERSION).agg(F.count(F.lit(1)).alias("copies"))
+    touched = rows_with_ids(before, ids).groupBy(*VERSION).agg(F.count(F.lit(1)).alias("copies"))
     both = touched.unionByName(
         arrived.distinct().select("*", F.lit(None).cast("int").alias(VALID_FROM), F.lit(0).cast("long").alias("copies"))
     )
@@ -83,8 +84,8 @@ def session_history(spark: SparkSession, path: str, number: int | None = None) -
     closed = changes.where("closed").select(*VERSION, F.col(DELIVERY).alias(VALID_TO))
     # Only ids with a closed version need their open rows counted against the closed ones.
     ids = closed.select(S.SESSION_ID).distinct()
-    untouched = opened.join(ids, S.SESSION_ID, "left_anti")
-    still_open = opened.join(ids, S.SESSION_ID, "left_semi").exceptAll(closed.select(*VERSION))
+    untouched = rows_without_ids(opened, ids)
+    still_open = rows_with_ids(opened, ids).exceptAll(closed.select(*VERSION))
     return untouched.select(*VERSION).unionByName(still_open.select(*VERSION)).withColumn(
         VALID_TO, F.lit(None).cast("int")
     ).unionByName(closed)

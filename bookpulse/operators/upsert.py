@@ -21,6 +21,36 @@ from pyspark.sql import types as T
 from bookpulse import schema as S
 
 
+# Ids are marked in a table of at most this many rows with 64 marks each.
+MARK_ROWS = 1 << 19
+
+
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """`rows` with `_marked`, true for every row whose id is among `ids` and for few others.
+
+    The marks take at most some 20 MB however many ids there are, so each task gets them
+    all and stored rows need not be shuffled to find those that a delivery leaves alone.
+    """
+    place = F.pmod(F.xxhash64(S.SESSION_ID), F.lit(MARK_ROWS * 64))
+    row, mark = F.floor(place / 64), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({S.SESSION_ID}), 64L) as int))")
+    marks = ids.groupBy(row.alias("_row")).agg(F.bit_or(mark).alias("_marks"))
+    found = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
+    joined = rows.withColumn("_row", row).join(F.broadcast(marks), "_row", "left")
+    return joined.select(*rows.columns, found.alias("_marked"))
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose session id is among `ids`."""
+    return _marked(rows, ids).where("_marked").drop("_marked").join(ids, S.SESSION_ID, "left_semi").select(*rows.columns)
+
+
+def rows_without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose session id is not among `ids`."""
+    marked = _marked(rows, ids)
+    others = marked.where("_marked").drop("_marked").join(ids, S.SESSION_ID, "left_anti").select(*rows.columns)
+    return marked.where("NOT _marked").drop("_marked").unionByName(others)
+
+
 def upsert_sessions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Stored rows whose id the delivery does not mention, plus the delivery's distinct rows."""
     delivered = delivery.select(*S.SESSION_COLUMNS).distinct()
@@ -127,5 +157,5 @@ class SessionStore:
             .where(F.col(self.DELIVERY) == F.col("_latest"))
             .select(*S.SESSION_COLUMNS)
         )
-        kept = self.base.join(latest.select(S.SESSION_ID), S.SESSION_ID, "left_anti")
+        kept = rows_without_ids(self.base, latest.select(S.SESSION_ID))
         return kept.unionByName(from_log)
