@@ -72,28 +72,44 @@ def listeners_by_period(spark: SparkSession, path: str) -> DataFrame:
 
 
 CUBE_DIMENSIONS = [S.PLATFORM, S.GEO, "day_of_week", S.CONTENT_TYPE]
+# Every subset of the four dimensions begins one of these orders.
+CUBE_ORDERS = ["0123", "2031", "3012", "1230", "1302", "2301"]
 
 
 def activity_cube(clean_sessions: DataFrame, clean_catalog: DataFrame) -> DataFrame:
     """Sessions, users and hours for every subset of platform, place, weekday and content type.
 
     `grouped_by` names the subset, so that a subtotal differs from a missing value.
-    Sessions are summed per user and title before the catalog join.
+    Sessions are summed per user and title before the catalog join. A user counts for a
+    subtotal on the first of their rows that belong to it, so the rows of all subsets are
+    added up where they arise and need not be dealt out by user again.
     """
     labelled = clean_sessions.withColumn("day_of_week", weekday_label(S.DATE))
     rolled = enriched_rollup(labelled, clean_catalog, CUBE_DIMENSIONS, {"_n": "*", "_h": S.HOURS})
     per_user = rolled.groupBy(S.USER, *CUBE_DIMENSIONS).agg(F.sum("_n").alias("_n"), F.sum("_h").alias("_h"))
-    names = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in CUBE_DIMENSIONS])
-    return (
-        per_user.cube(*CUBE_DIMENSIONS)
-        .agg(
-            names.alias("grouped_by"),
-            F.sum("_n").alias("sessions"),
-            F.count_distinct(S.USER).alias("users"),
-            F.sum("_h").alias("hours"),
+    rows, firsts = per_user.repartition(S.USER), {}
+    for order in CUBE_ORDERS:
+        names = [CUBE_DIMENSIONS[int(place)] for place in order]
+        new = {}
+        for size in range(len(names) + 1):
+            subset = tuple(name for name in CUBE_DIMENSIONS if name in names[:size])
+            if subset not in firsts:
+                firsts[subset] = f"_first_{len(firsts)}"
+                same = Window.partitionBy(S.USER, *names[:size]).orderBy(*(names[size:] or names))
+                new[firsts[subset]] = (F.row_number().over(same) == 1) & F.col(S.USER).isNotNull()
+        rows = rows.withColumns(new)
+    subtotals = [
+        F.struct(
+            F.lit(",".join(subset)).alias("grouped_by"),
+            *[(F.col(name) if name in subset else F.lit(None).cast("string")).alias(name) for name in CUBE_DIMENSIONS],
+            F.col(first).alias("_first"),
         )
-        .where("sessions > 0")
-        .select("grouped_by", *CUBE_DIMENSIONS, "sessions", "users", "hours")
+        for subset, first in firsts.items()
+    ]
+    return (
+        rows.select("_n", "_h", F.inline(F.array(*subtotals)))
+        .groupBy("grouped_by", *CUBE_DIMENSIONS)
+        .agg(F.sum("_n").alias("sessions"), F.count_if("_first").alias("users"), F.sum("_h").alias("hours"))
     )
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bookpulse import schema as S
 from bookpulse.operators import audience as A
@@ -96,3 +97,16 @@ def test_training_rows_agree_with_the_marts(spark, data_root, folder):
     rows = jobs.return_training_set(spark, os.path.join(data_root, folder))
     assert rows.groupBy(S.USER, S.TITLE).count().where("count > 1").isEmpty()
     assert rows.where("user_hours < total_hours - 1e-9 OR days_since_last < 0 OR popularity > 1").isEmpty()
+
+
+def test_subtotals_count_each_user_once_without_copying_rows_by_user(spark):
+    sessions = spark.createDataFrame(
+        [("a", "T", "x", "g", 1.0), ("a", "T", "y", "g", 1.0), ("b", "T", "y", None, 1.0), (None, "T", "y", "g", 1.0)],
+        f"{S.USER} string, {S.TITLE} string, {S.PLATFORM} string, {S.GEO} string, {S.HOURS} double",
+    ).withColumn(S.DATE, F.lit("2024-11-04").cast("date"))
+    catalog = spark.createDataFrame([("T", "book")], f"{S.TITLE} string, {S.CONTENT_TYPE} string")
+    cube = A.activity_cube(sessions, catalog)
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    users = {(r.grouped_by, r[S.PLATFORM], r[S.GEO]): (r.sessions, r.users) for r in cube.collect()}
+    assert users["", None, None] == (4, 2) and users[S.PLATFORM, "y", None] == (3, 2)
+    assert users[S.GEO, None, "g"] == (3, 1) and users[S.GEO, None, None] == (1, 1)
