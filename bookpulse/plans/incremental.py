@@ -27,7 +27,7 @@ from bookpulse import schema as S
 from bookpulse.operators import catalog as C
 from bookpulse.operators import sessions as P
 from bookpulse.operators.marts import MartBuilder, session_activity, title_reach
-from bookpulse.operators.upsert import SessionStore
+from bookpulse.operators.upsert import SessionStore, rows_with_ids
 from bookpulse.plans.build import kept, shared_tables
 from bookpulse.session import run_settings
 from bookpulse.sources.sinks import committed, kept_on_disk, mart_path, mart_totals, write_marts
@@ -38,7 +38,7 @@ USER_KEYED = (S.USER_CONTENT_MART, S.USER_GENRE_MART, S.USER_MART, S.DAILY_USER_
 def affected_users(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Distinct users (NULL included) of the stored rows a delivery replaces and of its own rows."""
     ids = delivery.select(S.SESSION_ID).distinct()
-    replaced = stored.join(ids, S.SESSION_ID, "left_semi").select(S.USER)
+    replaced = rows_with_ids(stored.select(S.SESSION_ID, S.USER), ids).select(S.USER)
     return replaced.unionByName(delivery.select(S.USER)).distinct()
 
 
