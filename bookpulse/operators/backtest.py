@@ -44,7 +44,7 @@ def popular_titles(listens: DataFrame, users: DataFrame, top: int = 10) -> DataF
 
 
 def recommendation_lists(
-    past: DataFrame, new: DataFrame, top: int = 10, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+    past: DataFrame, new: DataFrame, top: int = 10, keep: Callable[[DataFrame], DataFrame] = lambda df: df.localCheckpoint()
 ) -> DataFrame:
     """Each test user's list by method, 'popular' or 'personal', learned from `past` alone: method, puid, rank, main_content_id."""
     users = keep(new.select(S.USER).distinct())
