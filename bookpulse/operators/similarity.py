@@ -27,19 +27,22 @@ HEAVY_USER_TITLES = 1000
 # The same for recommendations, where a heavy user costs a row for every user and kind of title.
 HEAVY_ACCOUNT_TITLES = 20_000
 
-# Numbers of users are given out in so many parts, and levels of similarity end here.
-USER_PARTS = 1 << 20
+# Titles with more listeners than this have so many neighbours that only the closer ones are looked at first.
+# It changes the work, not the result.
+FEW_LISTENERS = 32
+
+# Levels of similarity end here.
 LAST_LEVEL = 40
 
 # One task looks up the neighbours of a title for about so many of its listeners.
-LISTENERS_A_PART = 100_000
+LISTENERS_A_PART = 25_000
+
+# Part of the needed similarity that the neighbours not looked at may add up to.
+SLACK = 0.6
 
 # Scores that are sums in another order differ by less.
 ROUNDING = 1e-9
 
-# Less than the similarity of any two titles with a shared listener.
-LEAST_NEED = 1e-12
-
 # Weight of a title's reach beside its likeness to what the user heard.
 REACH_WEIGHT = 0.1
 
@@ -49,20 +52,16 @@ def known_listens(user_titles: DataFrame) -> DataFrame:
     return user_titles.where(F.col(S.USER).isNotNull()).select(S.USER, S.TITLE).distinct()
 
 
-def _titles(listens: DataFrame, heavy_user_titles: int) -> tuple[DataFrame, DataFrame]:
-    """Titles with `listeners` and the sorted array `heavy` of their heavy users; and the listens of all other users."""
-    heavy = listens.groupBy(S.USER).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > heavy_user_titles)
-    light = listens.join(heavy, S.USER, "left_anti")
-    by_heavy = listens.join(heavy, S.USER, "left_semi").groupBy(S.TITLE).agg(
-        F.array_sort(F.collect_set(S.USER)).alias("heavy")
-    )
-    titles = (
-        listens.groupBy(S.TITLE)
-        .agg(F.count(F.lit(1)).alias("listeners"))
-        .join(by_heavy, S.TITLE, "left")
-        .select(S.TITLE, "listeners", F.coalesce("heavy", F.array()).alias("heavy"))
+def _of_heavy(listens: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Titles of the users `heavy`, with the sorted array `heavy` of those that heard them."""
+    return listens.join(heavy, S.USER, "left_semi").groupBy(S.TITLE).agg(F.array_sort(F.collect_set(S.USER)).alias("heavy"))
+
+
+def _titles(counted: DataFrame, by_heavy: DataFrame) -> DataFrame:
+    """Titles with `listeners` and the array `heavy`, empty where no heavy user heard them."""
+    return counted.join(by_heavy, S.TITLE, "left").select(
+        S.TITLE, "listeners", F.coalesce("heavy", F.array()).alias("heavy")
     )
-    return titles, light
 
 
 def _pairs(light: DataFrame) -> DataFrame:
@@ -97,7 +96,9 @@ def similar_titles(listens: DataFrame, top: int = 10, heavy_user_titles: int = H
     the users of either title; ties go to the smaller id. Titles without a shared
     listener have no row.
     """
-    titles, light = _titles(listens, heavy_user_titles)
+    heavy = listens.groupBy(S.USER).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > heavy_user_titles)
+    light = listens.join(heavy, S.USER, "left_anti")
+    titles = _titles(listens.groupBy(S.TITLE).agg(F.count(F.lit(1)).alias("listeners")), _of_heavy(listens, heavy))
 
     # One more than `top`, since a title may be among the first of its own class.
     place = F.row_number().over(Window.partitionBy("heavy").orderBy("listeners", S.TITLE))
@@ -130,7 +131,7 @@ def similar_titles(listens: DataFrame, top: int = 10, heavy_user_titles: int = H
 
 
 def by_reach(listens: DataFrame) -> DataFrame:
-    """Titles with `reach` (share of the users) and `place`, 1 for the most heard, ties by id.
+    """Titles with `listeners`, `reach` (their share of the users) and `place`, 1 for the most heard, ties by id.
 
     Titles with equally many listeners are placed by the first letter of their ids, so no task sorts all titles.
     """
@@ -148,61 +149,86 @@ def by_reach(listens: DataFrame) -> DataFrame:
     )
     within = F.row_number().over(Window.partitionBy("_n", "_part").orderBy(S.TITLE))
     return titles.withColumn("_within", within).join(starts, ["_n", "_part"]).select(
-        S.TITLE, (F.col("_n") / users.scalar()).alias("reach"), (F.col("_start") + F.col("_within")).alias("place")
+        S.TITLE,
+        F.col("_n").alias("listeners"),
+        (F.col("_n") / users.scalar()).alias("reach"),
+        (F.col("_start") + F.col("_within")).alias("place"),
     )
 
 
-def _numbered_users(listens: DataFrame) -> DataFrame:
-    """Each user with a number of their own, the same in every run: puid, number."""
-    part = F.pmod(F.xxhash64(S.USER), F.lit(USER_PARTS))
-    within = F.row_number().over(Window.partitionBy("_part").orderBy(S.USER))
-    users = listens.select(S.USER).distinct().withColumn("_part", part)
-    return users.select(S.USER, (within.cast("long") * USER_PARTS + F.col("_part")).alias("number"))
-
-
 def _level(similarity: Column) -> Column:
     """0 for similarities above a half, 1 for those above a quarter and so on."""
     return F.when(similarity > 0, F.least(F.floor(-F.log2(similarity)), F.lit(LAST_LEVEL))).otherwise(LAST_LEVEL).cast("int")
 
 
-def _likely_titles(heard: DataFrame, titles: DataFrame, near: DataFrame, bounds: DataFrame, top: int) -> DataFrame:
-    """Titles that may be among a user's `top` through their neighbours: puid, main_content_id.
+def _neighbours(heard: DataFrame, near: DataFrame, keys: list[str]) -> DataFrame:
+    """Joins titles heard with their neighbours on `keys`.
 
-    `bounds` holds per user `need`, what the similarities of such a title add up to at least,
-    `slack`, a part of it, and `beside`, the most that anything else adds to a score. Neighbours
-    less similar than `least`, the slack's share for each heard title, add up to less than the
-    slack, so they are not looked at. Where `need` is 0 every neighbour counts.
+    The neighbours of a title with very many listeners are copied, so that no task serves all of these.
     """
-    enough = F.greatest(F.col("need") - F.col("slack"), F.lit(LEAST_NEED))
-    # The neighbours of a title with very many listeners are copied, so that no task serves all of these.
     parts = (1 + F.floor(F.col("listeners") / LISTENERS_A_PART)).cast("int")
-    copied = near.withColumn("level", _level(F.col("similarity"))).withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-    wanted = heard.join(bounds, S.USER).join(titles, S.TITLE).select(
+    copied = near.withColumn("_part", F.explode(F.sequence(F.lit(1), parts))).drop("listeners")
+    return heard.withColumn("_part", 1 + F.pmod(F.hash(S.USER), parts)).join(copied, [*keys, "_part"])
+
+
+def _new_titles(found: DataFrame, heard: DataFrame, *sums: Column) -> DataFrame:
+    """`sums` of `found` per user and title, without the titles that the user heard."""
+    marked = found.withColumn("_heard", F.lit(False)).unionByName(
+        heard.select(S.USER, S.TITLE, F.lit(True).alias("_heard")), allowMissingColumns=True
+    )
+    # All rows of a user stay together, so the user's titles can be ranked without moving them again.
+    return (
+        marked.repartition(S.USER)
+        .groupBy(S.USER, S.TITLE)
+        .agg(*sums, F.max("_heard").alias("_heard"))
+        .where(~F.col("_heard"))
+        .drop("_heard")
+    )
+
+
+def _likely_titles(heard: DataFrame, near: DataFrame, bounds: DataFrame, others: DataFrame, top: int) -> DataFrame:
+    """Titles that may be among a user's `top`: puid, main_content_id, reach and a part of the `similarity`.
+
+    `bounds` holds per user `reached`, a score that the last title of the list has at least, `most`, what
+    heavy users add to a score at most, and `least`: neighbours of titles with many listeners that are less
+    similar are not looked at, and add up to less than `slack`. The similarity to titles with few listeners
+    is complete. `others` (puid, main_content_id, reach) may be among the first without being a neighbour.
+    """
+    frequent = F.col("listeners") > FEW_LISTENERS
+    levels = near.withColumn("level", F.when(frequent, _level(F.col("similarity"))).otherwise(0))
+    wanted = heard.join(bounds.select(S.USER, "least"), S.USER).select(
         S.USER,
         S.TITLE,
-        "least",
-        enough.alias("enough"),
-        (1 + F.pmod(F.hash(S.USER), parts)).alias("part"),
-        F.explode(F.sequence(F.lit(0), _level(F.col("least")))).alias("level"),
+        "listeners",
+        F.when(frequent, F.col("least")).otherwise(0.0).alias("least"),
+        F.explode(F.sequence(F.lit(0), F.when(frequent, _level(F.col("least"))).otherwise(0))).alias("level"),
     )
     found = (
-        wanted.join(copied.select(S.TITLE, "level", "part", "other", "similarity"), [S.TITLE, "level", "part"])
+        _neighbours(wanted, levels, [S.TITLE, "level"])
         .where(F.col("similarity") >= F.col("least"))
-        .groupBy(S.USER, F.col("other").alias(S.TITLE))
-        .agg(F.sum((F.col("similarity") - F.col("least")) / F.col("enough")).alias("strength"))
-        .where(F.col("strength") >= 1 - ROUNDING)
-        .join(heard, [S.USER, S.TITLE], "left_anti")
+        .select(
+            S.USER,
+            F.col("other").alias(S.TITLE),
+            "reach",
+            F.when(frequent, 0.0).otherwise(F.col("similarity")).alias("similarity"),
+            F.col("similarity").alias("_found"),
+            "least",
+        )
     )
-    # What was added up is a part of the score, so the last title of the list reaches the last of these as well.
-    place = F.row_number().over(Window.partitionBy(S.USER).orderBy(F.col("strength").desc()))
-    last = F.max(F.when(F.col("_place") == top, F.col("strength"))).over(Window.partitionBy(S.USER))
-    short = (F.col("_last") - F.col("strength")) * enough
+    none = [F.lit(0.0).alias(name) for name in ("similarity", "_found", "least")]
+    sums = [F.sum(name).alias(name) for name in ("similarity", "_found", "least")]
+    at_least = F.col("_found") + REACH_WEIGHT * F.col("reach")
+    at_most = at_least - F.col("least") + F.col("slack") + F.col("most")
+    by_found = Window.partitionBy(S.USER).orderBy(at_least.desc())
+    last = F.max(F.when(F.col("_place") == top, at_least)).over(Window.partitionBy(S.USER))
     return (
-        found.join(bounds, S.USER)
-        .withColumn("_place", place)
-        .withColumn("_last", F.coalesce(last, F.lit(0.0)))
-        .where(short <= F.col("slack") + F.col("beside") + ROUNDING)
-        .select(S.USER, S.TITLE)
+        _new_titles(found.unionByName(others.select(S.USER, S.TITLE, "reach", *none)), heard, F.max("reach").alias("reach"), *sums)
+        .join(bounds.select(S.USER, "reached", "slack", "most"), S.USER)
+        .where(at_most >= F.col("reached") - ROUNDING)
+        .withColumn("_place", F.row_number().over(by_found))
+        .withColumn("_last", last)
+        .where(F.col("_last").isNull() | (at_most >= F.col("_last") - ROUNDING))
+        .select(S.USER, S.TITLE, "reach", "similarity")
     )
 
 
@@ -228,26 +254,36 @@ def recommend_titles(
     can reach it too are scored, and these by their similarity to all titles heard.
     """
     # Users and titles are numbers until the lists are made. Equally heard titles are numbered by id.
-    numbers = keep(_numbered_users(listens))
+    accounts = keep(
+        listens.groupBy(S.USER).agg(F.count(F.lit(1)).alias("_n")).withColumn("number", F.monotonically_increasing_id())
+    )
     names = keep(by_reach(listens))
     known = keep(
-        listens.join(numbers, S.USER)
-        .join(names.select(S.TITLE, "place"), S.TITLE)
-        .select(F.col("number").alias(S.USER), F.col("place").alias(S.TITLE))
+        listens.join(accounts, S.USER)
+        .join(names, S.TITLE)
+        .select(F.col("number").alias(S.USER), F.col("place").alias(S.TITLE), "listeners")
     )
     heard = known
     if users is not None:
-        chosen = numbers.join(users, S.USER, "left_semi").select(F.col("number").alias(S.USER))
+        chosen = accounts.join(users, S.USER, "left_semi").select(F.col("number").alias(S.USER))
         heard = keep(known.join(chosen, S.USER, "left_semi"))
-    titles, light = _titles(known, heavy_user_titles)
-    titles = keep(titles)
-    kinds = keep(
+    heavy = accounts.where(F.col("_n") > heavy_user_titles).select(F.col("number").alias(S.USER))
+    keep_heavy = keep
+    if heavy.isEmpty():  # Tables that are known to be empty cost nothing to join.
+        heavy = heavy.limit(0)
+
+        def keep_heavy(df: DataFrame) -> DataFrame:
+            return df.limit(0)
+
+    light = known.select(S.USER, S.TITLE).join(heavy, S.USER, "left_anti")
+    reach = names.select(F.col("place").alias(S.TITLE), "reach")
+    titles = _titles(names.select(F.col("place").alias(S.TITLE), "listeners"), keep_heavy(_of_heavy(known, heavy)))
+    kinds = keep_heavy(
         titles.where(F.size("heavy") > 0)
         .groupBy("heavy", "listeners")
         .agg(F.min(S.TITLE).alias("kind"), F.count(F.lit(1)).alias("_size"))
     )
-    kind_of = titles.join(kinds, ["heavy", "listeners"]).select(S.TITLE, "kind")
-    reach = keep(names.select(F.col("place").alias(S.TITLE), "reach").join(kind_of, S.TITLE, "left"))
+    kind_of = keep_heavy(titles.join(kinds, ["heavy", "listeners"]).select(S.TITLE, "kind"))
 
     # Similarity as if only heavy users listened to both titles, per user and kind of title.
     members = kinds.select("kind", "listeners", F.explode("heavy").alias("_user"))
@@ -258,98 +294,105 @@ def recommend_titles(
         .select("kind", "other", _similarity(F.col("common")).alias("similarity"))
     )
     heard_kinds = heard.join(kind_of, S.TITLE).groupBy(S.USER, "kind").agg(F.count(F.lit(1)).alias("_heard"))
-    through_heavy = keep(
+    through_heavy = keep_heavy(
         heard_kinds.join(alike_kinds, "kind")
         .groupBy(S.USER, F.col("other").alias("kind"))
         .agg(F.sum(F.col("_heard") * F.col("similarity")).alias("through_heavy"))
     )
 
-    # What the other users add for each two titles.
+    # What the other users add for each two titles, with the reach of the second one.
     by_heavy = F.size(F.array_intersect("heavy", "_heavy"))
     near = keep(
-        _with_both(_pairs(light), titles).select(
+        _with_both(_pairs(light), titles)
+        .select(
             S.TITLE,
             "other",
             (_similarity(F.col("common") + by_heavy) - _similarity(by_heavy)).alias("similarity"),
             "listeners",
         )
+        .join(reach.withColumnRenamed(S.TITLE, "other"), "other")
     )
 
-    # Titles of a kind that only heavy users connect with the user's score the same, so the first new ones of the
-    # best kinds are enough.
-    best = F.rank().over(Window.partitionBy(S.USER).orderBy((F.col("through_heavy") + REACH_WEIGHT * F.col("reach")).desc()))
-    in_kind = F.row_number().over(Window.partitionBy("kind").orderBy(S.TITLE))
-    of_kinds = (
-        through_heavy.join(kinds.select("kind", "_size"), "kind")
-        .join(reach.select(F.col(S.TITLE).alias("kind"), "reach"), "kind")
-        .join(heard_kinds, [S.USER, "kind"], "left")
-        .withColumn("_heard", F.coalesce("_heard", F.lit(0)))
-        .where(F.col("_size") > F.col("_heard"))
-        .withColumn("_best", best)
-        .where(F.col("_best") <= top)
-        .join(kind_of.withColumn("_place", in_kind), "kind")
-        .where(F.col("_place") <= F.col("_heard") + top)
-        .select(S.USER, S.TITLE)
-    )
-    counts = heard.groupBy(S.USER).agg(F.count(F.lit(1)).alias("_n"))
-    offered = (
-        counts.select(S.USER, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n") + top)).alias(S.TITLE))
-        .join(reach.select(S.TITLE), S.TITLE)
-        .select(S.USER, S.TITLE)
-    )
-    sure = keep(of_kinds.unionByName(offered).distinct().join(heard, [S.USER, S.TITLE], "left_anti"))
-
-    def scored(candidates: DataFrame, similar: DataFrame) -> DataFrame:
-        """Scores of `candidates` and of the titles in `similar`, which adds up to their similarity."""
-        score = F.col("similarity") + F.coalesce("through_heavy", F.lit(0.0)) + F.lit(REACH_WEIGHT) * F.col("reach")
+    def scored(found: DataFrame) -> DataFrame:
+        """Adds to `similarity` and `reach` what heavy users add, as `score`."""
+        score = F.col("similarity") + F.coalesce("through_heavy", F.lit(0.0)) + REACH_WEIGHT * F.col("reach")
         return (
-            candidates.withColumn("similarity", F.lit(0.0))
-            .unionByName(similar)
-            .groupBy(S.USER, S.TITLE)
-            .agg(F.sum("similarity").alias("similarity"))
-            .join(reach, S.TITLE)
+            found.join(kind_of, S.TITLE, "left")
             .join(through_heavy, [S.USER, "kind"], "left")
             .select(S.USER, S.TITLE, score.alias("score"))
         )
 
+    # Some of the closest neighbours have been heard, so there are more of them than the list needs.
     by_score = Window.partitionBy(S.USER).orderBy(F.col("score").desc())
     nearest = F.row_number().over(Window.partitionBy(S.TITLE).orderBy(F.col("similarity").desc(), "other"))
-    closest = (
-        heard.join(near.withColumn("_nearest", nearest).where(F.col("_nearest") <= top), S.TITLE)
-        .select(S.USER, F.col("other").alias(S.TITLE), "similarity")
-        .join(heard, [S.USER, S.TITLE], "left_anti")
+    closest = _neighbours(heard, near.withColumn("_nearest", nearest).where(F.col("_nearest") <= 2 * top), [S.TITLE]).select(
+        S.USER, F.col("other").alias(S.TITLE), "similarity", "reach"
     )
     reached = (
-        scored(sure, closest)
+        scored(_new_titles(closest, heard, F.sum("similarity").alias("similarity"), F.max("reach").alias("reach")))
         .withColumn("_place", F.row_number().over(by_score))
         .where(F.col("_place") == top)
         .select(S.USER, F.col("score").alias("reached"))
     )
     # Titles that were not offered have at most the reach of the last one offered.
-    last_offered = reach.select(F.col(S.TITLE).alias("_last"), "reach")
-    most_heavy = through_heavy.groupBy(S.USER).agg(F.max("through_heavy").alias("_most"))
+    counts = heard.groupBy(S.USER).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("listeners") > FEW_LISTENERS).alias("_frequent")
+    )
+    most_heavy = through_heavy.groupBy(S.USER).agg(F.max("through_heavy").alias("most"))
+    beside = REACH_WEIGHT * F.coalesce("reach", F.lit(0.0)) + F.col("most")
     bounds = keep(
         counts.withColumn("_last", F.col("_n") + top)
-        .join(last_offered, "_last", "left")
+        .join(reach.withColumnRenamed(S.TITLE, "_last"), "_last", "left")
         .join(most_heavy, S.USER, "left")
         .join(reached, S.USER, "left")
-        .withColumn("beside", REACH_WEIGHT * F.coalesce("reach", F.lit(0.0)) + F.coalesce("_most", F.lit(0.0)))
-        .withColumn("need", F.greatest(F.coalesce("reached", F.lit(0.0)) - F.col("beside") - ROUNDING, F.lit(0.0)))
-        .withColumn("slack", F.col("need") / (2 + F.col("_n") / 10))  # less for users of many titles, whose scores take longer
-        .select(S.USER, "need", "slack", "beside", (F.col("slack") / F.col("_n")).alias("least"))
+        .fillna(0.0, ["most", "reached"])
+        .withColumn("_need", F.greatest(F.col("reached") - beside - ROUNDING, F.lit(0.0)))
+        .withColumn("slack", F.when(F.col("_frequent") > 0, SLACK * F.col("_need")).otherwise(0.0))
+        .withColumn("least", F.col("slack") / F.greatest("_frequent", F.lit(1)))
+        .select(S.USER, "_last", "reached", "most", "slack", "least")
     )
-    candidates = keep(sure.unionByName(_likely_titles(heard, titles, near, bounds, top)).distinct())
+
+    # Titles of a kind that only heavy users connect with the user's score the same, so the first new ones of the
+    # best kinds are enough.
+    best = F.rank().over(Window.partitionBy(S.USER).orderBy((F.col("through_heavy") + REACH_WEIGHT * F.col("reach")).desc()))
+    in_kind = F.row_number().over(Window.partitionBy("kind").orderBy(S.TITLE))
+    of_kinds = (
+        through_heavy.join(kinds.select("kind", "_size"), "kind")
+        .join(reach.withColumnRenamed(S.TITLE, "kind"), "kind")
+        .join(heard_kinds, [S.USER, "kind"], "left")
+        .withColumn("_heard", F.coalesce("_heard", F.lit(0)))
+        .where(F.col("_size") > F.col("_heard"))
+        .withColumn("_best", best)
+        .where(F.col("_best") <= top)
+        .join(kind_of.withColumn("_place", in_kind), "kind")
+        .where(F.col("_place") <= F.col("_heard") + top)
+        .select(S.USER, S.TITLE, "reach")
+    )
+    offered = (
+        bounds.withColumn(S.TITLE, F.explode(F.sequence(F.lit(1).cast("long"), "_last")))
+        .join(reach, S.TITLE)
+        .where(F.col("slack") + F.col("most") + REACH_WEIGHT * F.col("reach") >= F.col("reached") - ROUNDING)
+        .select(S.USER, S.TITLE, "reach")
+    )
+
+    # The similarity to titles with many listeners is looked up for the likely titles alone.
+    frequent = heard.where(F.col("listeners") > FEW_LISTENERS).select(S.USER, F.col(S.TITLE).alias("other"))
     similar = (
-        candidates.join(heard.withColumnRenamed(S.TITLE, "other"), S.USER)
-        .join(near.select(S.TITLE, "other", "similarity"), [S.TITLE, "other"])
-        .select(S.USER, S.TITLE, "similarity")
+        _likely_titles(heard, near, bounds, of_kinds.unionByName(offered), top)
+        .join(frequent, S.USER, "left")
+        .join(near.select(S.TITLE, "other", F.col("similarity").alias("_more")), [S.TITLE, "other"], "left")
+        .repartition(S.USER)
+        .groupBy(S.USER, S.TITLE)
+        .agg(
+            (F.max("similarity") + F.coalesce(F.sum("_more"), F.lit(0.0))).alias("similarity"), F.max("reach").alias("reach")
+        )
     )
-    first = scored(candidates, similar).withColumn("_place", F.rank().over(by_score)).where(F.col("_place") <= top)
+    first = scored(similar).withColumn("_place", F.rank().over(by_score)).where(F.col("_place") <= top)
     rank = F.row_number().over(Window.partitionBy(S.USER).orderBy(F.col("score").desc(), S.TITLE))
     return (
         first.select(F.col(S.USER).alias("number"), F.col(S.TITLE).alias("place"), "score")
         .join(names.select(S.TITLE, "place"), "place")
-        .join(numbers, "number")
+        .join(accounts.select(S.USER, "number"), "number")
         .withColumn("rank", rank)
         .where(F.col("rank") <= top)
         .select(S.USER, "rank", S.TITLE, "score")

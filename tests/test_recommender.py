@@ -93,3 +93,15 @@ def test_a_title_that_all_heard_does_not_make_every_title_likely(spark, monkeypa
     monkeypatch.setattr(similarity, "_likely_titles", counting)
     lists = similarity.recommend_titles(spark.createDataFrame(rows, f"{S.USER} string, {S.TITLE} string")).collect()
     assert len(lists) == 1200 and counted[0] <= 12 * 120
+
+
+def test_recommendations_store_no_tables_for_heavy_accounts_that_do_not_exist(spark):
+    stored = []
+
+    def keep(df):
+        stored.append(df.localCheckpoint())
+        return stored[-1]
+
+    rows = [(f"u{user}", f"t{title}") for user in range(6) for title in range(user, user + 4)]
+    lists = similarity.recommend_titles(spark.createDataFrame(rows, f"{S.USER} string, {S.TITLE} string"), keep=keep)
+    assert lists.count() == 6 * 5 and len(stored) == 5
